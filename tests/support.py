@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from vanewatch.functions.sql import ddl
+from vanewatch.schemas import FAILURE_FIELDS, METADATA_FIELDS, READING_FIELDS
+from vanewatch.sources.formats import LINE_SCHEMA
+from vanewatch.sources.storage import local_table
 
 TOLERANCE = 1e-9
 MIDNIGHT = datetime(2023, 6, 20, tzinfo=UTC)
@@ -24,6 +32,60 @@ def text_at(hours: float) -> str:
     return at(hours).replace(tzinfo=None).isoformat(" ")
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table from tuples."""
+    names = StructType.fromDDL(schema).names
+    return local_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def reading(hours: float, turbine: str | None = "A", **values) -> dict:
+    """A raw reading that has energy and arrived on time, unless ``values`` say otherwise."""
+    return {"turbine_id": turbine, "event_ts": text_at(hours), "energy_kwh": 1.0, "arrived_at": at(hours), **values}
+
+
+def failure(wear: float, start: float, end: float, turbine: str | None = "A", **values) -> dict:
+    """A raw gearbox failure record with its three times given in hours."""
+    times = {
+        "degradation_start_ts": text_at(wear),
+        "failure_timestamp_start": text_at(start),
+        "failure_timestamp_end": text_at(end),
+    }
+    return {"turbine_id": turbine, "failure_id": "F1", "failure_type": "gearbox", **times, **values}
+
+
+def raw_readings(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A table of raw readings; what a row leaves out is null."""
+    return local_table(spark, list(rows), f"{ddl(READING_FIELDS)}, arrived_at timestamp")
+
+
+def raw_failures(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A table of raw failure records."""
+    return local_table(spark, list(rows), ddl(FAILURE_FIELDS))
+
+
+def register(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A turbine register."""
+    return local_table(spark, list(rows), ddl(METADATA_FIELDS))
+
+
+def lines_of(spark: SparkSession, **files: list[str]) -> DataFrame:
+    """The lines of the named files."""
+    numbered = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
+    return table(spark, LINE_SCHEMA, numbered)
+
+
+def land(path: Path, lines: Iterable[str | dict]) -> None:
+    """Write a landing file; dictionaries become JSON objects."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = [
+        line if isinstance(line, str) else json.dumps({key: line[key] for key in line if key != "arrived_at"})
+        for line in lines
+    ]
+    hidden = path.with_name(f".{path.name}")
+    hidden.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+    hidden.rename(path)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()
@@ -59,10 +121,10 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
             assert not different, f"{name} differs in {len(different)} rows, first {different[:3]}"
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(rows: pa.Table) -> pa.Table:
     """The table with plain UTC timestamps and lists as text, sorted by its exact columns first."""
     columns = {}
-    for name, column in zip(table.schema.names, table.columns):
+    for name, column in zip(rows.schema.names, rows.columns):
         if pa.types.is_timestamp(column.type):
             column = column.cast(pa.timestamp("us"))
         elif pa.types.is_list(column.type):

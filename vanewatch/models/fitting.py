@@ -57,11 +57,9 @@ class TrainingSet:
         """Fit one class-weighted model."""
         weights = settings.class_weights(self.class_counts[target])
         weight = F.create_map(*[F.lit(item) for pair in weights.items() for item in pair])[F.col(target)]
-        estimator = settings.estimator().setParams(
-            featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT, probabilityCol=PROBABILITY
-        )
+        estimator = settings.estimator().setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT)
         fitted = estimator.fit(self._matrix.select(VECTOR, F.col(target).alias(LABEL), weight.alias(WEIGHT)))
-        fitted.setPredictionCol("").setRawPredictionCol("")
+        fitted.setProbabilityCol(PROBABILITY).setPredictionCol("").setRawPredictionCol("")
         return Classifier(PipelineModel([fitted]), target, self.signature, self.fill_values, self.example, asdict(settings))
 
     def fit_all(self, wanted: Sequence[tuple[str, BoostedTrees | Forest]]) -> list[Classifier]:

@@ -26,6 +26,7 @@ from vanewatch.sources.storage import local_table
 
 DEFAULT_SPLIT = TimeSplit("hour_start", datetime(2023, 6, 30, tzinfo=UTC), datetime(2023, 7, 1, tzinfo=UTC))
 TRIALS_PER_FAMILY = 5
+FIXED_PREFIX, TUNED_PREFIX = "failure", "failure_tuned"
 
 # Small ensembles for jobs that retrain on every run.
 COMPACT = BoostedTrees(n_estimators=30, learning_rate=0.2, max_depth=4, subsample=0.8, colsample_bytree=0.5)
@@ -55,11 +56,11 @@ class TrainingTask:
     table: str
     target: str
     horizon_hours: int
-    model_prefix: str = "failure"
+    model_prefix: str = FIXED_PREFIX
     split: TimeSplit = DEFAULT_SPLIT
 
     @classmethod
-    def for_horizon(cls, hours: int, model_prefix: str = "failure", split: TimeSplit = DEFAULT_SPLIT) -> TrainingTask:
+    def for_horizon(cls, hours: int, model_prefix: str = FIXED_PREFIX, split: TimeSplit = DEFAULT_SPLIT) -> TrainingTask:
         """The task of predicting failures within ``hours`` from that horizon's training table."""
         return cls(names.horizon_training(hours), label_name(hours), hours, model_prefix, split)
 

@@ -47,16 +47,12 @@ def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
     raw, batches_in_first_run = _ingest_sensors_in_two_runs(history)
     files = history.table(LINE_TABLES["scada"]).select("file_name").distinct().withColumn("id", file_id("file_name"))
-    entries = raw.read_ledger().withColumn("id", restored_file_id("file_name")).drop("file_name")
-    return entries.join(files, "id").selectExpr(
-        "file_name",
-        f"if(batch_no < {batches_in_first_run}, 1, 2) AS run_no",
-        "batch_no",
-        "record_count",
-        "stored_count",
-        "dropped_count",
-        "rescued_count",
-    )
+    counts = ("record_count", "stored_count", "dropped_count", "rescued_count")
+    # A very long file is restored in pieces; it counts as loaded by the batch that read the last of them.
+    pieces = raw.read_ledger().groupBy(restored_file_id("file_name").alias("id"))
+    entries = pieces.agg(F.max("batch_no").alias("batch_no"), *[F.sum(name).alias(name) for name in counts])
+    run_no = f"if(batch_no < {batches_in_first_run}, 1, 2) AS run_no"
+    return entries.join(files, "id").selectExpr("file_name", run_no, "batch_no", *counts)
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from vanewatch.models.classifier import Classifier
 from vanewatch.models.settings import DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET, BoostedTrees
 from vanewatch.plans import names, training
 from vanewatch.plans.live import start_live_features, start_live_predictions
-from vanewatch.plans.training import COMPACT, DEFAULT_SPLIT, TrainingTask
+from vanewatch.plans.training import COMPACT, DEFAULT_SPLIT, FIXED_PREFIX, TUNED_PREFIX, TrainingTask
 from vanewatch.queries.history import History
 from vanewatch.queries.landing import restore_landing
 from vanewatch.queries.streams import closed_hours_in_two_runs
@@ -21,7 +21,6 @@ from vanewatch.sources.lake import Lake
 from vanewatch.streaming.control import finish
 
 NEXT_DAY = TrainingTask.for_horizon(24)
-TUNED_PREFIX = "failure_tuned"
 
 # A second small ensemble, for jobs that set two models side by side.
 COMPACT_SHALLOW = replace(COMPACT, max_depth=3, learning_rate=0.3)
@@ -83,18 +82,22 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hour in one scan with four registered models: a fixed and a tuned one for 24 and 72 hours."""
+    """Score every hour in one scan with the fixed and the tuned model of the 24 and the 72-hour horizon.
+
+    No search runs here: the tuned names are registered with a second set of compact settings.
+    """
     history = History(spark, data_dir)
     table = history.store_features()
-    wanted = {
-        f"{kind}_{hours}h": (label_name(hours), settings)
-        for hours in (24, 72)
-        for kind, settings in (("fixed", COMPACT), ("tuned", COMPACT_SHALLOW))
-    }
+    wanted, suffixes = {}, []
+    for hours in (24, 72):
+        for kind, prefix, settings in (("fixed", FIXED_PREFIX, COMPACT), ("tuned", TUNED_PREFIX, COMPACT_SHALLOW)):
+            task = TrainingTask.for_horizon(hours, prefix)
+            wanted[task.model_name] = (task.target, settings)
+            suffixes.append(f"_{kind}_{hours}h")
     scored = table
-    for name, model in zip(wanted, _registered(history.lake, table, wanted), strict=True):
-        scored = model.predict(scored, suffix=f"_{name}")
-    results = [f"{result}_{name}" for name in wanted for result in ("score", "prediction")]
+    for suffix, model in zip(suffixes, _registered(history.lake, table, wanted), strict=True):
+        scored = model.predict(scored, suffix)
+    results = [f"{result}{suffix}" for suffix in suffixes for result in ("score", "prediction")]
     return scored.select(*HOUR_KEY, label_name(24), label_name(72), *results)
 
 
