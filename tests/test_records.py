@@ -27,6 +27,8 @@ def test_json_values_that_fit(spark):
         '{"id":12345678901234567890123,"x":0.30000000000000004}': {"id": "12345678901234567890123", "x": 0.1 + 0.2},
         '{"id":"","x":null,"X":"other case","new":{"a":1}}': {"id": ""},
         '{"id":" \\u00e9\\n"}': {"id": " é\n"},
+        '{"x":1,"x":2}': {"x": 2},
+        '{"x":"first","x":2}': {"x": 2},
         "{}": {},
     }
     found = filled_values(lines_of(spark, f=[*expected, "", " \t"]), JSON_LINES, JSON_FIELDS)
@@ -53,6 +55,17 @@ def test_json_values_of_another_type_are_rescued(spark):
     ]
 
 
+def test_a_single_misfit_is_noticed_and_leaves_the_other_values_alone(spark):
+    misfits = {
+        "x": ['"NaN"', '"Infinity"', '""', '"1"', "true", "[]", "{}"],
+        "n": ['"1"', '""', "1.0", "1e2", "9223372036854775808"],
+        "ok": ['"true"', '""', "1"],
+        "tags": ['"a"', '""', "[1]", '[["a"]]', "{}"],
+    }
+    lines = [f'{{"{name}":{value},"id":"kept"}}' for name, values in misfits.items() for value in values]
+    assert filled_values(lines_of(spark, f=lines), JSON_LINES, JSON_FIELDS) == [({"id": "kept"}, False)] * len(lines)
+
+
 def test_a_line_that_is_not_one_whole_object_is_rescued_whole(spark):
     broken = [
         '{"x":1,"id":"cut',

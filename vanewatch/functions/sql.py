@@ -31,7 +31,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
 
     Catalyst copies an expression into every filter that it pushes below a projection. It cannot do
-    so with the output of a generator, and a generator of one row stays in whole-stage codegen.
+    so with the output of a generator, and a generator of one row costs next to nothing.
     """
     fields = F.struct(*[value.alias(name) for name, value in columns.items()])
     computed = rows.select("*", F.explode(F.array(fields)).alias("_computed"))

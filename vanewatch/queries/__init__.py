@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of archived tables.
 
 Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store tables do
-so in a new lake under the session's checkpoint folder; ``data_dir`` is only read. The ``*_sql``
-modules state the same results in DuckDB SQL, and the tests compare the two.
+so in a new lake under the session's checkpoint folder; ``data_dir`` is only read. They apply
+:func:`vanewatch.session.tune` to the session. The ``*_sql`` modules state the same results in DuckDB
+SQL, and the tests compare the two.
 """

@@ -15,7 +15,7 @@ from vanewatch.plans.refresh import read_hourly, refresh, start_continuous_refre
 from vanewatch.queries.history import History, in_two_runs, with_target_list
 from vanewatch.schemas import ATTRIBUTE_FIELDS, FAILURE_FIELDS, READING_FIELDS
 from vanewatch.session import side_by_side
-from vanewatch.sources.archive import file_id, restore_files, restored_file_id
+from vanewatch.sources.archive import file_id, read_lines, restore_files, restored_file_id
 from vanewatch.sources.formats import CSV_LINES, JSON_LINES
 from vanewatch.sources.records import apply_hints, infer_csv_types, infer_types
 from vanewatch.sources.storage import Folder, local_table, new_folder
@@ -78,7 +78,7 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
 
     def infer(source: str) -> DataFrame:
-        inferred = infer_types(JSON_LINES.records(history.table(LINE_TABLES[source])), JSON_LINES)
+        inferred = infer_types(JSON_LINES.records(_lines_to_parse(history, source)), JSON_LINES)
         hinted = apply_hints(inferred, KEY_HINT if source == "scada" else {})
         return hinted.select("column_name", "data_type", "hinted", "present_count", "filled_count")
 
@@ -96,7 +96,7 @@ def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
 
     def locate(source: str) -> DataFrame:
-        records = FEEDS[source].parse(history.table(LINE_TABLES[source]))
+        records = FEEDS[source].parse(_lines_to_parse(history, source))
         entries = records.select("file_name", "line_no", "line_text", F.inline("rescued"))
         return entries.select("file_name", "line_no", "column_name", "found_type", "line_text")
 
@@ -108,7 +108,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
 
     def report(source: str) -> DataFrame:
-        return rule_report(FEEDS[source].parse(history.table(LINE_TABLES[source])), FEEDS[source].rules)
+        return rule_report(FEEDS[source].parse(_lines_to_parse(history, source)), FEEDS[source].rules)
 
     return _per_source(FEEDS, report)
 
@@ -174,6 +174,10 @@ def _ingest_sensors_in_two_runs(history: History) -> tuple[RawTable, int]:
     return raw, batch_counts[0]
 
 
+def _lines_to_parse(history: History, source: str) -> DataFrame:
+    return read_lines(history.spark, history.data_dir, LINE_TABLES[source])
+
+
 def _file_arrivals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("arrived_at").alias("landed_at"))
 

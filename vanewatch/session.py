@@ -11,29 +11,49 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These only affect speed and display; every job gives the same rows in any session.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that only change how fast jobs run, and that a running session accepts.
+EXECUTION_SETTINGS = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default, INT96, has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Fused code for wide rows, such as features or parsed records, is one long method. The JVM compiles
+    # such methods late, and never above 8,000 bytes; code generated per expression is several times faster.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch has up to 100 files. Looking them up directly is quicker than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The open hours of a large backlog do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Further settings for a session that the library starts itself. Results do not depend on them either.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh generates more than the default 100 classes, and would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("vanewatch").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("vanewatch").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those ``EXECUTION_SETTINGS`` that the session's owner has not set, and return the session."""
+    for name, value in EXECUTION_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 16) -> list[T]:

@@ -17,6 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An archived table of lines, spread over all cores if it is stored in fewer parts than that.
+
+    Lines compress so well that a few megabytes, which Spark would give to one task, take long to parse.
+    """
+    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "file_name", "line_no")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The archived table ``name`` as the backlog of a stream, read in place."""
     # A file stream refuses the path of a single file, but takes a pattern that matches file or folder.

@@ -87,8 +87,9 @@ class JsonLines(LineFormat):
             .selectExpr("*", f"if({whole}, get(_parsed, 0), NULL) AS _object")
             .selectExpr(
                 "* EXCEPT (_parsed, _object)",
-                "map_keys(_object) AS field_names",
-                "map_values(_object) AS field_values",
+                # Listed last to first, so that the last value of a repeated key is the one that counts.
+                "reverse(map_keys(_object)) AS field_names",
+                "reverse(map_values(_object)) AS field_values",
                 "_object IS NOT NULL AS intact",
             )
         )
