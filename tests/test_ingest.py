@@ -21,7 +21,8 @@ def test_files_are_loaded_once_in_limited_batches(lake, tmp_path):
     finish(raw.start(str(landing)))
     assert raw.read().isEmpty() and raw.read_ledger().isEmpty()
 
-    land(landing / "a.json", [reading(0), reading(0), reading(1, power_kw="hot"), reading(2, energy_kwh=None), "junk", ""])
+    damaged = [reading(1, power_kw="hot"), reading(2, energy_kwh=None), "junk", ""]
+    land(landing / "a.json", [reading(0), reading(0), *damaged])
     land(landing / "b.json", [reading(3, event_ts="N/A")])
     land(landing / "deeper" / "c.json", [reading(4)])
     for _ in range(2):
@@ -31,8 +32,9 @@ def test_files_are_loaded_once_in_limited_batches(lake, tmp_path):
     assert stored == [(None, True), (at(0), True), (at(0), True), (at(1), False), (at(4), True)]
     ledger = raw.read_ledger()
     assert tuples(ledger.groupBy("batch_no").count()) == [(0, 2), (1, 1)]
-    counts = ("record_count", "stored_count", "dropped_count", "rescued_count", "failed_valid_schema", "failed_valid_energy")
-    assert tuples(ledger.where("file_name LIKE '%a.json'"), *counts) == [(5, 3, 2, 1, 2, 2)]
+    entry = ledger.where("file_name LIKE '%a.json'")
+    assert tuples(entry, "record_count", "stored_count", "dropped_count", "rescued_count") == [(5, 3, 2, 1)]
+    assert tuples(entry, "failed_valid_schema", "failed_valid_energy") == [(2, 2)]
 
 
 def test_ids_survive_partitioning_unchanged(lake, tmp_path):
@@ -97,6 +99,7 @@ def test_csv_files_in_many_pieces_and_splits_keep_their_headers(spark, lake, tmp
     restore_files(lines_of(spark, **files), str(tmp_path / "landing"), has_header=True, lines_per_piece=60)
     raw = RawTable(lake, METADATA)
     finish(raw.start(str(tmp_path / "landing")))
-    expected = [(f"{name}{number}", number, zone) for name, zone in (("a", None), ("b", "north")) for number in range(100)]
+    zones = {"a": None, "b": "north"}
+    expected = [(f"{name}{number}", number, zones[name]) for name in files for number in range(100)]
     assert tuples(raw.read(), "turbine_id", "age_years", "zone") == sorted(expected)
     assert raw.read_ledger().count() == 4

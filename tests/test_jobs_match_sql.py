@@ -54,7 +54,10 @@ JOBS = {
     reports.feature_label_correlation: reports_sql.FEATURE_LABEL_CORRELATION_SQL,
     reports.power_curve_by_model: reports_sql.POWER_CURVE_BY_MODEL_SQL,
     reports.daily_fleet_production: reports_sql.DAILY_FLEET_PRODUCTION_SQL,
+    reports.lateness_tradeoff: reports_sql.LATENESS_TRADEOFF_SQL,
+    reports.feature_drift: reports_sql.FEATURE_DRIFT_SQL,
     evaluation.score_outcomes: evaluation_sql.SCORE_OUTCOMES_SQL,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION_SQL,
     evaluation.pr_curve: evaluation_sql.PR_CURVE_SQL,
     evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION_SQL,
     evaluation.best_f1_threshold: evaluation_sql.BEST_F1_THRESHOLD_SQL,

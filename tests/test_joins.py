@@ -13,12 +13,14 @@ from vanewatch.operators.joins import interval_join, null_safe_join
 
 KEYS = ["hot", "hot", "hot", "b", "", None]
 FOREVER = datetime(9999, 12, 31, tzinfo=UTC)
+FEW_SLOTS = {"slot_width": timedelta(hours=5), "slot_count": 4}
 
 
 @pytest.fixture
 def points():
     chance = random.Random(1)
-    return [(number, chance.choice(KEYS), at(chance.randrange(-100, 100))) for number in range(200)] + [(200, "b", None)]
+    drawn = [(number, chance.choice(KEYS), at(chance.randrange(-100, 100))) for number in range(200)]
+    return [*drawn, (200, "b", None)]
 
 
 @pytest.fixture
@@ -42,7 +44,7 @@ def join(spark, points, spans, how, **options):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("slots", [{}, {"slot_width": timedelta(hours=5), "slot_count": 4}], ids=["default", "wrapping"])
+@pytest.mark.parametrize("slots", [{}, FEW_SLOTS], ids=["default", "wrapping"])
 @pytest.mark.parametrize("merge_overlaps", [False, True])
 def test_left_join_keeps_every_match_and_every_point(spark, points, spans, slots, merge_overlaps):
     collect = set if merge_overlaps else list

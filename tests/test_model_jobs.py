@@ -62,6 +62,13 @@ def test_batch_predictions_keep_every_row_and_its_features(spark, data_dir, feat
     assert_beats_chance(rows, "score", label_name(24))
 
 
+def test_the_saved_threshold_decides_and_beats_flagging_everything(spark, data_dir, truth):
+    rows = matched(frame_of(models.predict_at_saved_threshold(spark, data_dir)), truth.query(TEST_PERIOD))
+    assert (rows.prediction == (rows.score >= rows.threshold)).all()
+    positives, hits = rows.label_fail_24h.sum(), (rows.prediction * rows.label_fail_24h).sum()
+    assert hits / (positives + rows.prediction.sum()) > positives / (positives + len(rows))
+
+
 def test_four_models_score_side_by_side(spark, data_dir, truth):
     rows = matched(frame_of(models.multi_model_predict(spark, data_dir)), truth)
     for hours in (24, 72):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import astuple, replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from vanewatch.plans.training import TrainingTask
 TARGET, CAUSE = "label_fail_24h", "failure_cause_label"
 SCHEMA = f"turbine_id string, hour_start timestamp, heat double, noise double, dead double, {TARGET} int, {CAUSE} int"
 SPLIT = TimeSplit("hour_start", at(199), at(210))
+VALIDATION = SPLIT.for_validation(held_out=timedelta(hours=49), gap=timedelta(hours=11))
 TASK = TrainingTask("hours", TARGET, 24, split=SPLIT)
 SMALL = BoostedTrees(n_estimators=4, learning_rate=0.3, max_depth=3, subsample=0.8)
 STUMP = BoostedTrees(n_estimators=1, learning_rate=0.1, num_leaves=2)
@@ -50,7 +52,8 @@ def scores(model, rows):
 
 def test_the_matrix_is_filled_and_weighted_from_training_rows_alone(spark):
     values = [(0, 2.0, 0), (1, 4.0, 0), (199, math.nan, 1), (199.1, 50.0, 1), (210, None, 1), (211, 99.0, 0)]
-    rows = table(spark, "hour_start timestamp, x double, dead double, y int", [(at(t), x, None, y) for t, x, y in values])
+    schema = "hour_start timestamp, x double, dead double, y int"
+    rows = table(spark, schema, [(at(hour), x, None, y) for hour, x, y in values])
     assert tuples(weighted_matrix(rows, ["x", "dead"], "y", SPLIT), "hour_start", "x", "dead", "row_weight") == [
         (at(0), 2.0, 0.0, 1.0),
         (at(1), 4.0, 0.0, 1.0),
@@ -74,7 +77,8 @@ def test_a_model_finds_the_signal_without_seeing_keys_or_other_targets(model, ho
 def test_neither_held_out_rows_nor_partitioning_change_a_model(model, hours):
     tampered = hours.withColumn("heat", F.when(SPLIT.is_train, F.col("heat")).otherwise(1e6)).repartition(7)
     refitted = training.training_set(tampered, [TARGET], SPLIT).fit(TARGET, SMALL)
-    assert [row[2] for row in scores(refitted, hours)] == pytest.approx([row[2] for row in scores(model, hours)], abs=1e-9)
+    expected = [(*key, pytest.approx(score, abs=1e-9)) for *key, score in scores(model, hours)]
+    assert scores(refitted, hours) == expected
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -122,7 +126,7 @@ def test_the_better_candidate_is_registered_with_metrics_that_its_predictions_be
     assert lake.read(names.MODEL_LOG).count() == 2
 
 
-@pytest.mark.parametrize("validation", [None, TimeSplit("hour_start", at(139), at(150))], ids=["test", "validation"])
+@pytest.mark.parametrize("validation", [None, VALIDATION], ids=["test", "validation"])
 def test_every_trial_is_logged_and_the_best_of_each_family_is_refitted(lake, hours, validation):
     lake.replace(TASK.table, hours)
     trials = [replace(SMALL, n_estimators=1, max_depth=1), SMALL, STUMP, STUMP]

@@ -25,7 +25,8 @@ def assert_rank_is_close(values, percent, estimate):
 
 
 def test_statistics_follow_the_kind_of_each_column(spark):
-    rows = table(spark, "n bigint, `odd name.x` string, tags array<int>", [(1, "", []), (3, "é", None), (None, "Z", [1])])
+    values = [(1, "", []), (3, "é", None), (None, "Z", [1])]
+    rows = table(spark, "n bigint, `odd name.x` string, tags array<int>", values)
     number, text, other = records(profiling.column_profile(rows), "column_name")
     assert (number["kind"], number["null_count"], number["mean"], number["max_number"]) == ("numeric", 1, 2, 3)
     assert (text["kind"], text["filled_count"], text["min_text"], text["max_text"]) == ("categorical", 3, "", "é")

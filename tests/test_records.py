@@ -22,7 +22,8 @@ def filled_values(lines, line_format, fields):
 
 def test_json_values_that_fit(spark):
     expected = {
-        '{"id":"007","x":1,"n":-2,"ok":true,"tags":["a",null]}': {"id": "007", "x": 1, "n": -2, "ok": True, "tags": ["a", None]},
+        '{"id":"007","x":1,"n":-2}': {"id": "007", "x": 1, "n": -2},
+        '{"ok":true,"tags":["a",null]}': {"ok": True, "tags": ["a", None]},
         ' {"id":70000016,"x":1e3,"tags":[]}\r': {"id": "70000016", "x": 1000, "tags": []},
         '{"id":12345678901234567890123,"x":0.30000000000000004}': {"id": "12345678901234567890123", "x": 0.1 + 0.2},
         '{"id":"","x":null,"X":"other case","new":{"a":1}}': {"id": ""},
@@ -139,7 +140,8 @@ def test_csv_types_cover_all_headers(spark):
         "a": ["n,x,flag,day,time,text", "+1,1,TRUE,2020-01-01,2020-01-01,1", "007,1.5,false,,2020-01-01 10:00, 2"],
         "b": ["unused,n"],
     }
-    assert tuples(infer_csv_types(lines_of(spark, **files)), "column_name", "inferred_type", "file_count", "filled_count") == [
+    inferred = infer_csv_types(lines_of(spark, **files))
+    assert tuples(inferred, "column_name", "inferred_type", "file_count", "filled_count") == [
         ("day", "date", 1, 1),
         ("flag", "boolean", 1, 2),
         ("n", "bigint", 2, 2),

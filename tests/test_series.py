@@ -51,7 +51,8 @@ def windowed(series):
 @pytest.mark.parametrize("block", BLOCKS, ids=str)
 def test_rolling_moments_equal_sliding_frames(spark, rows, block):
     series = table(spark, SCHEMA, rows)
-    assert_same_table(rolling_moments(series, "k", "t", ["x"], FRAMES, block=block).toArrow(), windowed(series).toArrow())
+    rolled = rolling_moments(series, "k", "t", ["x"], FRAMES, block=block)
+    assert_same_table(rolled.toArrow(), windowed(series).toArrow())
 
 
 def test_history_fills_frames_without_being_returned(spark, rows):

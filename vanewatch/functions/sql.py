@@ -6,7 +6,7 @@ a few hundred of them take longer than a micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def ddl(fields: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in fields.items())
 
 
+def array_of(items: Iterable[str]) -> str:
+    """An SQL array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
+def aggregate_rows(rows: DataFrame, structs: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    """Evaluate several ``struct(...)`` of aggregates in one scan, and return a row for each, per group of ``by``."""
+    gathered = rows.groupBy(*by).agg(F.expr(array_of(structs)).alias("_results"))
+    return gathered.select(*by, F.inline("_results"))
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
 

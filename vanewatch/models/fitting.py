@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vanewatch.functions.sql import quoted
 from vanewatch.models.classifier import LABEL, PROBABILITY, VECTOR, WEIGHT, Classifier, feature_vector, finite_or_null
 from vanewatch.models.inputs import feature_means
-from vanewatch.models.settings import BoostedTrees, Forest
+from vanewatch.models.settings import Settings
 from vanewatch.operators.curves import classification_metrics
 from vanewatch.session import side_by_side
 from vanewatch.sources.storage import shared_folder
@@ -53,16 +53,17 @@ class TrainingSet:
             .checkpoint()
         )
 
-    def fit(self, target: str, settings: BoostedTrees | Forest) -> Classifier:
+    def fit(self, target: str, settings: Settings) -> Classifier:
         """Fit one class-weighted model."""
         weights = settings.class_weights(self.class_counts[target])
         weight = F.create_map(*[F.lit(item) for pair in weights.items() for item in pair])[F.col(target)]
         estimator = settings.estimator().setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=WEIGHT)
         fitted = estimator.fit(self._matrix.select(VECTOR, F.col(target).alias(LABEL), weight.alias(WEIGHT)))
         fitted.setProbabilityCol(PROBABILITY).setPredictionCol("").setRawPredictionCol("")
-        return Classifier(PipelineModel([fitted]), target, self.signature, self.fill_values, self.example, asdict(settings))
+        pipeline = PipelineModel([fitted])
+        return Classifier(pipeline, target, self.signature, self.fill_values, self.example, asdict(settings))
 
-    def fit_all(self, wanted: Sequence[tuple[str, BoostedTrees | Forest]]) -> list[Classifier]:
+    def fit_all(self, wanted: Sequence[tuple[str, Settings]]) -> list[Classifier]:
         """Fit a model for each pair of target and settings. One fit leaves most cores idle, so they overlap."""
         return side_by_side(self.spark, [partial(self.fit, target, settings) for target, settings in wanted])
 

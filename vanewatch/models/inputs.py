@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.sql import quoted
+from vanewatch.functions.sql import array_of, quoted
 
 TRAIN, GAP, TEST = "train", "gap", "test"
 
@@ -19,12 +19,13 @@ class TimeSplit:
     """Rows up to ``train_until`` are learned from and rows from ``test_from`` on are held out.
 
     Rows in between belong to neither set. A gap as long as the prediction horizon keeps the labels of
-    training rows from looking into the test period.
+    training rows from looking into the test period. ``test_until`` ends that period.
     """
 
     time: str
     train_until: datetime
     test_from: datetime
+    test_until: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.train_until.tzinfo is None or self.test_from.tzinfo is None:
@@ -40,13 +41,19 @@ class TimeSplit:
     @property
     def is_test(self) -> Column:
         """True for held-out rows."""
-        return F.col(self.time) >= self.test_from
+        time = F.col(self.time)
+        return time >= self.test_from if self.test_until is None else time.between(self.test_from, self.test_until)
 
     @property
     def name(self) -> Column:
         """``'train'``, ``'test'`` or ``'gap'``."""
         return F.when(self.is_train, TRAIN).when(self.is_test, TEST).otherwise(GAP)
 
+    def for_validation(self, held_out: timedelta, gap: timedelta) -> TimeSplit:
+        """A split of the training period alone, which holds out its last stretch."""
+        start = self.train_until - held_out
+        return TimeSplit(self.time, start - gap, start, self.train_until)
+
 
 def positive_weight(target: str) -> Column:
     """Aggregate: how many negatives there are per positive, counting at least one positive."""
@@ -55,21 +62,15 @@ def positive_weight(target: str) -> Column:
 
 def feature_means(features: Sequence[str]) -> Column:
     """Aggregate: an array of each feature's mean without nulls and NaN; 0 for a feature without values."""
-    return F.expr(f"array({', '.join(f'coalesce(avg(nanvl({quoted(name)}, NULL)), 0D)' for name in features)})")
-
-
-def fill_gaps(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
-    """Replace nulls and NaN in each named column by its fill value."""
-    return rows.withColumns(
-        {name: F.expr(f"coalesce(nanvl({quoted(name)}, NULL), double('{value!r}'))") for name, value in fill_values.items()}
-    )
+    return F.expr(array_of(f"coalesce(avg(nanvl({quoted(name)}, NULL)), 0D)" for name in features))
 
 
 def weighted_matrix(rows: DataFrame, features: Sequence[str], target: str, split: TimeSplit) -> DataFrame:
     """Both sets of the split with complete features and a ``row_weight`` that balances the training rows.
 
-    Fill values and the weight come from the training rows alone. ``rows`` is read twice.
+    Nulls and NaN become the feature's mean. Means and weight come from the training rows alone, so
+    ``rows`` is read twice.
     """
     means, weight = rows.where(split.is_train).agg(feature_means(features), positive_weight(target)).first()
-    filled = fill_gaps(rows.where(split.is_train | split.is_test), dict(zip(features, means, strict=True)))
+    filled = rows.where(split.is_train | split.is_test).fillna(dict(zip(features, means, strict=True)))
     return filled.withColumn("row_weight", F.when(split.is_train & (F.col(target) == 1), weight).otherwise(1.0))

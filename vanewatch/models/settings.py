@@ -85,17 +85,19 @@ class Forest:
         return {label: max(counts.values()) / count for label, count in counts.items()}
 
 
+Settings = BoostedTrees | Forest
+
 DEPTH_LIMITED_PRESET = BoostedTrees(300, learning_rate=0.05, max_depth=6, subsample=0.8, colsample_bytree=0.8)
 LEAF_LIMITED_PRESET = BoostedTrees(300, learning_rate=0.05, num_leaves=32)
 PRESETS = (DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET)
 
 
-def trial_settings(family: str, trials: int, seed: int = SEED) -> list[BoostedTrees]:
+def trial_settings(family: str, trials: int, thrift: float = 3.0, seed: int = SEED) -> list[BoostedTrees]:
     """Settings for the trials of one family, as a Latin hypercube: each range is cut into one part per trial.
 
     The trials do not depend on each other, so they can be fitted at the same time. Every level of every
-    tree costs a pass over the data, so tree count and tree size lean towards their low ends, and the
-    largest trees go with the fewest.
+    tree costs a pass over the data, so the largest trees go with the fewest, and ``thrift`` bends tree
+    count and tree size towards their low ends; 1 spreads them evenly too.
     """
     chance = random.Random(f"{family}-{seed}")
 
@@ -105,7 +107,7 @@ def trial_settings(family: str, trials: int, seed: int = SEED) -> list[BoostedTr
         return [round(low + (high - low) * (part + chance.random()) / trials, 4) for part in parts]
 
     def leaning_low(choices: range | list[int]) -> list[int]:
-        return [choices[int(len(choices) * ((part + 0.5) / trials) ** 3)] for part in range(trials)]
+        return [choices[int(len(choices) * (part / trials) ** thrift)] for part in range(trials)]
 
     if family == DEPTH_LIMITED:
         limit, sizes = "max_depth", range(DEPTHS[0], DEPTHS[1] + 1)

@@ -34,7 +34,8 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]], nulls_as_zer
         .where("n > 0")
     )
 
-    gaps = [f"mean_{x} - sum(n * mean_{x}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair) AS gap_{x}" for x in "ab"]
+    overall = "OVER (PARTITION BY pair)"
+    gaps = [f"mean_{side} - sum(n * mean_{side}) {overall} / sum(n) {overall} AS gap_{side}" for side in "ab"]
     coefficient = """try_divide(
         sum(spread_ab + n * gap_a * gap_b),
         sqrt(sum(spread_a + n * gap_a * gap_a)) * sqrt(sum(spread_b + n * gap_b * gap_b)))"""

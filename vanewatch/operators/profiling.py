@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from vanewatch.functions.numbers import floor_to, is_finite
-from vanewatch.functions.sql import literal, quoted
+from vanewatch.functions.sql import aggregate_rows, array_of, literal, quoted
 
 NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 
@@ -40,24 +40,22 @@ def columns_of_kind(rows: DataFrame, kind: str) -> list[str]:
 
 def column_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per column, and per group of ``by``: its type, kind, null count and summary statistics."""
-    aggregates, entries = ["count(*) AS _rows"], []
-    for number, field in enumerate(field for field in rows.schema if field.name not in by):
-        column, kind = quoted(field.name), kind_of(field.dataType)
-        aggregates.append(f"count({column}) AS _filled_{number}")
-        parts = [
-            f"{literal(field.name)} AS column_name",
-            f"{literal(field.dataType.simpleString())} AS data_type",
-            f"'{kind}' AS kind",
-            f"_filled_{number} AS filled_count",
-            f"_rows - _filled_{number} AS null_count",
-        ]
-        for name, (applies_to, aggregate, data_type) in _STATISTICS.items():
-            if kind == applies_to:
-                aggregates.append(f"{aggregate}({column}) AS _{name}_{number}")
-            parts.append(f"cast({f'_{name}_{number}' if kind == applies_to else 'NULL'} AS {data_type}) AS {name}")
-        entries.append(f"struct({', '.join(parts)})")
-    summary = rows.groupBy(*by).agg(*map(F.expr, aggregates))
-    return summary.select(*by, F.expr(f"inline(array({', '.join(entries)}))"))
+    return aggregate_rows(rows, [_describe(field) for field in rows.schema if field.name not in by], by)
+
+
+def _describe(field: StructField) -> str:
+    column, kind = quoted(field.name), kind_of(field.dataType)
+    parts = [
+        f"{literal(field.name)} AS column_name",
+        f"{literal(field.dataType.simpleString())} AS data_type",
+        f"'{kind}' AS kind",
+        f"count({column}) AS filled_count",
+        f"count(*) - count({column}) AS null_count",
+    ]
+    for name, (applies_to, aggregate, data_type) in _STATISTICS.items():
+        value = f"{aggregate}({column})" if kind == applies_to else "NULL"
+        parts.append(f"cast({value} AS {data_type}) AS {name}")
+    return f"struct({', '.join(parts)})"
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
@@ -75,7 +73,8 @@ def histograms(rows: DataFrame, bins: int = 20) -> DataFrame:
     numbers = {name: f"cast({quoted(name)} AS double)" for name in columns_of_kind(rows, NUMERIC)}
     values = _long_form(rows, numbers).where(is_finite("value"))
     bounds = values.groupBy("column_name").agg(F.min("value").alias("low"), F.expr("max(value) - min(value) AS width"))
-    bin_no = f"least(floor(coalesce(try_divide({bins} * (value - low), width), 0) + {_EDGE_TOLERANCE}D), {bins - 1}) + 1"
+    position = f"coalesce(try_divide({bins} * (value - low), width), 0)"
+    bin_no = f"least(floor({position} + {_EDGE_TOLERANCE}D) + 1, {bins})"
     # The bounds have one row per column, whatever the size of the table.
     binned = values.join(F.broadcast(bounds), "column_name").selectExpr("*", f"int({bin_no}) AS bin_no")
     counted = binned.groupBy("column_name", "bin_no", "low", "width").agg(F.count("*").alias("row_count"))
@@ -102,15 +101,15 @@ def approximate_percentiles(
 
     Nulls and NaN are skipped. Sketches are built before the shuffle, so a hot group costs no more than others.
     """
-    fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
-    summaries = ", ".join(
-        f"struct({literal(name)} AS column_name, count(nanvl({quoted(name)}, NULL)) AS value_count,"
-        f" percentile_approx(nanvl({quoted(name)}, NULL), {fractions}, {int(1 / rank_error)}) AS estimates)"
+    fractions = array_of(f"{percent / 100}D" for percent in percents)
+    summaries = [
+        f"""struct({literal(name)} AS column_name, count(nanvl({quoted(name)}, NULL)) AS value_count,
+        percentile_approx(nanvl({quoted(name)}, NULL), {fractions}, {int(1 / rank_error)}) AS estimates)"""
         for name in columns
-    )
-    per_column = rows.groupBy(*by).agg(F.expr(f"array({summaries}) AS summaries")).select(*by, F.inline("summaries"))
-    per_percent = F.expr(f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates)) AS (pct, estimate)")
-    return per_column.select("*", per_percent).select(*by, "column_name", "pct", "value_count", "estimate")
+    ]
+    per_percent = f"inline(arrays_zip({array_of(map(str, percents))}, estimates)) AS (pct, estimate)"
+    estimates = aggregate_rows(rows, summaries, by).selectExpr("*", per_percent)
+    return estimates.select(*by, "column_name", "pct", "value_count", "estimate")
 
 
 def approximate_distinct_counts(rows: DataFrame, deviation: float = 0.01) -> DataFrame:
@@ -118,12 +117,9 @@ def approximate_distinct_counts(rows: DataFrame, deviation: float = 0.01) -> Dat
     hashes = {name: f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in rows.columns}
     # One null per column, so that a table without rows still lists its columns.
     listed = _long_form(rows.sparkSession.range(1), dict.fromkeys(rows.columns, "cast(NULL AS bigint)"))
-    return (
-        _long_form(rows, hashes)
-        .union(listed)
-        .groupBy("column_name")
-        .agg(F.count("value").alias("filled_count"), F.approx_count_distinct("value", deviation).alias("distinct_estimate"))
-    )
+    columns = _long_form(rows, hashes).union(listed).groupBy("column_name")
+    estimate = F.approx_count_distinct("value", deviation)
+    return columns.agg(F.count("value").alias("filled_count"), estimate.alias("distinct_estimate"))
 
 
 def _long_form(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.sql import literal, quoted
+from vanewatch.functions.sql import aggregate_rows, literal, quoted
 
 WARN = "warn"
 DROP = "drop"
@@ -32,29 +32,25 @@ class Rule:
             raise ValueError(f"on_failure of rule {self.name!r} must be {WARN!r} or {DROP!r}")
 
     @property
-    def failed(self) -> Column:
-        """True where the condition is false or null."""
-        return F.expr(f"({self.condition}) IS NOT TRUE")
+    def passed(self) -> str:
+        """SQL that is true where the condition holds, and false where it is false or null."""
+        return f"(({self.condition}) IS TRUE)"
 
 
 def survives(rules: Sequence[Rule]) -> Column:
     """True for rows that no rule drops."""
-    conditions = [f"({rule.condition}) IS TRUE" for rule in rules if rule.on_failure == DROP]
+    conditions = [rule.passed for rule in rules if rule.on_failure == DROP]
     return F.expr(" AND ".join(conditions) or "true")
 
 
 def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with the rows it checked, passed and failed. All rules see all rows, in one scan."""
-    counts = rows.agg(
-        F.count("*").alias("checked"),
-        *[F.count_if(rule.failed).alias(f"failed_{number}") for number, rule in enumerate(rules)],
-    )
-    entries = ", ".join(
-        f"struct({literal(rule.name)} AS rule_name, {literal(rule.on_failure)} AS on_failure, checked AS checked_count,"
-        f" checked - failed_{number} AS passed_count, failed_{number} AS failed_count)"
-        for number, rule in enumerate(rules)
-    )
-    return counts.selectExpr(f"inline(array({entries}))")
+    entries = [
+        f"""struct({literal(rule.name)} AS rule_name, '{rule.on_failure}' AS on_failure, count(*) AS checked_count,
+        count_if({rule.passed}) AS passed_count, count_if(NOT {rule.passed}) AS failed_count)"""
+        for rule in rules
+    ]
+    return aggregate_rows(rows, entries)
 
 
 def key_violation(keys: Sequence[str], row_count: str) -> Column:

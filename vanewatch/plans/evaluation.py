@@ -129,6 +129,20 @@ def metrics_by_attribute(cases: DataFrame, metadata: DataFrame, attribute: str)
     )
 
 
+def calibration(cases: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and band of scores, the mean score beside the share of cases that really were positive.
+
+    Class weights push scores up, so a score of 0.8 seldom means a chance of 80%. This shows what it means.
+    """
+    band = F.expr(f"int(least(greatest(floor(score * {bins}), 0), {bins - 1})) + 1 AS bin_no")
+    return cases.groupBy(RUN, band).agg(
+        F.count("*").alias("case_count"),
+        F.sum("outcome").alias("positive_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("outcome").alias("positive_share"),
+    )
+
+
 def daily_risk_ranking(scores: DataFrame, length: int = 10) -> DataFrame:
     """Per run and UTC day, the ``length`` turbines with the highest peak score: an inspection work list."""
     dated = scores.where(is_number("score")).withColumn("score_date", utc_date("scored_hour"))

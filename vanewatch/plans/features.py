@@ -33,6 +33,15 @@ HEALTHY, FAILS_WITHIN_A_DAY, WORN_OR_DOWN = 0, 1, 2
 # How many earlier hourly rows a feature row depends on.
 FEATURE_REACH = max(FRAMES) - 1
 
+LABEL_SPAN_FIELDS = {
+    TURBINE: "string",
+    "span_start": "timestamp",
+    "span_end": "timestamp",
+    "failure_ts": "timestamp",
+    "failure_id": "string",
+    CAUSE: "int",
+}
+
 TRAINING_TARGETS = {
     **{names.horizon_training(hours): label_name(hours) for hours in HORIZONS},
     names.CAUSE_TRAINING: CAUSE,
@@ -41,8 +50,8 @@ TRAINING_TARGETS = {
 
 def label_spans(failures: DataFrame) -> DataFrame:
     """What labeling needs of the clean failures, with repeated records counted once."""
-    cause = encode("failure_type", CAUSE_CODES).alias(CAUSE)
-    return failure_spans(failures).select(TURBINE, "span_start", "span_end", "failure_ts", "failure_id", cause).distinct()
+    spans = failure_spans(failures).withColumn(CAUSE, encode("failure_type", CAUSE_CODES))
+    return spans.select(*LABEL_SPAN_FIELDS).distinct()
 
 
 def with_governing_failure(hours: DataFrame, spans: DataFrame) -> DataFrame:

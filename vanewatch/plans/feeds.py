@@ -28,10 +28,15 @@ def _with_entry_time(records: DataFrame) -> DataFrame:
 
 
 SCADA = Feed(
-    names.RAW_READINGS, JSON_LINES, READING_FIELDS, (VALID_SCHEMA, VALID_ENERGY), _with_event_time, partition_key=TURBINE
+    names.RAW_READINGS,
+    JSON_LINES,
+    READING_FIELDS,
+    rules=[VALID_SCHEMA, VALID_ENERGY],
+    derive=_with_event_time,
+    partition_key=TURBINE,
 )
-FAILURES = Feed(names.RAW_FAILURES, JSON_LINES, FAILURE_FIELDS, (VALID_SCHEMA,), with_failure_time)
-METADATA = Feed(names.RAW_METADATA, CSV_LINES, METADATA_FIELDS, (VALID_SCHEMA,), _with_entry_time)
+FAILURES = Feed(names.RAW_FAILURES, JSON_LINES, FAILURE_FIELDS, rules=[VALID_SCHEMA], derive=with_failure_time)
+METADATA = Feed(names.RAW_METADATA, CSV_LINES, METADATA_FIELDS, rules=[VALID_SCHEMA], derive=_with_entry_time)
 
 # Each feed by the name of its folder in the landing area.
 FEEDS = {"scada": SCADA, "failures": FAILURES, "metadata": METADATA}

@@ -2,32 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.labels import encode
-from vanewatch.functions.numbers import floor_to, is_finite
-from vanewatch.functions.times import add_hours, hours_between, just_before, utc_date
+from vanewatch.functions.numbers import floor_to, is_finite, share
+from vanewatch.functions.sql import aggregate_rows
+from vanewatch.functions.times import add_hours, clock_hour, hours_between, just_before, utc_date
+from vanewatch.models.inputs import TEST, TRAIN, TimeSplit
 from vanewatch.operators.correlation import correlations
 from vanewatch.operators.dedup import first_per_key
 from vanewatch.operators.joins import interval_join
 from vanewatch.operators.quality import key_violation
 from vanewatch.operators.series import with_previous_time, with_time_as_of
 from vanewatch.plans.features import feature_inputs, feature_table, rolling_features
-from vanewatch.plans.tables import failure_spans, horizon_labels
+from vanewatch.plans.tables import READING_KEY, failure_spans, horizon_labels
 from vanewatch.schemas import FEATURES, HORIZONS, HOUR_KEY, LABELS, TRACKED_SENSORS, TURBINE, label_name
 from vanewatch.sources.storage import materialize
 
 WIND_STEP_M_S = 0.5
 POWER_STEP_KW = 100.0
+LATENESS_CHOICES = (1, 2, 4, 6, 12, 24, 48, 72)
 
 
 def hourly_gaps(hours: DataFrame) -> DataFrame:
     """The runs of clock hours without readings that lie between two of a turbine's hours with readings."""
     series = hours.where(F.col(TURBINE).isNotNull()).select(TURBINE, F.col("clock_hour").alias("gap_end"))
     steps = with_previous_time(series, TURBINE, "gap_end", "previous").withColumn("gap_start", add_hours("previous", 1))
-    missing_hours = hours_between("gap_start", "gap_end").cast("bigint")
-    return steps.where("gap_start < gap_end").select(TURBINE, "gap_start", "gap_end", missing_hours.alias("missing_hours"))
+    missing_hours = hours_between("gap_start", "gap_end").cast("bigint").alias("missing_hours")
+    return steps.where("gap_start < gap_end").select(TURBINE, "gap_start", "gap_end", missing_hours)
+
+
+def lateness_tradeoff(usable: DataFrame, allowed_hours: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """For each allowed lateness, the distinct readings that a cleaning stream with hourly batches would lose.
+
+    A reading is lost if its first copy lies at or before the watermark that earlier batches have set.
+    """
+    first_copies = usable.groupBy(*READING_KEY).agg(F.min(clock_hour("arrived_at")).alias("batch"))
+    newest = first_copies.groupBy("batch").agg(F.max("event_ts").alias("newest"))
+    # One row per hour of the calendar, however large the fleet is.
+    earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen_before = newest.withColumn("newest", F.max("newest").over(earlier_batches))
+    behind = first_copies.join(seen_before, "batch").select(hours_between("event_ts", "newest").alias("hours"))
+    choices = [
+        f"struct({hours} AS allowed_hours, count(*) AS reading_count, count_if(hours >= {hours}) AS lost_count)"
+        for hours in allowed_hours
+    ]
+    return aggregate_rows(behind, choices).withColumn("lost_share", share("lost_count", "reading_count"))
 
 
 def feature_key_violations(hours: DataFrame, failures: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -103,9 +127,21 @@ def features_before_failure(hourly: DataFrame, failures: DataFrame) -> DataFrame
 
 def feature_label_correlation(hourly: DataFrame, failures: DataFrame) -> DataFrame:
     """Pearson's coefficient between every feature and every horizon's label, over the given hours."""
-    found = correlations(feature_table(hourly, failures), [(feature, label) for feature in FEATURES for label in LABELS])
-    horizon = encode("column_b", dict(zip(LABELS, HORIZONS, strict=True)))
-    return found.select(F.col("column_a").alias("feature_name"), horizon.alias("horizon_hours"), "pair_count", "correlation")
+    found = correlations(feature_table(hourly, failures), list(product(FEATURES, LABELS)))
+    horizon = encode("column_b", dict(zip(LABELS, HORIZONS, strict=True))).alias("horizon_hours")
+    return found.select(F.col("column_a").alias("feature_name"), horizon, "pair_count", "correlation")
+
+
+def feature_drift(feature_rows: DataFrame, split: TimeSplit) -> DataFrame:
+    """How far each feature's mean moves from the training to the test period, in training deviations."""
+    values = feature_rows.withColumn("period", split.name).unpivot("period", list(FEATURES), "feature_name", "value")
+    statistics = [
+        F.expr(f"{aggregate}(value) FILTER (WHERE period = '{period}') AS {period}_{name}")
+        for period in (TRAIN, TEST)
+        for name, aggregate in (("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"))
+    ]
+    compared = values.groupBy("feature_name").agg(*statistics)
+    return compared.withColumn("shift", F.expr("try_divide(test_mean - train_mean, train_stddev)"))
 
 
 def power_curve_by_model(hourly: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from vanewatch.models.classifier import Classifier
 from vanewatch.models.fitting import TrainingSet, best_of, evaluate
 from vanewatch.models.inputs import TimeSplit
 from vanewatch.models.registry import ModelRegistry
-from vanewatch.models.settings import FAMILIES, PRESETS, BoostedTrees, Forest, trial_settings
+from vanewatch.models.settings import FAMILIES, PRESETS, BoostedTrees, Forest, Settings, trial_settings
 from vanewatch.plans import names
 from vanewatch.plans.refresh import refresh
 from vanewatch.schemas import CAUSE, CAUSE_CODES, HOUR_KEY, TARGETS, label_name
@@ -60,9 +60,9 @@ class TrainingTask:
     split: TimeSplit = DEFAULT_SPLIT
 
     @classmethod
-    def for_horizon(cls, hours: int, model_prefix: str = FIXED_PREFIX, split: TimeSplit = DEFAULT_SPLIT) -> TrainingTask:
+    def for_horizon(cls, hours: int, prefix: str = FIXED_PREFIX, split: TimeSplit = DEFAULT_SPLIT) -> TrainingTask:
         """The task of predicting failures within ``hours`` from that horizon's training table."""
-        return cls(names.horizon_training(hours), label_name(hours), hours, model_prefix, split)
+        return cls(names.horizon_training(hours), label_name(hours), hours, prefix, split)
 
     @property
     def model_name(self) -> str:
@@ -102,7 +102,7 @@ def tune_champion(
     """Try settings, log every trial, refit each family's best and register the better refit.
 
     Trials are ranked by their best F1 on the test rows, which flatters the final metrics. To avoid that,
-    give a ``validation`` split: the search then divides the training rows by it and never sees test rows.
+    give a ``validation`` split from ``task.split.for_validation``; the search then never sees test rows.
     """
     if trials is None:
         trials = [settings for family in FAMILIES for settings in trial_settings(family, TRIALS_PER_FAMILY)]
@@ -111,8 +111,7 @@ def tune_champion(
     if validation is None:
         search_set, held_out = final_set, table.where(task.split.is_test)
     else:
-        known = table.where(task.split.is_train)
-        search_set, held_out = training_set(known, [task.target], validation), known.where(validation.is_test)
+        search_set, held_out = training_set(table, [task.target], validation), table.where(validation.is_test)
     tried = evaluate(search_set.fit_all([(task.target, settings) for settings in trials]), held_out)
 
     records, winners = [], []
@@ -127,7 +126,7 @@ def tune_champion(
 
 
 def train_and_register(
-    lake: Lake, table: DataFrame, wanted: Mapping[str, tuple[str, BoostedTrees | Forest]], split: TimeSplit = DEFAULT_SPLIT
+    lake: Lake, table: DataFrame, wanted: Mapping[str, tuple[str, Settings]], split: TimeSplit = DEFAULT_SPLIT
 ) -> dict[str, int]:
     """Fit a model for each name, given with its target and settings, and return the version it was registered as."""
     targets = list(dict.fromkeys(target for target, _ in wanted.values()))
@@ -164,7 +163,8 @@ def refresh_and_predict(lake: Lake, landing: str, task: TrainingTask, settings:
 def _hold_final(
     lake: Lake, task: TrainingTask, table: DataFrame, rows: TrainingSet, candidates: Sequence[BoostedTrees]
 ) -> tuple[DataFrame, int]:
-    models = evaluate(rows.fit_all([(task.target, settings) for settings in candidates]), table.where(task.split.is_test))
+    fitted = rows.fit_all([(task.target, settings) for settings in candidates])
+    models = evaluate(fitted, table.where(task.split.is_test))
     registry, champion = registry_of(lake), best_of(models)
     model_ids = side_by_side(lake.spark, [partial(registry.save, model) for model in models])
     records = [

@@ -81,6 +81,11 @@ def metrics_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics_by_attribute(_cases(history), history.metadata, "manufacturer")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each run's scores, in ten bands, with how often a failure really followed."""
+    return evaluation.calibration(score_outcomes(spark, data_dir), bins=10)
+
+
 def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's ten turbines at highest risk according to each run."""
     return evaluation.daily_risk_ranking(History(spark, data_dir).scores, length=10)

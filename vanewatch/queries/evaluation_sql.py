@@ -29,7 +29,8 @@ _BEST_POINT = f"""SELECT *, 2 * "precision" * recall / ("precision" + recall + 1
     sum(positives_here * "precision") OVER (PARTITION BY run_id) / greatest(positive_count, 1) AS pr_auc
 FROM ({_CURVE}) QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold) = 1"""
 
-AVERAGE_PRECISION_SQL = f"""SELECT run_id, case_count, positive_count, positive_count / case_count AS positive_share, pr_auc
+AVERAGE_PRECISION_SQL = f"""
+SELECT run_id, case_count, positive_count, positive_count / case_count AS positive_share, pr_auc
 FROM ({_BEST_POINT})"""
 
 BEST_F1_THRESHOLD_SQL = f"SELECT run_id, threshold, f1 FROM ({_BEST_POINT})"
@@ -42,7 +43,8 @@ FROM ({_BEST_POINT})"""
 THRESHOLDED_SCORES_SQL = f"""SELECT s.*, threshold, if(isnan(score), NULL, (score >= threshold)::INT) AS prediction
 FROM ({_SCORES}) s LEFT JOIN ({BEST_F1_THRESHOLD_SQL}) USING (run_id)"""
 
-CHAMPIONS_SQL = f"""SELECT horizon_hours, run_type, run_id, family, threshold, f1, count(*) OVER contest AS candidate_count
+CHAMPIONS_SQL = f"""
+SELECT horizon_hours, run_type, run_id, family, threshold, f1, count(*) OVER contest AS candidate_count
 FROM model_runs JOIN ({BEST_F1_THRESHOLD_SQL}) USING (run_id)
 WINDOW contest AS (PARTITION BY horizon_hours, run_type)
 QUALIFY row_number() OVER (contest ORDER BY f1 DESC, run_id) = 1"""
@@ -58,7 +60,8 @@ FROM ({_SCORES}) s JOIN ({HOURLY_ROLLUP_SQL}) h
     ON s.turbine_id = h.turbine_id AND date_trunc('hour', scored_hour) = date_trunc('hour', hour_start)"""
 
 WARNING_LEAD_TIME_SQL = f"""SELECT run_id, turbine_id, failure_ts, count(DISTINCT scored_hour) AS scored_hours,
-    count(DISTINCT scored_hour) FILTER (score > 0.5) AS alert_hours, min(scored_hour) FILTER (score > 0.5) AS first_alert_ts,
+    count(DISTINCT scored_hour) FILTER (score > 0.5) AS alert_hours,
+    min(scored_hour) FILTER (score > 0.5) AS first_alert_ts,
     (epoch_us(failure_ts) - epoch_us(first_alert_ts)) / 3600e6 AS lead_hours
 FROM ({_USABLE}) JOIN ({CLEAN_FAILURES_SQL}) USING (turbine_id)
 WHERE {_IN_HORIZON} GROUP BY run_id, turbine_id, failure_ts"""
@@ -73,6 +76,11 @@ FROM ({SCORE_OUTCOMES_SQL}) JOIN ({BEST_F1_THRESHOLD_SQL}) USING (run_id)
 LEFT JOIN (SELECT DISTINCT turbine_id, manufacturer FROM turbine_metadata) USING (turbine_id)
 GROUP BY run_id, manufacturer"""
 
+SCORE_CALIBRATION_SQL = f"""SELECT run_id, least(greatest(floor(score * 10), 0), 9)::INT + 1 AS bin_no,
+    count(*) AS case_count, sum(outcome)::BIGINT AS positive_count, avg(score) AS mean_score,
+    avg(outcome) AS positive_share
+FROM ({SCORE_OUTCOMES_SQL}) GROUP BY ALL"""
+
 FLEET_RISK_RANKING_SQL = f"""SELECT run_id, score_date,
     (row_number() OVER (PARTITION BY run_id, score_date ORDER BY peak_score DESC, turbine_id))::INT AS risk_rank,
     turbine_id, peak_score, peak_hour

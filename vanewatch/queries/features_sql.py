@@ -45,7 +45,8 @@ def targets_of(hourly: str, failures: str) -> str:
 def features_of(hourly: str, failures: str) -> str:
     """The feature table as it is stored."""
     return f"""WITH hours AS MATERIALIZED ({hourly})
-    SELECT * FROM ({rolling_of("FROM hours")}) JOIN ({targets_of("FROM hours", failures)}) USING (turbine_id, hour_start)"""
+    SELECT * FROM ({rolling_of("FROM hours")})
+    JOIN ({targets_of("FROM hours", failures)}) USING (turbine_id, hour_start)"""
 
 
 def with_target_list(features: str) -> str:
@@ -65,7 +66,8 @@ FROM ({FEATURE_TABLE_SQL}) f LEFT JOIN ({with_target_list(_EARLY_TARGETS)}) e US
 
 LABEL_OF_HORIZON = f"CASE horizon_hours {' '.join(f'WHEN {hours} THEN label_fail_{hours}h' for hours in HORIZONS)} END"
 
-HORIZON_TRAINING_TABLES_SQL = f"""SELECT horizon_hours, turbine_id, hour_start, {FEATURE_LIST}, {LABEL_OF_HORIZON} AS label
+HORIZON_TRAINING_TABLES_SQL = f"""
+SELECT horizon_hours, turbine_id, hour_start, {FEATURE_LIST}, {LABEL_OF_HORIZON} AS label
 FROM (SELECT *, unnest({list(HORIZONS)}) AS horizon_hours FROM ({STORED_FEATURES_SQL}))"""
 
 CAUSE_TRAINING_TABLE_SQL = f"""SELECT turbine_id, hour_start, {FEATURE_LIST}, failure_cause_label
@@ -86,7 +88,8 @@ WITH training AS MATERIALIZED (FROM ({targets_of(HOURLY_ROLLUP_SQL, CLEAN_FAILUR
 SELECT *, negative_count / greatest(positive_count, 1) AS scale_pos_weight FROM ({_CLASS_COUNTS})"""
 
 _FILLED_FEATURES = ", ".join(
-    f"if(NOT isnan({name}), {name}, coalesce(avg({name}) FILTER ({IS_TRAIN} AND NOT isnan({name})) OVER (), 0)) AS {name}"
+    f"""if(NOT isnan({name}), {name}, coalesce(avg({name}) FILTER ({IS_TRAIN} AND NOT isnan({name})) OVER (), 0))
+    AS {name}"""
     for name in FEATURES
 )
 

@@ -80,7 +80,8 @@ WHERE energy_kwh IS NOT NULL"""
 
 RAW_READINGS_SQL = f"SELECT {', '.join(READING_FIELDS)}, valid_schema FROM ({_STORED_READINGS})"
 
-RAW_FAILURES_SQL = f"""SELECT {", ".join(FAILURE_FIELDS)}, {instant("failure_timestamp_start")} AS failure_ts, valid_schema
+RAW_FAILURES_SQL = f"""
+SELECT {", ".join(FAILURE_FIELDS)}, {instant("failure_timestamp_start")} AS failure_ts, valid_schema
 FROM ({_FAILURE_RECORDS})"""
 
 RAW_METADATA_SQL = f"""SELECT {", ".join(ATTRIBUTE_FIELDS)}, created_at AS turbine_createdat, valid_schema

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanewatch.models.classifier import Classifier
 from vanewatch.models.settings import DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET, BoostedTrees
@@ -21,6 +23,7 @@ from vanewatch.sources.lake import Lake
 from vanewatch.streaming.control import finish
 
 NEXT_DAY = TrainingTask.for_horizon(24)
+VALIDATION_SPLIT = DEFAULT_SPLIT.for_validation(held_out=timedelta(days=5), gap=timedelta(days=1))
 
 # A second small ensemble, for jobs that set two models side by side.
 COMPACT_SHALLOW = replace(COMPACT, max_depth=3, learning_rate=0.3)
@@ -81,6 +84,21 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(history.lake.read(NEXT_DAY.table).drop(NEXT_DAY.target))
 
 
+def predict_at_saved_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the held-out hours at the threshold saved with a champion that has never seen them.
+
+    Champion and threshold are chosen on the last days of the training period, so these predictions show
+    what the model would have done in service.
+    """
+    lake = _training_lake(spark, data_dir)
+    table = lake.read(NEXT_DAY.table)
+    contest = training.train_champion(lake, replace(NEXT_DAY, split=VALIDATION_SPLIT), (COMPACT, COMPACT_SHALLOW))
+    model = training.registry_of(lake).load(NEXT_DAY.model_name, contest.version)
+    predicted = model.predict(table.where(DEFAULT_SPLIT.is_test), threshold=model.threshold)
+    threshold = F.lit(model.threshold).alias("threshold")
+    return predicted.select(*HOUR_KEY, NEXT_DAY.target, "score", threshold, "prediction")
+
+
 def multi_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hour in one scan with the fixed and the tuned model of the 24 and the 72-hour horizon.
 

@@ -51,11 +51,13 @@ SELECT column_name, bin_no, lo + (bin_no - 1) * (hi - lo) / 20 AS bin_low, lo +
     count(*) AS row_count
 FROM binned GROUP BY ALL"""
 
-_FIRST_COLUMNS = f"({long_form('base', _NUMERIC, 'DOUBLE', 'column_a', 'a')})"
+# The added row has no values, not even a zero; it makes every pair appear even if the table is empty.
+_PADDED_BASE = "(SELECT *, 0 AS zero FROM base UNION ALL BY NAME SELECT NULL AS zero)"
+_FIRST_COLUMNS = f"({long_form(_PADDED_BASE, _NUMERIC, 'DOUBLE', 'column_a', 'a')})"
 _COLUMN_PAIRS = long_form(_FIRST_COLUMNS, _NUMERIC, "DOUBLE", "column_b", "b")
 
 PAIRWISE_CORRELATION_SQL = f"""{_WITH_BASE}
-SELECT column_a, column_b, {pearson("coalesce(a, 0)", "coalesce(b, 0)")} AS correlation
+SELECT column_a, column_b, {pearson("coalesce(a, zero)", "coalesce(b, zero)")} AS correlation
 FROM ({_COLUMN_PAIRS}) WHERE column_a < column_b GROUP BY ALL"""
 
 CORRELATION_MATRIX_SQL = f"""{_WITH_BASE}

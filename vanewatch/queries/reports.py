@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.plans import reports
-from vanewatch.plans.tables import hour_keys
+from vanewatch.plans.features import feature_inputs, rolling_features
+from vanewatch.plans.tables import hour_keys, usable_readings
 from vanewatch.plans.training import DEFAULT_SPLIT
 from vanewatch.queries.history import History
 
@@ -15,6 +16,11 @@ def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_gaps(hour_keys(History(spark, data_dir).raw_readings))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many readings each choice of allowed lateness would cost, as a basis for setting it."""
+    return reports.lateness_tradeoff(usable_readings(History(spark, data_dir).raw_readings))
+
+
 def feature_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the labeled hours that would break the feature table's key: null ids and hours multiplied by joins."""
     history = History(spark, data_dir)
@@ -45,6 +51,12 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_label_correlation(history.hourly.where(DEFAULT_SPLIT.is_train), history.failures)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features have moved since the training period, a sign that models need retraining."""
+    history = History(spark, data_dir)
+    return reports.feature_drift(rolling_features(feature_inputs(history.hourly)), DEFAULT_SPLIT)
+
+
 def power_curve_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the measured power curve of each turbine model from its hours of undisturbed running."""
     history = History(spark, data_dir)

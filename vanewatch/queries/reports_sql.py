@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vanewatch.queries.features_sql import HORIZON_TRAINING_TABLES_SQL, IS_TRAIN, rolling_of
+from vanewatch.queries.features_sql import HORIZON_TRAINING_TABLES_SQL, IS_TEST, IS_TRAIN, rolling_of
 from vanewatch.queries.profiles_sql import long_form, pearson
 from vanewatch.queries.tables_sql import (
     CLEAN_FAILURES_SQL,
@@ -20,6 +20,18 @@ HOURLY_GAPS_SQL = f"""SELECT turbine_id,
 FROM (SELECT DISTINCT turbine_id, date_trunc('hour', event_ts) AS gap_end FROM ({USABLE_READINGS_SQL}))
 WHERE turbine_id IS NOT NULL QUALIFY missing_hours > 0"""
 
+LATENESS_TRADEOFF_SQL = f"""WITH arrivals AS (
+    SELECT turbine_id, event_ts, date_trunc('hour', arrived_at) AS batch,
+        max(event_ts) OVER (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS newest
+    FROM ({USABLE_READINGS_SQL})),
+readings AS (
+    SELECT allowed_hours, bool_and(coalesce(event_ts <= newest - to_hours(allowed_hours), false)) AS is_lost
+    FROM (SELECT *, unnest([1, 2, 4, 6, 12, 24, 48, 72]) AS allowed_hours FROM arrivals)
+    GROUP BY allowed_hours, turbine_id, event_ts)
+SELECT allowed_hours, count(*) AS reading_count, count(*) FILTER (is_lost) AS lost_count,
+    lost_count / reading_count AS lost_share
+FROM readings GROUP BY allowed_hours"""
+
 FEATURE_KEY_VIOLATIONS_SQL = f"""WITH spans AS MATERIALIZED ({FAILURE_SPANS_SQL})
 SELECT turbine_id, hour_start, if(turbine_id IS NULL, 'null_key', 'repeated_key') AS violation, row_count,
     (SELECT count(*) FROM spans f
@@ -45,7 +57,8 @@ FROM failures LEFT JOIN matches USING (turbine_id, failure_ts) GROUP BY turbine_
 
 FAILURE_SENSOR_SIGNATURE_SQL = f"""SELECT failure_type, phase, count(*) AS reading_count,
     {", ".join(f"avg({sensor}) AS {sensor}_mean" for sensor in TRACKED_SENSORS)}
-FROM (SELECT DISTINCT r.*, failure_type, CASE WHEN failure_ts IS NULL THEN 'normal' WHEN event_ts >= failure_ts THEN 'down'
+FROM (SELECT DISTINCT r.*, failure_type,
+        CASE WHEN failure_ts IS NULL THEN 'normal' WHEN event_ts >= failure_ts THEN 'down'
         WHEN event_ts >= failure_ts - INTERVAL 24 HOUR THEN 'last_24h' ELSE 'early' END AS phase
     FROM ({CLEAN_READINGS_SQL}) r
     LEFT JOIN ({FAILURE_SPANS_SQL}) f ON r.turbine_id = f.turbine_id AND event_ts BETWEEN span_start AND span_end)
@@ -57,15 +70,29 @@ FEATURES_BEFORE_FAILURE_SQL = f"""WITH probes AS (
 SELECT p.*, f.* EXCLUDE (turbine_id) FROM probes p ASOF JOIN ({rolling_of(HOURLY_ROLLUP_SQL)}) f
     ON p.turbine_id = f.turbine_id AND p.failure_ts - to_hours(p.lead_hours) >= f.hour_start"""
 
-FEATURE_LABEL_CORRELATION_SQL = f"""
+# The added rows have no values; they make every pair appear even without training rows.
+FEATURE_LABEL_CORRELATION_SQL = f"""WITH training AS (
+    FROM ({HORIZON_TRAINING_TABLES_SQL}) WHERE {IS_TRAIN}
+    UNION ALL BY NAME SELECT unnest({list(HORIZONS)}) AS horizon_hours)
 SELECT feature_name, horizon_hours, count(x) AS pair_count, {pearson("x", "label")} AS correlation
-FROM ({long_form(f"({HORIZON_TRAINING_TABLES_SQL})", list(FEATURES), "DOUBLE", "feature_name")})
-WHERE {IS_TRAIN} GROUP BY ALL"""
+FROM ({long_form("training", list(FEATURES), "DOUBLE", "feature_name")}) GROUP BY ALL"""
+
+_PERIOD_STATISTICS = ", ".join(
+    f"{aggregate}(x) FILTER ({condition}) AS {period}_{name}"
+    for period, condition in (("train", IS_TRAIN), ("test", IS_TEST))
+    for name, aggregate in (("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"))
+)
+
+FEATURE_DRIFT_SQL = f"""
+SELECT feature_name, {_PERIOD_STATISTICS}, (test_mean - train_mean) / nullif(train_stddev, 0) AS shift
+FROM ({long_form(f"({rolling_of(HOURLY_ROLLUP_SQL)})", list(FEATURES), "DOUBLE", "feature_name")})
+GROUP BY feature_name"""
 
 POWER_CURVE_BY_MODEL_SQL = f"""SELECT manufacturer, model, 0.5 * floor(wind_speed_m_s_avg / 0.5) AS wind_from,
     count(*) AS hour_count, count(DISTINCT turbine_id) AS turbine_count, avg(power_kw_avg) AS power_kw_mean,
     stddev_samp(power_kw_avg) AS power_kw_stddev
-FROM ({HOURLY_ROLLUP_SQL}) JOIN (SELECT DISTINCT turbine_id, manufacturer, model FROM turbine_metadata) USING (turbine_id)
+FROM ({HOURLY_ROLLUP_SQL})
+JOIN (SELECT DISTINCT turbine_id, manufacturer, model FROM turbine_metadata) USING (turbine_id)
 WHERE isfinite(wind_speed_m_s_avg) AND isfinite(power_kw_avg) AND curtailment_flag_sum = 0 AND shutdown_flag_sum = 0
 GROUP BY ALL"""
 
@@ -74,5 +101,6 @@ DAILY_FLEET_PRODUCTION_SQL = f"""WITH places AS (
         PARTITION BY turbine_id ORDER BY created_at DESC NULLS LAST, country NULLS LAST, state NULLS LAST) = 1)
 SELECT country, state, hour_start::DATE AS production_date, count(DISTINCT turbine_id) AS turbine_count,
     count(*) AS hour_count, sum(energy_kwh_sum) AS energy_kwh,
-    count(*) FILTER (curtailment_flag_sum > 0) AS curtailed_hours, count(*) FILTER (shutdown_flag_sum > 0) AS shutdown_hours
+    count(*) FILTER (curtailment_flag_sum > 0) AS curtailed_hours,
+    count(*) FILTER (shutdown_flag_sum > 0) AS shutdown_hours
 FROM ({HOURLY_ROLLUP_SQL}) LEFT JOIN places USING (turbine_id) GROUP BY ALL"""

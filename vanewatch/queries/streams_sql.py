@@ -32,8 +32,8 @@ in_time AS (FROM usable WHERE arrived_at < {RESTART} OR coalesce(event_ts > (FRO
 SELECT *, if({_HOUR_ENDS} <= (FROM first_watermark), 1, 2) AS emitted_in_run
 FROM ({closed(hourly_table(first_copies("FROM in_time")))})"""
 
-LATE_READINGS_SQL = f"""
-WITH usable AS MATERIALIZED (SELECT turbine_id, event_ts, arrived_at::DATE AS delivery_date FROM ({USABLE_READINGS_SQL})),
+LATE_READINGS_SQL = f"""WITH usable AS MATERIALIZED (
+    SELECT turbine_id, event_ts, arrived_at::DATE AS delivery_date FROM ({USABLE_READINGS_SQL})),
 watermarks AS (
     SELECT delivery_date, max(max(event_ts)) OVER (
         ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 HOUR AS watermark_ts

@@ -93,7 +93,8 @@ FAILURE_SPANS_SQL = spans_of(CLEAN_FAILURES_SQL)
 
 CLEAN_METADATA_SQL = "SELECT * EXCLUDE (created_at) FROM turbine_metadata"
 
-_JOINED = f"""SELECT h.*, f.* EXCLUDE (turbine_id, failure_ts, span_start, span_end), m.* EXCLUDE (turbine_id), failure_ts
+_JOINED = f"""
+SELECT h.*, f.* EXCLUDE (turbine_id, failure_ts, span_start, span_end), m.* EXCLUDE (turbine_id), failure_ts
 FROM ({HOURLY_ROLLUP_SQL}) h
 LEFT JOIN ({FAILURE_SPANS_SQL}) f ON h.turbine_id = f.turbine_id AND hour_start BETWEEN span_start AND span_end
 LEFT JOIN ({CLEAN_METADATA_SQL}) m ON h.turbine_id = m.turbine_id"""

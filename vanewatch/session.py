@@ -50,12 +50,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those ``EXECUTION_SETTINGS`` that the session's owner has not set, and return the session."""
-    for name, value in EXECUTION_SETTINGS.items():
+    settings = dict(EXECUTION_SETTINGS)
+    if is_local(spark):
+        # A stream keeps a state store per shuffle partition, and the default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 16) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 

@@ -97,7 +97,8 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
     named = CSV_LINES.headers(lines).selectExpr("explode(array_distinct(field_names)) AS column_name")
     files = named.groupBy("column_name").agg(F.count("*").alias("file_count"))
     types = infer_types(CSV_LINES.records(lines), CSV_LINES)
-    return files.join(types, "column_name", "left").fillna({"inferred_type": "string", "present_count": 0, "filled_count": 0})
+    without_records = {"inferred_type": "string", "present_count": 0, "filled_count": 0}
+    return files.join(types, "column_name", "left").fillna(without_records)
 
 
 def apply_hints(inferred: DataFrame, hints: Mapping[str, str]) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vanewatch.session import is_local
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="vanewatch-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
