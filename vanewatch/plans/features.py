@@ -33,6 +33,9 @@ HEALTHY, FAILS_WITHIN_A_DAY, WORN_OR_DOWN = 0, 1, 2
 # How many earlier hourly rows a feature row depends on.
 FEATURE_REACH = max(FRAMES) - 1
 
+# Feature values hardly repeat. Building dictionaries for them triples the time of a write and saves no space.
+FEATURE_FILE_OPTIONS = {"parquet.enable.dictionary": "false", f"parquet.enable.dictionary#{TURBINE}": "true"}
+
 LABEL_SPAN_FIELDS = {
     TURBINE: "string",
     "span_start": "timestamp",
@@ -102,7 +105,7 @@ def feature_table(hourly: DataFrame, failures: DataFrame) -> DataFrame:
 def store_feature_table(lake: Lake, features: DataFrame) -> DataFrame:
     """Replace the stored feature table, checking its declared columns and its key."""
     check_columns(features, FEATURE_TABLE_FIELDS)
-    stored = lake.replace(names.FEATURE_TABLE, features)
+    stored = lake.replace(names.FEATURE_TABLE, features, **FEATURE_FILE_OPTIONS)
     check_key(stored, HOUR_KEY)
     return stored
 

@@ -32,10 +32,10 @@ def start_ingest(lake: Lake, landing: str, every: str | None = None) -> list[Str
     return [RawTable(lake, feed).start(f"{landing}/{folder}", every) for folder, feed in FEEDS.items()]
 
 
-def start_cleaning(lake: Lake, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_cleaning(lake: Lake, readings: DataFrame, every: str | None = None, audit: bool = False) -> StreamingQuery:
     """Start appending one reading per turbine and instant from a stream to the clean table."""
-    clean = lake.batch_table(names.CLEAN_READINGS)
-    return start_dedup(readings, clean, TURBINE, "event_ts", tables.copy_preference(readings), ALLOWED_LATENESS, every)
+    clean, preference = lake.batch_table(names.CLEAN_READINGS), tables.copy_preference(readings)
+    return start_dedup(readings, clean, TURBINE, "event_ts", preference, ALLOWED_LATENESS, every, audit)
 
 
 def start_hourly(lake: Lake, every: str | None = None, run_no: int | None = None) -> StreamingQuery:

@@ -46,9 +46,13 @@ HOURLY_FIELDS = {
 
 
 def usable_readings(raw: DataFrame) -> DataFrame:
-    """The readings that have energy and a readable time, with ``event_ts`` as an instant. Works on streams."""
-    timed = with_columns_once(raw.where("energy_kwh IS NOT NULL"), {"event_ts": parse_instant("event_ts")})
-    return timed.where("event_ts IS NOT NULL")
+    """The readings that have energy and a readable time, with ``event_ts`` as an instant.
+
+    Works on streams, and on the raw table of a refresh, in which the time is parsed already.
+    """
+    if dict(raw.dtypes)["event_ts"] == "string":
+        raw = with_columns_once(raw, {"event_ts": parse_instant("event_ts")})
+    return raw.where("energy_kwh IS NOT NULL AND event_ts IS NOT NULL")
 
 
 def copy_preference(readings: DataFrame) -> list[str]:

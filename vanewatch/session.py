@@ -15,6 +15,8 @@ T = TypeVar("T")
 EXECUTION_SETTINGS = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows fan out into features and into a file per turbine, so small shuffles still need all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Fused code for wide rows, such as features or parsed records, is one long method. The JVM compiles
     # such methods late, and never above 8,000 bytes; code generated per expression is several times faster.
     "spark.sql.codegen.maxFields": "40",

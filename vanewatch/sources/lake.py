@@ -32,9 +32,9 @@ class Lake:
         """The append-only table of this name."""
         return BatchTable(self.spark, self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the table with ``rows`` and return what was stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Overwrite the table with ``rows``, written with Parquet ``options``, and return what was stored."""
+        rows.write.mode("overwrite").options(**options).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish(self, name: str, table: str, columns: Sequence[str]) -> None:

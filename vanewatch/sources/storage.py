@@ -47,15 +47,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, with Parquet ``options``, and read them back.
 
     The result survives the loss of executors, and the planner knows its true size, so it is broadcast
     in a join only if it is small.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
