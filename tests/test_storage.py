@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_table, at, table, tuples
+from vanewatch.session import tune
 from vanewatch.sources.snapshots import export_json
 from vanewatch.sources.storage import Folder, materialize, shared_folder
 
@@ -44,7 +45,22 @@ def test_replacing_a_table_leaves_only_the_new_rows(spark, lake):
     assert tuples(lake.read("numbers")) == [(0,)]
 
 
-def test_a_snapshot_reads_back_equal_and_replaces_the_one_before(spark, tmp_path):
+def test_foreign_folders_are_never_overwritten(spark, lake):
+    lake.folder.write_json("photos/keep.json", "made-up data of someone else")
+    with pytest.raises(FileExistsError):
+        lake.replace("photos", spark.range(1))
+    for name in ("", "..", "../elsewhere"):
+        with pytest.raises(ValueError, match="table name"):
+            lake.replace(name, spark.range(1))
+    assert lake.folder.has("photos/keep.json")
+
+
+def test_tuning_leaves_the_settings_of_the_sessions_owner_alone(spark, configure):
+    configure({"spark.sql.codegen.maxFields": "77"})
+    assert tune(spark).conf.get("spark.sql.codegen.maxFields") == "77"
+
+
+def test_a_snapshot_reads_back_equal_and_replaces_the_one_before(spark, lake):
     values = [
         (1, 'é "x"\n ', at(0) + timedelta(microseconds=1), date(1999, 12, 31), 0.1 + 0.2, ["", None]),
         (2, "", None, None, math.nan, []),
@@ -52,5 +68,5 @@ def test_a_snapshot_reads_back_equal_and_replaces_the_one_before(spark, tmp_path
         (None, None, None, None, None, None),
     ]
     rows = table(spark, "n int, text string, t timestamp, day date, x double, tags array<string>", values)
-    export_json(rows, str(tmp_path / "snapshot"))
-    assert_same_table(export_json(rows, str(tmp_path / "snapshot")).toArrow(), rows.toArrow())
+    export_json(lake, "odd", rows)
+    assert_same_table(export_json(lake, "odd", rows).toArrow(), rows.toArrow())

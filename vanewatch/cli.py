@@ -6,7 +6,7 @@ import importlib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,13 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     prefix = options.name or (training.TUNED_PREFIX if options.tune else training.FIXED_PREFIX)
     task = training.TrainingTask.for_horizon(options.horizon, prefix, split)
     task = replace(task, table=options.table or task.table, target=options.target or task.target)
-    contest = (training.tune_champion if options.tune else training.train_champion)(Lake(spark, options.lake), task)
+    lake = Lake(spark, options.lake)
+    if options.tune:
+        held_out, gap = timedelta(days=options.validation_days), timedelta(hours=options.horizon)
+        validation = split.for_validation(held_out, gap) if held_out else None
+        contest = training.tune_champion(lake, task, validation=validation)
+    else:
+        contest = training.train_champion(lake, task)
     contest.finalists.show(truncate=False, vertical=True)
     print(f"registered {task.model_name} version {contest.version}")
 
@@ -69,7 +75,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     """Replace the JSON snapshots of the register, the hours and the failures."""
     lake = Lake(spark, options.lake)
     for table in (names.CLEAN_METADATA, names.HOURLY, names.CLEAN_FAILURES):
-        export_json(lake.read(table), f"{lake.path(names.SNAPSHOTS)}/{table}")
+        export_json(Lake(spark, options.to or options.lake), table, lake.read(table))
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
@@ -111,7 +117,7 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("refresh", _refresh, lake, landing).add_argument("--run-no", type=int, help="stored with new hours")
-    command("export", _export, lake)
+    command("export", _export, lake).add_argument("--to", help="folder for the snapshots; default: the lake")
 
     watch = command("watch", _watch, lake, landing)
     watch.add_argument("--every", default="1 minute", help="how often to look for new data")
@@ -121,6 +127,9 @@ def _parser() -> ArgumentParser:
     train = command("train", _train, lake)
     train.add_argument("--horizon", type=int, default=24, help="hours of warning")
     train.add_argument("--tune", action="store_true", help="search settings instead of using the presets")
+    train.add_argument(
+        "--validation-days", type=float, default=0, help="rank trials on the last training days, not on the test rows"
+    )
     train.add_argument("--table", help="default: the horizon's training table")
     train.add_argument("--target", help="default: the horizon's label")
     train.add_argument("--name", help="the model is registered as <name>_<horizon>h")

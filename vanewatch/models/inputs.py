@@ -49,6 +49,10 @@ class TimeSplit:
         """``'train'``, ``'test'`` or ``'gap'``."""
         return F.when(self.is_train, TRAIN).when(self.is_test, TEST).otherwise(GAP)
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows that fall into a set, with its ``split_name``."""
+        return rows.where(self.is_train | self.is_test).withColumn("split_name", self.name)
+
     def for_validation(self, held_out: timedelta, gap: timedelta) -> TimeSplit:
         """A split of the training period alone, which holds out its last stretch."""
         start = self.train_until - held_out

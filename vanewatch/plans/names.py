@@ -19,7 +19,6 @@ MERGED_READINGS = "merged_readings"
 MERGED_FAILURES = "merged_failures"
 MERGED_HOURLY = "merged_hourly"
 MERGED_FEATURES = "merged_features"
-SNAPSHOTS = "snapshots"
 MODELS = "models"
 MODEL_LOG = "model_log"
 TRIAL_LOG = "trial_log"

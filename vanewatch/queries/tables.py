@@ -68,12 +68,12 @@ def labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the register, hours and failures as JSON, and summarise the written files per turbine."""
     history = History(spark, data_dir)
-    folder = history.lake.path(names.SNAPSHOTS)
+    lake = history.lake
 
     def export(dataset: str, rows: DataFrame, time: str, amount: str) -> DataFrame:
         filled = " + ".join(f"int({name} IS NOT NULL)" for name in rows.columns)
         return (
-            export_json(rows, f"{folder}/{dataset}")
+            export_json(lake, dataset, rows)
             .groupBy(F.lit(dataset).alias("dataset"), TURBINE)
             .agg(
                 F.expr("count(*) AS row_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from vanewatch.sources.batch_table import BatchTable
 from vanewatch.sources.storage import Folder, new_folder
 
 _VIEW = "_view.json"
+_CLAIMS = "_replaceable"
 
 
 class Lake:
@@ -26,15 +28,30 @@ class Lake:
 
     def path(self, name: str) -> str:
         """Where the table lies."""
+        if not re.fullmatch(r"[A-Za-z][\w-]*", name):
+            raise ValueError(f"{name!r} is not a valid table name")
         return f"{self.folder.path}/{name}"
 
     def batch_table(self, name: str) -> BatchTable:
         """The append-only table of this name."""
         return BatchTable(self.spark, self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The path of a table that is rewritten as a whole, reserved for that use on the first call.
+
+        A folder that came to be in any other way, such as a streamed table or someone else's data, is
+        refused, so that overwriting only ever hits this library's own earlier output.
+        """
+        path, claim = self.path(name), f"{_CLAIMS}/{name}.json"
+        if not self.folder.has(claim):
+            if self.folder.has(name):
+                raise FileExistsError(f"{path} exists and is not a table that may be replaced")
+            self.folder.write_json(claim, {})
+        return path
+
     def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Overwrite the table with ``rows``, written with Parquet ``options``, and return what was stored."""
-        rows.write.mode("overwrite").options(**options).parquet(self.path(name))
+        rows.write.mode("overwrite").options(**options).parquet(self.claim(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish(self, name: str, table: str, columns: Sequence[str]) -> None:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from vanewatch.sources.lake import Lake
+
 # Spark's default timestamp format cuts off after milliseconds.
 _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def export_json(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the snapshot at ``path``, one JSON object per line, and return it as read from the files."""
+def export_json(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the lake's folder ``<name>_json``, one object per line, and return it as read from the files."""
+    path = lake.claim(f"{name}_json")
     rows.write.mode("overwrite").options(**_OPTIONS).json(path)
     return rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **_OPTIONS).json(path)
