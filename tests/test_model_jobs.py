@@ -1,14 +1,20 @@
-"""Held-out accuracy and exact laws of the model jobs on the sample data.
+"""Held-out accuracy and exact laws of the model jobs.
 
-The jobs that fit hundreds of trees take minutes each; ``pytest -m full_size`` runs them.
+Every test runs on a small made-up fleet with odd rows, where boosting stops after a few trees. With
+``pytest -m full_size`` the same tests run on the sample data with all trees, which takes minutes per job.
 """
 
 from __future__ import annotations
 
+import json
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, at, failure, lines_of, raw_failures, raw_readings, reading, run_sql
+from vanewatch.models.settings import BoostedTrees
 from vanewatch.queries import features_sql, landing_sql, models, streams_sql
 from vanewatch.schemas import FEATURES, HORIZONS, HOUR_KEY, LABELS, label_name
 
@@ -16,6 +22,48 @@ KEY = list(HOUR_KEY)
 TEST_PERIOD = "hour_start >= '2023-07-01'"
 
 
+def write_fleet(spark, folder):
+    """Twenty days of four turbines, each of which runs hot or shakes before its own kind of failure."""
+    symptoms = {
+        "gearbox": "gearbox_temp_c",
+        "generator": "generator_temp_c",
+        "rotor": "vibration_mm_s",
+        "bearing": "vibration_mm_s",
+    }
+    chance, readings, failures = random.Random(8), [], []
+    for turbine, (cause, symptom) in zip(("007", "7", "", "é"), symptoms.items()):
+        starts = (80, 200, 400)
+        failures += [failure(start - 48, start, start + 2, turbine, failure_type=cause) for start in starts] * 2
+        for hour in range(480):
+            values = {sensor: chance.gauss(10, 1) for sensor in symptoms.values() if chance.random() > 0.05}
+            values[symptom] = chance.gauss(10, 1) + sum(hour - start + 48 for start in starts if 0 < start - hour < 48)
+            readings += [reading(hour, turbine, **values)] * chance.choice([0, 2] + [1] * 30)
+    readings += [reading(5, None), reading(6, event_ts="N/A"), reading(7, energy_kwh=None), reading(300, "once")]
+
+    tables = {
+        "scada_readings": raw_readings(spark, readings),
+        "failure_logs": raw_failures(spark, failures),
+        "scada_json_lines": lines_of(spark, a=[*(json.dumps(row, default=str) for row in readings), '{"cut', ""]),
+        "failure_json_lines": lines_of(spark, a=[json.dumps(row) for row in failures]),
+        "metadata_csv_lines": lines_of(spark, a=["turbine_id,model", "007,M1", "007,M2"]),
+    }
+    for name, rows in tables.items():
+        stamped = rows if "arrived_at" in rows.columns else rows.withColumn("arrived_at", F.lit(at(0)))
+        stamped.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module", params=["made_up", pytest.param("sample", marks=pytest.mark.full_size)])
+def data_dir(request, spark, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        yield data_dir
+        return
+    estimator = BoostedTrees.estimator
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BoostedTrees, "estimator", lambda settings: estimator(settings).setMaxIter(4))
+        yield write_fleet(spark, str(tmp_path_factory.mktemp("fleet")))
+
+
 @pytest.fixture(scope="module")
 def feature_rows(data_dir):
     return run_sql(features_sql.STORED_FEATURES_SQL, data_dir)
@@ -113,13 +161,11 @@ def test_files_become_predictions(spark, data_dir):
     assert mean_scores[1] > mean_scores[0]
 
 
-@pytest.mark.full_size
 @pytest.mark.parametrize("job", [models.train_depth_limited_trees, models.train_leaf_limited_trees])
 def test_presets_beat_chance(spark, data_dir, truth, job):
     assert_beats_chance(matched(frame_of(job(spark, data_dir)), truth.query(TEST_PERIOD)), "score", label_name(24))
 
 
-@pytest.mark.full_size
 @pytest.mark.parametrize("job", [models.train_fixed_champion, models.train_tuned_champion])
 def test_the_finalist_with_the_higher_f1_is_champion(spark, data_dir, truth, job):
     found = frame_of(job(spark, data_dir)).sort_values(["f1", "family"], ascending=[False, True])
@@ -128,7 +174,6 @@ def test_the_finalist_with_the_higher_f1_is_champion(spark, data_dir, truth, job
     assert (found.pr_auc >= 2 * found.test_positives / found.test_rows).all()
 
 
-@pytest.mark.full_size
 def test_the_best_trials_beat_flagging_everything(spark, data_dir, truth):
     found = frame_of(models.tune_with_trial_log(spark, data_dir))
     assert_consistent_records(found, truth, label_name(72))

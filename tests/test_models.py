@@ -144,6 +144,14 @@ def test_every_trial_is_logged_and_the_best_of_each_family_is_refitted(lake, hou
     ]
 
 
+def test_presets_reach_the_learner_unchanged(spark):
+    parameters = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed")
+    assert [tuple(map(preset.estimator().getOrDefault, parameters)) for preset in settings.PRESETS] == [
+        (300, 6, 0.05, 0.8, "0.8", 42),
+        (300, 5, 0.05, 1.0, "1.0", 42),
+    ]
+
+
 @pytest.mark.parametrize("family", settings.FAMILIES)
 def test_trials_differ_and_stay_within_the_search_ranges(spark, family):
     trials = settings.trial_settings(family, 5)

@@ -1,4 +1,4 @@
-"""Judging logged failure scores against the failure log."""
+"""Evaluating logged failure scores against the failure log."""
 
 from __future__ import annotations
 

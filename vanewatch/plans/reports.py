@@ -121,8 +121,10 @@ def features_before_failure(hourly: DataFrame, failures: DataFrame) -> DataFrame
         .withColumn("as_of", add_hours("failure_ts", -F.col("lead_hours")))
     )
     hours = materialize(feature_inputs(hourly))
-    found = with_time_as_of(probes, hours, TURBINE, "as_of", "hour_start").join(rolling_features(hours), list(HOUR_KEY))
-    return found.selectExpr(TURBINE, "failure_ts", "lead_hours", "hour_start", *FEATURES)
+    found, key = materialize(with_time_as_of(probes, hours, TURBINE, "as_of", "hour_start")), list(HOUR_KEY)
+    # Only the hours that were found become wide feature rows; the others just fill their frames.
+    features = rolling_features(hours.join(found, key, "semi"), history=hours.join(found, key, "anti"))
+    return found.join(features, key).selectExpr(TURBINE, "failure_ts", "lead_hours", "hour_start", *FEATURES)
 
 
 def feature_label_correlation(hourly: DataFrame, failures: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ watermarks AS (
     SELECT delivery_date, max(max(event_ts)) OVER (
         ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 HOUR AS watermark_ts
     FROM usable GROUP BY delivery_date),
-judged AS (
+marked AS (
     SELECT *, coalesce(event_ts <= watermark_ts, false) AS is_late,
         row_number() OVER (PARTITION BY turbine_id, event_ts ORDER BY delivery_date) = 1 AS is_first
     FROM usable JOIN watermarks USING (delivery_date))
 SELECT delivery_date, watermark_ts, count(*) AS received_count, count(*) FILTER (is_late) AS late_count,
     count(*) FILTER (NOT is_late AND NOT is_first) AS duplicate_count,
     count(*) FILTER (NOT is_late AND is_first) AS kept_count
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""

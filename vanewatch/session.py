@@ -37,6 +37,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Training matrices are checkpoints; Spark drops them once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more than the default 100 classes, and would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
