@@ -53,6 +53,13 @@ def test_nulls_are_skipped_or_read_as_zero_and_constants_have_no_correlation(spa
     assert tuples(correlations(rows.where("a > 9"), pairs)) == [(*pair, 0, None) for pair in pairs]
 
 
+def test_nan_is_a_value_that_spoils_only_its_own_pairs(spark):
+    rows = table(spark, "a double, b double, c double", [(1.0, 3.0, math.nan), (2.0, 2.0, 1.0), (3.0, 1.0, 2.0)])
+    fine, spoiled = tuples(correlations(rows, [("a", "b"), ("a", "c")]), "pair_count", "correlation")
+    assert fine == (3, pytest.approx(-1.0))
+    assert spoiled[0] == 3 and math.isnan(spoiled[1])
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_correlations_stay_exact_far_from_zero(spark):
     chance = np.random.default_rng(5)

@@ -13,6 +13,7 @@ from tests.support import assert_same_table, at, raw_readings, reading, tuples
 from vanewatch.plans import features, names, tables
 from vanewatch.plans.live import start_live_features
 from vanewatch.plans.refresh import read_hourly, start_cleaning, start_hourly
+from vanewatch.queries.streams import stream_dedup_readings
 from vanewatch.sources.batch_table import BatchTable
 from vanewatch.streaming.control import finish
 from vanewatch.streaming.dedup import dedup_report
@@ -70,6 +71,12 @@ def test_a_backlog_keeps_readings_of_a_clock_that_was_never_set(lake, deliver):
     assert tuples(read_hourly(lake), "hour_start") == [(instant,) for instant in ancient]
 
 
+def test_an_archived_folder_of_files_is_streamed_in_place(spark, tmp_path):
+    rows = raw_readings(spark, [reading(0), reading(0), reading(90), reading(1, energy_kwh=None)])
+    rows.repartition(3).write.parquet(str(tmp_path / "scada_readings.parquet"))
+    assert tuples(stream_dedup_readings(spark, str(tmp_path)), "event_ts") == [(at(0),), (at(90),)]
+
+
 def test_live_features_equal_batch_features_also_after_a_crash(spark, lake, monkeypatch):
     rows = [reading(hour, "A", power_kw=float(hour * hour % 17)) for hour in range(200)]
     rows += [reading(hour, "silent", power_kw=float(hour)) for hour in (0, 1, 199)] + [reading(5, None)]

@@ -18,7 +18,12 @@ from vanewatch.sources.lake import Lake
 from vanewatch.sources.snapshots import export_json
 from vanewatch.streaming.control import finish
 
-_PROFILES = {"columns": profiling.column_profile, "values": profiling.value_counts, "histograms": profiling.histograms}
+_PROFILES = {
+    "columns": profiling.column_profile,
+    "values": profiling.value_counts,
+    "histograms": profiling.histograms,
+    "correlations": profiling.correlation_matrix,
+}
 _ROWS_SHOWN = 100
 
 

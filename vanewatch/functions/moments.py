@@ -40,30 +40,31 @@ def trailing_moments(
         emit[: len(rows) - len(batch)] = False
         carried = rows.slice(max(len(rows) - max(frames) + 1, 0))
 
-        values, present = _matrix(rows, columns)
         position = _position_in_series(rows, series)
-        means, deviations = {}, {}
+        means, deviations = [], []
         with np.errstate(all="ignore"):
-            # Multiplying by zero keeps NaN and infinite values visible in the spread.
-            spans = {1: (present.astype(float), values, values * 0.0)}
-            for frame in frames:
-                count, total, spread = (part[:, emit] for part in _span(spans, frame, position))
-                for i in range(len(columns)):
-                    means[i, frame] = pa.array(total[i] / count[i], mask=count[i] < 1)
-                    deviations[i, frame] = pa.array(np.sqrt(spread[i] / (count[i] - 1)), mask=count[i] < 2)
-        results = [found[i, frame] for found in (means, deviations) for i in range(len(columns)) for frame in frames]
-        yield pa.RecordBatch.from_arrays(rows.select(kept).filter(emit).columns + results, [*kept, *names])
+            # One column at a time, so that the working arrays stay in the processor's cache.
+            for column in columns:
+                values, present = _numbers(rows[column])
+                # Multiplying by zero keeps NaN and infinite values visible in the spread.
+                spans = {1: (present.astype(float), values, values * 0.0)}
+                for frame in frames:
+                    count, total, spread = (part[emit] for part in _span(spans, frame, position))
+                    means.append(_doubles(total / count, count >= 1))
+                    deviations.append(_doubles(np.sqrt(spread / (count - 1)), count >= 2))
+        yield pa.RecordBatch.from_arrays(rows.select(kept).filter(emit).columns + means + deviations, [*kept, *names])
 
 
 def _span(spans: dict, length: int, position: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, sum and summed squared deviation of the ``length`` rows up to each row, from two halves."""
+    """Count, sum and summed squared deviation of the ``length`` rows up to each row, from two shorter spans."""
     if length not in spans:
-        half = length // 2
-        count, total, spread = _span(spans, half, position)
-        old_count, old_total, old_spread = (
-            np.where(position >= half, np.roll(part, half, axis=1), 0.0)
-            for part in _span(spans, length - half, position)
-        )
+        recent = 1 << ((length - 1).bit_length() - 1)
+        count, total, spread = _span(spans, recent, position)
+        older = [np.roll(part, recent) for part in _span(spans, length - recent, position)]
+        before_series = np.flatnonzero(position < recent)
+        for part in older:
+            part[before_series] = 0.0
+        old_count, old_total, old_spread = older
         gap = total / np.maximum(count, 1) - old_total / np.maximum(old_count, 1)
         weight = count * old_count / np.maximum(count + old_count, 1)
         spans[length] = (count + old_count, total + old_total, spread + old_spread + gap * (gap * weight))
@@ -91,7 +92,7 @@ def pair_moments(batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[int, i
 
 
 def _batch_pair_moments(batch: pa.RecordBatch, pairs: Sequence[tuple[int, int]]) -> np.ndarray:
-    values, present = _matrix(batch, batch.schema.names)
+    values, present = zip(*map(_numbers, batch.columns), strict=True)
     # Pairs whose columns are null in the same places share their rows, and so one matrix product.
     patterns = [np.packbits(filled).tobytes() for filled in present]
     sharing = defaultdict(list)
@@ -104,7 +105,8 @@ def _batch_pair_moments(batch: pa.RecordBatch, pairs: Sequence[tuple[int, int]])
         members = np.array([pairs[number] for number in numbers]).T
         used, places = np.unique(members, return_inverse=True)
         a, b = places.reshape(members.shape)
-        block = np.compress(present[members[0, 0]] & present[members[1, 0]], values[used], axis=1)
+        complete = np.flatnonzero(present[members[0, 0]] & present[members[1, 0]])
+        block = np.array([values[column][complete] for column in used])
         if block.size:
             mean, low, high = block.mean(axis=1), block.min(axis=1), block.max(axis=1)
             block -= mean[:, None]
@@ -124,8 +126,12 @@ def _merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vstack([count, means, spreads, np.minimum(left[6:8], right[6:8]), np.maximum(left[8:], right[8:])])
 
 
-def _matrix(rows: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The values, one matrix row per column with 0 for null, and where they are filled."""
-    values = np.array([rows[name].fill_null(0).to_numpy() for name in columns], dtype=float)
-    present = np.array([rows[name].is_valid().to_numpy(zero_copy_only=False) for name in columns])
-    return values, present
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values with 0 for null, and where they are filled."""
+    return column.fill_null(0).to_numpy().astype(float, copy=False), column.is_valid().to_numpy(zero_copy_only=False)
+
+
+def _doubles(values: np.ndarray, filled: np.ndarray) -> pa.Array:
+    """An Arrow column over the values, without copying them."""
+    buffers = [pa.py_buffer(np.packbits(filled, bitorder="little")), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.float64(), len(values), buffers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from vanewatch.functions.numbers import floor_to, is_finite
 from vanewatch.functions.sql import aggregate_rows, array_of, literal, quoted
+from vanewatch.operators.correlation import correlations
 
 NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 
@@ -87,6 +89,11 @@ def histograms(rows: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def correlation_matrix(rows: DataFrame) -> DataFrame:
+    """The lower triangle of the numeric columns' correlation matrix, each cell over its complete rows."""
+    return correlations(rows, list(combinations(sorted(columns_of_kind(rows, NUMERIC), reverse=True), 2)))
+
+
 def count_grid(rows: DataFrame, x: str, x_step: float, y: str, y_step: float) -> DataFrame:
     """A scatter plot as counts: the rows with finite ``x`` and ``y`` per cell, named by its lower edges."""
     points = rows.where(is_finite(x) & is_finite(y))

@@ -134,9 +134,10 @@ def feature_label_correlation(hourly: DataFrame, failures: DataFrame) -> DataFra
     return found.select(F.col("column_a").alias("feature_name"), horizon, "pair_count", "correlation")
 
 
-def feature_drift(feature_rows: DataFrame, split: TimeSplit) -> DataFrame:
+def feature_drift(hourly: DataFrame, split: TimeSplit) -> DataFrame:
     """How far each feature's mean moves from the training to the test period, in training deviations."""
-    values = feature_rows.withColumn("period", split.name).unpivot("period", list(FEATURES), "feature_name", "value")
+    features = rolling_features(materialize(feature_inputs(hourly)))
+    values = features.withColumn("period", split.name).unpivot("period", list(FEATURES), "feature_name", "value")
     statistics = [
         F.expr(f"{aggregate}(value) FILTER (WHERE period = '{period}') AS {period}_{name}")
         for period in (TRAIN, TEST)

@@ -13,6 +13,7 @@ from vanewatch.schemas import FEATURES, HOUR_KEY, TARGETS
 from vanewatch.session import tune
 from vanewatch.sources.archive import read_table
 from vanewatch.sources.lake import Lake
+from vanewatch.sources.storage import materialize
 
 # Jobs that replay the history in two runs stop and resume at this arrival time.
 RESTART_AT = datetime(2023, 7, 1, tzinfo=UTC)
@@ -79,6 +80,10 @@ class History:
         """Those runs with their settings."""
         return self.table("model_runs")
 
+    def keep_hourly(self) -> None:
+        """Compute the hourly table now, for a job that reads it more than once."""
+        self.hourly = materialize(self.hourly)
+
     def store_features(self) -> DataFrame:
         """Store the feature table in the lake, publish the training tables, and return the stored rows."""
         stored = features.store_feature_table(self.lake, self.features)

@@ -143,8 +143,9 @@ def model_version_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a 24-hour model, then score the hours of the test period as they close."""
     history = History(spark, data_dir)
+    deliveries = closed_hours_in_two_runs(history)
     model = _next_day_model(history)
-    for hours in closed_hours_in_two_runs(history):
+    for hours in deliveries:
         hours.write.mode("append").parquet(history.lake.path(names.HOURLY))
         finish(start_live_features(history.lake))
         finish(start_live_predictions(history.lake, model, since=DEFAULT_SPLIT.test_from))

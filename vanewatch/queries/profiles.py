@@ -43,8 +43,7 @@ def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lower triangle of the joined table's correlation matrix, each cell over its complete rows."""
-    base = History(spark, data_dir).base
-    return correlations(base, list(combinations(reversed(_numeric_columns(base)), 2)))
+    return profiling.correlation_matrix(History(spark, data_dir).base)
 
 
 def power_wind_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.plans import reports
-from vanewatch.plans.features import feature_inputs, rolling_features
 from vanewatch.plans.tables import hour_keys, usable_readings
 from vanewatch.plans.training import DEFAULT_SPLIT
 from vanewatch.queries.history import History
@@ -53,8 +52,7 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features have moved since the training period, a sign that models need retraining."""
-    history = History(spark, data_dir)
-    return reports.feature_drift(rolling_features(feature_inputs(history.hourly)), DEFAULT_SPLIT)
+    return reports.feature_drift(History(spark, data_dir).hourly, DEFAULT_SPLIT)
 
 
 def power_curve_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ EXECUTION_SETTINGS = {
     # such methods late, and never above 8,000 bytes; code generated per expression is several times faster.
     "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A micro-batch has up to 100 files. Looking them up directly is quicker than a job with a task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The open hours of a large backlog do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,6 +56,8 @@ def tune(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stream keeps a state store per shuffle partition, and the default of 200 overwhelms one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Looking up the 100 files of a micro-batch directly is quicker than a job with a task for each.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
