@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.models.inputs import TimeSplit
 from vanewatch.operators import profiling
-from vanewatch.plans import live, names, refresh, training
+from vanewatch.plans import live, merging, names, refresh, training
 from vanewatch.session import build_session
 from vanewatch.sources.lake import Lake
 from vanewatch.sources.snapshots import export_json
@@ -49,6 +49,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     finish(*streams)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Repair the merged hourly and feature tables with all new raw rows, however late they came."""
+    merging.merge_raw_tables(Lake(spark, options.lake))
+
+
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the two preset classifiers, or search for better settings, and register the champion."""
     split = TimeSplit("hour_start", options.train_until, options.test_from)
@@ -122,6 +127,7 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("refresh", _refresh, lake, landing).add_argument("--run-no", type=int, help="stored with new hours")
+    command("merge", _merge, lake)
     command("export", _export, lake).add_argument("--to", help="folder for the snapshots; default: the lake")
 
     watch = command("watch", _watch, lake, landing)

@@ -12,10 +12,11 @@ from vanewatch.functions.sql import literal, quoted
 from vanewatch.functions.times import HOUR, micros
 
 
-def starts_within(now: str, event: str, hours: int | Column) -> Column:
-    """1 if ``event`` lies after ``now`` by at most ``hours``, else 0; never null."""
-    wait = F.expr(f"unix_micros({quoted(event)}) - unix_micros({quoted(now)})")
-    return F.when(wait.between(1, hours * micros(HOUR)), 1).otherwise(0)
+def starts_within(now: str, event: str, hours: int | str) -> Column:
+    """1 if ``event`` lies after ``now`` by at most ``hours``, a number or a column; else 0, never null."""
+    wait = f"unix_micros({quoted(event)}) - unix_micros({quoted(now)})"
+    limit = f"{quoted(hours) if isinstance(hours, str) else hours} * {micros(HOUR)}L"
+    return F.expr(f"if({wait} > 0 AND {wait} <= {limit}, 1, 0)")
 
 
 def encode(column: str, codes: Mapping[str, int]) -> Column:

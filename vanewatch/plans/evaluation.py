@@ -34,7 +34,7 @@ def score_outcomes(scores: DataFrame, runs: DataFrame, failures: DataFrame) -> D
     spans = failure_spans(failures).select(TURBINE, "span_start", "span_end", "failure_ts").distinct()
     upcoming = interval_join(hours, spans, TURBINE, "scored_hour").where("scored_hour < failure_ts")
     next_failure = upcoming.groupBy(TURBINE, "scored_hour").agg(F.min("failure_ts").alias("failure_ts"))
-    outcome = starts_within("scored_hour", "failure_ts", F.col("horizon_hours"))
+    outcome = starts_within("scored_hour", "failure_ts", "horizon_hours")
     cases = usable_scores(scores, runs).join(next_failure, [TURBINE, "scored_hour"], "left")
     return cases.select(RUN, "horizon_hours", TURBINE, "scored_hour", "score", outcome.alias("outcome"))
 

@@ -92,6 +92,8 @@ def start_continuous_refresh(lake: Lake, landing: str, every: str = "1 minute")
     """Start ingest, cleaning and hourly aggregation side by side; the streams are returned in that order.
 
     They share their progress with :func:`refresh`, so a lake can change between the two ways of running.
+    Files that are waiting already are loaded first, so that one part of a backlog cannot make another late.
     """
+    finish(*start_ingest(lake, landing))
     ingest = start_ingest(lake, landing, every)
     return [*ingest, start_cleaning(lake, RawTable(lake, SCADA).read_stream(), every), start_hourly(lake, every)]
