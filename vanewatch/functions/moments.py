@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_MOMENTS = ("n", "mean_a", "mean_b", "spread_a", "spread_b", "spread_ab", "min_a", "min_b", "max_a", "max_b")
+_COUNT, _MEANS, _SPREADS, _MINIMA, _MAXIMA = 0, slice(1, 3), slice(3, 6), slice(6, 8), slice(8, 10)
 
 
 def trailing_moments(
@@ -100,7 +101,7 @@ def _batch_pair_moments(batch: pa.RecordBatch, pairs: Sequence[tuple[int, int]])
         sharing[frozenset((patterns[a], patterns[b]))].append(number)
 
     moments = np.zeros((len(PAIR_MOMENTS), len(pairs)))
-    moments[6:8], moments[8:] = np.inf, -np.inf
+    moments[_MINIMA], moments[_MAXIMA] = np.inf, -np.inf
     for numbers in sharing.values():
         members = np.array([pairs[number] for number in numbers]).T
         used, places = np.unique(members, return_inverse=True)
@@ -111,19 +112,23 @@ def _batch_pair_moments(batch: pa.RecordBatch, pairs: Sequence[tuple[int, int]])
             mean, low, high = block.mean(axis=1), block.min(axis=1), block.max(axis=1)
             block -= mean[:, None]
             spread = np.einsum("ir,jr->ij", block, block)
-            moments[0, numbers] = block.shape[1]
-            moments[1:6, numbers] = mean[a], mean[b], spread[a, a], spread[b, b], spread[a, b]
-            moments[6:, numbers] = low[a], low[b], high[a], high[b]
+            moments[_COUNT, numbers] = len(complete)
+            moments[_MEANS, numbers] = mean[a], mean[b]
+            moments[_SPREADS, numbers] = spread[a, a], spread[b, b], spread[a, b]
+            moments[_MINIMA, numbers] = low[a], low[b]
+            moments[_MAXIMA, numbers] = high[a], high[b]
     return moments
 
 
 def _merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    count = left[0] + right[0]
-    right_share = right[0] / np.maximum(count, 1)
-    gap = right[1:3] - left[1:3]
-    means = left[1:3] + gap * right_share
-    spreads = left[3:6] + right[3:6] + gap[[0, 1, 0]] * (gap[[0, 1, 1]] * left[0] * right_share)
-    return np.vstack([count, means, spreads, np.minimum(left[6:8], right[6:8]), np.maximum(left[8:], right[8:])])
+    count = left[_COUNT] + right[_COUNT]
+    right_share = right[_COUNT] / np.maximum(count, 1)
+    gap = right[_MEANS] - left[_MEANS]
+    means = left[_MEANS] + gap * right_share
+    between = gap[[0, 1, 0]] * (gap[[0, 1, 1]] * left[_COUNT] * right_share)
+    spreads = left[_SPREADS] + right[_SPREADS] + between
+    minima, maxima = np.minimum(left[_MINIMA], right[_MINIMA]), np.maximum(left[_MAXIMA], right[_MAXIMA])
+    return np.vstack([count, means, spreads, minima, maxima])
 
 
 def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

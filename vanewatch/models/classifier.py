@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.labels import more_likely_than_not, reaches
-from vanewatch.functions.sql import quoted
+from vanewatch.functions.sql import array_of, quoted
 
 # Names of the working columns that MLlib reads and writes.
 VECTOR, LABEL, WEIGHT, PROBABILITY = "_vector", "_label", "_weight", "_probability"
@@ -29,8 +29,8 @@ def finite_or_null(name: str) -> str:
 
 def feature_vector(fill_values: Mapping[str, float]) -> Column:
     """The named columns as one vector, with the fill value in place of anything that is not finite."""
-    items = ", ".join(f"coalesce({finite_or_null(name)}, {value!r}D)" for name, value in fill_values.items())
-    return array_to_vector(F.expr(f"array({items})"))
+    items = [f"coalesce({finite_or_null(name)}, {value!r}D)" for name, value in fill_values.items()]
+    return array_to_vector(F.expr(array_of(items)))
 
 
 @dataclass(frozen=True)

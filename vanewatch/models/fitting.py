@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.sql import quoted
+from vanewatch.functions.sql import array_of, quoted
 from vanewatch.models.classifier import LABEL, PROBABILITY, VECTOR, WEIGHT, Classifier, feature_vector, finite_or_null
 from vanewatch.models.inputs import feature_means
 from vanewatch.models.settings import Settings
@@ -88,7 +88,7 @@ def evaluate(models: Sequence[Classifier], held_out: DataFrame) -> list[Classifi
     for number, model in enumerate(models):
         scored = model.with_score(scored, f"_score_{number}")
         cases.append(f"struct({number} AS model, _score_{number} AS score, {quoted(model.target)} AS outcome)")
-    stacked = scored.selectExpr(f"inline(array({', '.join(cases)}))")
+    stacked = scored.selectExpr(f"inline({array_of(cases)})")
     records = {row.model: row.asDict() for row in classification_metrics(stacked, ["model"]).collect()}
     if not records:
         raise ValueError("there are no held-out rows")

@@ -19,7 +19,7 @@ def running_sums(
     ``order`` must be unique within a group. The rows are cut into ranges of about equal size, whatever
     their distribution; each range is summed on its own and then raised by the totals of the ranges
     before it. The ranges are stored, because their bounds come from a sample and both uses must see
-    the same ones.
+    the same ones. The offsets are stored so that the planner sees how small they are.
     """
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
 
@@ -37,7 +37,9 @@ def running_sums(
     )
     in_range = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {f"{amount}_so_far": F.col(f"{amount}_so_far") + F.sum(amount).over(in_range) for amount in amounts}
-    return null_safe_join(ranged, offsets, [*groups, "_range"]).withColumns(sums).drop("_range")
+    # Each range gets a task of its own; hashing their numbers would give some tasks several and others none.
+    spread = ranged.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+    return null_safe_join(spread, materialize(offsets), [*groups, "_range"]).withColumns(sums).drop("_range")
 
 
 def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], rank: str) -> DataFrame:

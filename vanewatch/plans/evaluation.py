@@ -12,11 +12,10 @@ from vanewatch.operators import curves
 from vanewatch.operators.dedup import first_per_key, top_per_key
 from vanewatch.operators.joins import interval_join
 from vanewatch.plans.tables import HOURLY_FIELDS, failure_spans
-from vanewatch.schemas import TURBINE
+from vanewatch.schemas import SETTING_FIELDS, TURBINE
 from vanewatch.sources.storage import materialize
 
 RUN = "run_id"
-SETTINGS = ("n_estimators", "max_depth", "num_leaves", "learning_rate", "subsample", "colsample_bytree")
 
 
 def usable_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def trial_leaderboard(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     return (
         runs.where("run_type = 'trial'")
         .join(metrics, RUN, "left")
-        .select(RUN, "horizon_hours", "family", "trial_number", *SETTINGS, "f1")
+        .select(RUN, "horizon_hours", "family", "trial_number", *SETTING_FIELDS, "f1")
         .withColumn("trial_rank", F.row_number().over(search))
         .withColumn("is_best", F.expr("trial_rank = 1 AND f1 IS NOT NULL"))
     )

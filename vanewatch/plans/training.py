@@ -19,7 +19,7 @@ from vanewatch.models.registry import ModelRegistry
 from vanewatch.models.settings import FAMILIES, PRESETS, BoostedTrees, Forest, Settings, trial_settings
 from vanewatch.plans import names
 from vanewatch.plans.refresh import refresh
-from vanewatch.schemas import CAUSE, CAUSE_CODES, HOUR_KEY, TARGETS, label_name
+from vanewatch.schemas import CAUSE, CAUSE_CODES, HOUR_KEY, SETTING_FIELDS, TARGETS, label_name
 from vanewatch.session import side_by_side
 from vanewatch.sources.lake import Lake
 from vanewatch.sources.storage import local_table
@@ -32,10 +32,6 @@ FIXED_PREFIX, TUNED_PREFIX = "failure", "failure_tuned"
 COMPACT = BoostedTrees(n_estimators=30, learning_rate=0.2, max_depth=4, subsample=0.8, colsample_bytree=0.5)
 CAUSE_FOREST = Forest(n_estimators=60, max_depth=6)
 
-SETTING_FIELDS = {
-    **dict.fromkeys(("n_estimators", "max_depth", "num_leaves"), "int"),
-    **dict.fromkeys(("learning_rate", "subsample", "colsample_bytree"), "double"),
-}
 _SETTINGS = ddl(SETTING_FIELDS)
 _COUNTS = "train_rows bigint, test_rows bigint, test_positives bigint"
 _CONTEST_SCHEMA = (
@@ -163,6 +159,7 @@ def refresh_and_predict(lake: Lake, landing: str, task: TrainingTask, settings:
 def _hold_final(
     lake: Lake, task: TrainingTask, table: DataFrame, rows: TrainingSet, candidates: Sequence[BoostedTrees]
 ) -> tuple[DataFrame, int]:
+    """Fit, evaluate, save and log the candidates; return their records and the champion's new version."""
     fitted = rows.fit_all([(task.target, settings) for settings in candidates])
     models = evaluate(fitted, table.where(task.split.is_test))
     registry, champion = registry_of(lake), best_of(models)

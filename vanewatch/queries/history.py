@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanewatch.functions.sql import array_of
 from vanewatch.plans import features, tables
 from vanewatch.schemas import FEATURES, HOUR_KEY, TARGETS
 from vanewatch.session import tune
@@ -99,4 +100,4 @@ def in_two_runs(rows: DataFrame, arrival: str = "arrived_at") -> tuple[DataFrame
 
 def with_target_list(feature_rows: DataFrame, *more: str) -> DataFrame:
     """Feature rows with their six target columns gathered into the list ``targets``."""
-    return feature_rows.selectExpr(*HOUR_KEY, *FEATURES, f"array({', '.join(TARGETS)}) AS targets", *more)
+    return feature_rows.selectExpr(*HOUR_KEY, *FEATURES, f"{array_of(TARGETS)} AS targets", *more)

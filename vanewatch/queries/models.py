@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanewatch.functions.sql import array_of
 from vanewatch.models.classifier import Classifier
 from vanewatch.models.settings import DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET, BoostedTrees
 from vanewatch.plans import names, training
@@ -17,7 +18,7 @@ from vanewatch.plans.training import COMPACT, DEFAULT_SPLIT, FIXED_PREFIX, TUNED
 from vanewatch.queries.history import History
 from vanewatch.queries.landing import restore_landing
 from vanewatch.queries.streams import closed_hours_in_two_runs
-from vanewatch.schemas import FEATURES, HORIZONS, HOUR_KEY, label_name
+from vanewatch.schemas import FEATURES, HORIZONS, HOUR_KEY, SETTING_FIELDS, label_name
 from vanewatch.session import side_by_side
 from vanewatch.sources.lake import Lake
 from vanewatch.streaming.control import finish
@@ -42,7 +43,7 @@ def train_leaf_limited_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_fixed_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both presets for the 24-hour horizon, evaluate them on later hours and register the better one."""
     contest = training.train_champion(_training_lake(spark, data_dir), NEXT_DAY)
-    return contest.finalists.drop(*training.SETTING_FIELDS, "model_id")
+    return contest.finalists.drop(*SETTING_FIELDS, "model_id")
 
 
 def train_tuned_champion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def train_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     for hours, model in zip(HORIZONS, _registered(history.lake, table, wanted), strict=True):
         scored = model.with_score(scored, f"score_{hours}")
         entries.append(f"struct({hours} AS horizon_hours, {label_name(hours)} AS label, score_{hours} AS score)")
-    stacked = scored.selectExpr(*HOUR_KEY, f"inline(array({', '.join(entries)}))")
+    stacked = scored.selectExpr(*HOUR_KEY, f"inline({array_of(entries)})")
     return stacked.select("horizon_hours", *HOUR_KEY, "label", "score")
 
 

@@ -67,6 +67,12 @@ ATTRIBUTE_FIELDS = {
 }
 METADATA_FIELDS = {**ATTRIBUTE_FIELDS, "created_at": "timestamp"}
 
+# The settings by which a boosted-tree model is described in logs.
+SETTING_FIELDS = {
+    **dict.fromkeys(("n_estimators", "max_depth", "num_leaves"), "int"),
+    **dict.fromkeys(("learning_rate", "subsample", "colsample_bytree"), "double"),
+}
+
 # Hours of warning that models are trained for, and the class number of each failing component.
 HORIZONS = (6, 12, 24, 72)
 CAUSE_CODES = {"gearbox": 1, "generator": 2, "rotor": 3, "bearing": 4}

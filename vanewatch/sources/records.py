@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.sql import literal
+from vanewatch.functions.sql import array_of, literal
 from vanewatch.sources.formats import CSV_LINES, LineFormat
 
 WHOLE_LINE = "*"
@@ -49,7 +49,7 @@ def with_field_columns(records: DataFrame, line_format: LineFormat, columns: Seq
         typed.append(f"if({fits}, {converted}, NULL) AS _typed_{number}")
         misfits.append(misfit)
         entries.append(f"if({misfit}, {key}, NULL)")
-    rescued = _also_rescued(line_format, f"array_contains(array({', '.join(entries)}), name)")
+    rescued = _also_rescued(line_format, f"array_contains({array_of(entries)}, name)")
     return (
         records.selectExpr("*", *found)
         .selectExpr("*", *typed)
