@@ -28,7 +28,7 @@ class TrainingSet:
     """Training rows as a checkpointed matrix, from which any number of models can be fitted.
 
     ``keys`` identify a row. They fix its partition and place, so a hot key is spread out and a seed
-    gives the same model every time, also when tasks are retried. ``rows`` is read more than once.
+    draws the same samples every time, also when tasks are retried. ``rows`` is read more than once.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], features: Sequence[str], targets: Sequence[str]) -> None:
