@@ -2,14 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanewatch.llm.exact_dedup import ExactDedup
+from vanewatch.llm.examples import fold_of, labelled_sample
+from vanewatch.llm.language import fit_language_profiles
 from vanewatch.llm.mixing import Mix
 from vanewatch.llm.near_dedup import near_duplicates
+from vanewatch.llm.pieces import PieceModel
+from vanewatch.llm.pii import find_personal_data
+from vanewatch.llm.quality import QualityModel, fit_quality_model
+from vanewatch.llm.toxicity import fit_lexicon
+from vanewatch.llm.urls import ALLOW, BLOCK, Rule, fit_url_filter, has_host_word
 from vanewatch.sources.archive import read_table
 
+# The most labelled documents that each classifier learns from.
+QUALITY_EXAMPLES = 20_000
+TOXICITY_EXAMPLES = 200_000
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.5, epochs=2)
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document, with a model that has not seen the labels of a fifth of them."""
+    score = corpus_quality_model(spark, data_dir).score()
+    return _predictions(read_table(spark, data_dir, "documents"), score, QUALITY_THRESHOLD)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +45,82 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document, and count and digest the spans that need no classifier."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    proven = F.filter("spans", lambda span: span["proven"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the site rules, or else by trees that learned what unwanted hosts look like."""
+    pages = read_table(spark, data_dir, "pages")
+    return fit_url_filter(pages.select("url", has_host_word("url").alias("label"))).judge(pages, URL_RULES)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in white space at most, and name the one of each group that stays."""
     return ExactDedup().groups(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document, with a lexicon that has not seen the labels of a fifth of them."""
+    lexicon = fit_lexicon(_training_examples(spark, data_dir, "toxic", TOXICITY_EXAMPLES))
+    return _predictions(read_table(spark, data_dir, "documents"), lexicon.score("text"), TOXICITY_THRESHOLD)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, and decode them again to see that nothing was lost."""
+    return encoded_documents(read_table(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, with profiles that have not seen a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 3) == 1
+    nearest = fit_language_profiles(docs.where(~held_out)).predict("text")
+    return docs.select("doc_id", held_out.alias("held_out"), nearest.alias("nearest")).select(
+        "doc_id", "held_out", F.col("nearest.language").alias("lang_pred"), "nearest.score"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes from each document."""
     return TRAINING_MIX.shares(read_table(spark, data_dir, "documents"))
+
+
+def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier of a corpus. Its only metadata is the order of magnitude of the recorded length."""
+    examples = _training_examples(spark, data_dir, "quality", QUALITY_EXAMPLES)
+    return fit_quality_model(examples, metadata=["floor(log2(n_chars))"], max_examples=QUALITY_EXAMPLES)
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """For every row: ``doc_id``, its piece ``ids``, their number and whether they decode to exactly the text."""
+    encoded = docs.select("doc_id", PieceModel.load(PIECE_MODEL).encode_checked("text").alias("encoded"))
+    n_tokens = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", "encoded.ids", n_tokens.alias("n_tokens"), "encoded.round_trip")
+
+
+def _held_out() -> Column:
+    return fold_of("doc_id", 5) == 0
+
+
+def _training_examples(spark: SparkSession, data_dir: str, label: str, most: int) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return labelled_sample(read_table(spark, data_dir, "documents"), labels, label, most)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
