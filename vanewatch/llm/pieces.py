@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import os
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +18,9 @@ from vanewatch.llm.batches import code_points, list_array, offsets_of, ranges, t
 from vanewatch.llm.viterbi import Segmenter
 
 _SPACE_MARK = "▁"
+# A control piece has no text but keeps the bytes around it apart. Like 0xFE, this byte is never valid UTF-8.
+_CONTROL_MARK = b"\xff"
+_STRAY_BYTES = {**dict.fromkeys(range(0xDC80, 0xDCFF), 0xFFFD), 0xDCFF: None}
 _PAIR_BITS = 20
 _SLICE_BYTES = 1 << 22
 _IDS_AT_ONCE = 1 << 21
@@ -50,9 +52,11 @@ class PieceModel:
         self._byte_ids = [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if spec.byte_fallback]
 
         def surface(piece: model_format.ModelProto.SentencePiece, opening: bool) -> bytes:
+            if piece.type == kinds.CONTROL:
+                return _CONTROL_MARK
             if piece.type == kinds.BYTE:
-                return bytes.fromhex(piece.piece[3:5])
-            text = {kinds.UNKNOWN: spec.unk_surface, kinds.CONTROL: ""}.get(piece.type, piece.piece)
+                return bytes.fromhex(piece.piece[3:5]).replace(_CONTROL_MARK, b"\xfe")
+            text = spec.unk_surface if piece.type == kinds.UNKNOWN else piece.piece
             return text.removeprefix(_SPACE_MARK * opening).replace(_SPACE_MARK, " ").encode()
 
         # The second half has each piece as it opens a text, without the space that encoding put there.
@@ -151,4 +155,4 @@ def _to_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return codecs.decode(raw, "utf-8", "surrogateescape").translate(dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD))
+        return raw.decode(errors="surrogateescape").translate(_STRAY_BYTES)
