@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import at, land, lines_of, reading, tuples
+from tests.support import at, land, lines_of, reading, records, tuples
 from vanewatch.plans.feeds import METADATA, SCADA
-from vanewatch.sources.archive import restore_files
+from vanewatch.plans.refresh import start_cleaning_raw
+from vanewatch.queries.landing import stream_schema_evolution
+from vanewatch.sources.archive import restore_files, restored_file_id
 from vanewatch.sources.batch_table import BatchTable
+from vanewatch.sources.storage import Folder
 from vanewatch.streaming.control import finish
+from vanewatch.streaming.dedup import dedup_report
 from vanewatch.streaming.ingest import RawTable
 
 
@@ -37,21 +43,26 @@ def test_files_are_loaded_once_in_limited_batches(lake, tmp_path):
     assert tuples(entry, "failed_valid_schema", "failed_valid_energy") == [(2, 2)]
 
 
-def test_ids_survive_partitioning_unchanged(lake, tmp_path):
-    ids = [None, "", " 7", "007", "7", "A", "__HIVE_DEFAULT_PARTITION__", "a", "a/b=c", "x" * 400, "é"]
-    land(tmp_path / "landing" / "a.json", [reading(0, turbine) for turbine in ids])
+def test_ids_survive_partitioning_unchanged_and_get_folders_of_their_own(lake, tmp_path):
+    named = [" 7", "7 ", "007", "7", "A", "a", "a/b=c", "WT.6", "WT 7", "..", "50%41", "a\nb", "é", "null"]
+    unnamed = ["", "__HIVE_DEFAULT_PARTITION__", "x" * 400, "/" * 100, "a\0", "a._COPYING_"]
+    land(tmp_path / "landing" / "a [1]*%20{x}.json", [reading(0, turbine) for turbine in (None, *named, *unnamed)])
     raw = RawTable(lake, SCADA)
     finish(raw.start(str(tmp_path / "landing")))
-    assert tuples(raw.read(), "turbine_id") == [(turbine,) for turbine in ids]
-    assert raw.rows.folder.has("batch_no=0/turbine_id=007")
+    expected = [(turbine,) for turbine in (None, *sorted(named + unnamed))]
+    assert tuples(raw.read(), "turbine_id") == expected
+    folders = raw.rows.folder.names("turbine_id=", inside="batch_no=0")
+    assert {"turbine_id=007", "turbine_id=WT.6", "turbine_id=WT 7"} <= set(folders) and len(folders) == len(named) + 1
+    raw.rows.compact()
+    assert tuples(raw.read(), "turbine_id") == expected
 
 
 def test_new_keys_become_columns_that_are_never_retyped(lake, tmp_path):
-    landing, raw = tmp_path / "landing", RawTable(lake, replace(SCADA, max_added_columns=6))
+    landing, raw = tmp_path / "landing", RawTable(lake, SCADA)
     land(landing / "1.json", [reading(0, code=1), reading(0, energy_kwh=None, only_in_dropped_line=1)])
     finish(raw.start(str(landing)))
     awkward = {"Power_kW": 2.5, "it's ${x}.y": True, "list": [1, "a"], "nested": {"a": [1]}, "rescued": "clash"}
-    land(landing / "2.json", [reading(1, code="E7", too_many=9, **awkward)])
+    land(landing / "2.json", [reading(1, code="E7", **awkward)])
     finish(raw.start(str(landing)))
 
     assert [(column.name, column.data_type, column.batch_no) for column in raw.added_columns()] == [
@@ -68,7 +79,92 @@ def test_new_keys_become_columns_that_are_never_retyped(lake, tmp_path):
         (at(1), None, 2.5, True, '[1,"a"]', '{"a":[1]}', "clash"),
     ]
     rescued = tuples(raw.read().select("valid_schema", F.inline("rescued")))
-    assert rescued == [(True, "code", "string", "E7"), (True, "too_many", "number", "9")]
+    assert rescued == [(True, "code", "string", "E7")]
+
+
+def test_hundreds_of_new_keys_all_get_their_columns(spark, tmp_path):
+    line = json.dumps({"energy_kwh": 1, **{f"sensor_{number}": number for number in range(520)}})
+    lines = lines_of(spark, a=[line]).withColumn("arrived_at", F.lit(at(0)))
+    lines.write.parquet(str(tmp_path / "scada_json_lines.parquet"))
+    found = tuples(stream_schema_evolution(spark, str(tmp_path)))
+    assert found == sorted((f"sensor_{number}", 1, 1, 0) for number in range(520))
+
+
+def test_too_many_new_keys_stop_the_stream_until_the_limit_is_raised(lake, tmp_path):
+    land(tmp_path / "landing" / "a.json", [reading(0, a=1, b=2, c=3)])
+    with pytest.raises(StreamingQueryException, match="max_added_columns=2"):
+        finish(RawTable(lake, replace(SCADA, max_added_columns=2)).start(str(tmp_path / "landing")))
+    finish(RawTable(lake, SCADA).start(str(tmp_path / "landing")))
+    assert tuples(RawTable(lake, SCADA).read(), "a", "b", "c") == [(1, 2, 3)]
+
+
+def test_added_sensors_reach_the_clean_table_with_the_type_of_their_first_value(lake, tmp_path):
+    raw, landing = RawTable(lake, SCADA), tmp_path / "landing"
+    later = [reading(1, oil=2.5, tags=["a"]), reading(1, oil=1.5, tags=["b"]), reading(2, oil=1.0), reading(2)]
+    for name, lines in (("empty.json", []), ("1.json", [reading(0, oil=None)]), ("2.json", later)):
+        land(landing / name, lines)
+        finish(raw.start(str(landing)))
+        finish(start_cleaning_raw(lake))
+        assert ("oil" in lake.read("clean_readings").columns) == bool(lines)
+    clean = lake.read("clean_readings").select("event_ts", "oil", F.to_json("tags").alias("tags"))
+    assert tuples(clean) == [(at(0), None, None), (at(1), 1.5, '["b"]'), (at(2), None, None)]
+
+
+def test_cleaning_reads_only_the_new_batches(lake, tmp_path, monkeypatch):
+    raw, delivered, files_read = RawTable(lake, SCADA), RawTable.delivered, []
+
+    def watched(table, deliveries):
+        rows = delivered(table, deliveries)
+        files_read.append([path.split("/")[-3] for path in rows.inputFiles()])
+        return rows
+
+    monkeypatch.setattr(RawTable, "delivered", watched)
+    for hour in range(3):
+        land(tmp_path / "landing" / f"{hour}.json", [reading(hour)])
+        finish(raw.start(str(tmp_path / "landing")))
+        finish(start_cleaning_raw(lake))
+    assert files_read == [["batch_no=0"], ["batch_no=1"], ["batch_no=2"]]
+
+
+@pytest.mark.parametrize("moves_before_crash", [0, 1, 2])
+def test_an_interrupted_compaction_changes_no_row_of_the_table_or_its_reader(
+    lake, tmp_path, monkeypatch, moves_before_crash
+):
+    raw, move, moves = RawTable(lake, replace(SCADA, max_files_per_batch=1)), Folder.move, []
+
+    def ingest(*hours):
+        for hour in hours:
+            land(tmp_path / "landing" / f"{hour}.json", [reading(hour, power_kw="hot", **{f"new_{hour}": hour})] * 2)
+        finish(raw.start(str(tmp_path / "landing")))
+
+    def crash(*arguments):
+        if len(moves) == moves_before_crash:
+            raise OSError("made-up crash")
+        moves.append(move(*arguments))
+
+    ingest(0)
+    finish(start_cleaning_raw(lake))
+    ingest(1)
+    before = records(raw.read(), "event_ts")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "move", crash)
+        raw.rows.compact()
+    assert records(raw.read(), "event_ts") == before
+    raw.rows.compact()
+    assert records(raw.read(), "event_ts") == before and len(list(Path(raw.rows.path).glob("[bc]*/**/*.parquet"))) == 1
+
+    ingest(2)
+    finish(start_cleaning_raw(lake))
+    assert tuples(dedup_report(lake.batch_table("clean_readings")), "received_count", "kept_count") == [(2, 1), (4, 2)]
+
+
+def test_loaded_files_can_be_moved_to_an_archive(lake, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    raw = RawTable(lake, SCADA)
+    for hour in range(2):
+        land(tmp_path / "landing" / f"{hour}.json", [reading(hour)])
+        finish(raw.start(str(tmp_path / "landing"), archive=str(tmp_path / "archive")))
+    assert raw.read().count() == 2 and list((tmp_path / "archive").rglob("0.json"))
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the rows are stored", "after the rows are stored"])
@@ -90,16 +186,17 @@ def test_a_crash_loses_and_repeats_nothing(lake, tmp_path, monkeypatch, committe
     assert tuples(raw.read_ledger(), "record_count") == [(2,)]
 
 
-def test_csv_files_in_many_pieces_and_splits_keep_their_headers(spark, lake, tmp_path, configure):
+def test_csv_files_in_many_pieces_and_splits_keep_their_headers_and_their_batch(spark, lake, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "256"})
     files = {
         "a": ["turbine_id,age_years", *[f"a{number},{number}" for number in range(100)]],
         "b": ["age_years,zone,turbine_id", *[f"{number},north,b{number}" for number in range(100)]],
     }
     restore_files(lines_of(spark, **files), str(tmp_path / "landing"), has_header=True, lines_per_piece=60)
-    raw = RawTable(lake, METADATA)
+    raw = RawTable(lake, replace(METADATA, max_files_per_batch=1))
     finish(raw.start(str(tmp_path / "landing")))
     zones = {"a": None, "b": "north"}
     expected = [(f"{name}{number}", number, zones[name]) for name in files for number in range(100)]
     assert tuples(raw.read(), "turbine_id", "age_years", "zone") == sorted(expected)
-    assert raw.read_ledger().count() == 4
+    pieces = raw.read_ledger().groupBy(restored_file_id("file_name"), "batch_no").count()
+    assert tuples(pieces, "batch_no", "count") == [(0, 2), (1, 2)]

@@ -56,6 +56,7 @@ JOBS = {
     reports.daily_fleet_production: reports_sql.DAILY_FLEET_PRODUCTION_SQL,
     reports.lateness_tradeoff: reports_sql.LATENESS_TRADEOFF_SQL,
     reports.feature_drift: reports_sql.FEATURE_DRIFT_SQL,
+    reports.outage_energy_loss: reports_sql.OUTAGE_ENERGY_LOSS_SQL,
     evaluation.score_outcomes: evaluation_sql.SCORE_OUTCOMES_SQL,
     evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION_SQL,
     evaluation.pr_curve: evaluation_sql.PR_CURVE_SQL,
@@ -77,6 +78,7 @@ JOBS = {
     landing.ingest_failure_files: landing_sql.RAW_FAILURES_SQL,
     landing.ingest_metadata_files: landing_sql.RAW_METADATA_SQL,
     landing.stream_schema_evolution: landing_sql.ADDED_COLUMNS_SQL,
+    landing.clean_with_added_sensors: landing_sql.ADDED_SENSOR_VALUES_SQL,
     landing.refresh_from_files: landing_sql.FEATURES_FROM_FILES_SQL,
     landing.continuous_refresh: landing_sql.HOURS_FROM_DELIVERIES_SQL,
     streams.stream_dedup_readings: streams_sql.DEDUPLICATED_READINGS_SQL,
@@ -98,3 +100,12 @@ def test_ledger_counts_match_and_batches_respect_the_limit_and_the_restart(spark
     entries = ledger.to_pandas()
     assert entries.groupby("batch_no").size().max() <= 100
     assert entries.query("run_no == 1").batch_no.max() < entries.query("run_no == 2").batch_no.min()
+
+
+def test_compaction_keeps_every_row_and_leaves_one_file_per_turbine(spark, data_dir):
+    report = landing.compact_raw_readings(spark, data_dir).toArrow()
+    counts = report.drop_columns(["files_before", "files_after"])
+    assert_same_table(counts, run_sql(landing_sql.COMPACTED_ROW_COUNTS_SQL, data_dir))
+    files = report.to_pandas()
+    assert (files.files_after == files.compacted_rows.clip(upper=1)).all()
+    assert (files.files_before >= files.files_after).all() and files.files_before.sum() > files.files_after.sum()

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from vanewatch.queries import evaluation, features, landing, profiles, reports, tables
+from vanewatch.plans.features import label_spans, with_governing_failure
+from vanewatch.queries import evaluation, features, landing, profiles, reports, streams, tables
 from vanewatch.queries.history import History
 
 LAZY_JOBS = [
@@ -61,5 +62,23 @@ def test_feature_columns_are_never_shuffled(spark, data_dir, plan_of):
     assert "Exchange" not in tree[: tree.index("MapInArrow")]
 
 
-def test_each_json_line_is_parsed_once(spark, data_dir, plan_of):
-    assert plan_of(landing.rescued_values(spark, data_dir)).count("from_json(") == len(landing.JSON_SOURCES)
+def test_hours_are_not_sorted_to_choose_their_failure(spark, data_dir, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    history = History(spark, data_dir)
+    plan = plan_of(with_governing_failure(history.hourly, label_spans(history.failures)))
+    # One exchange removes repeated readings and one aggregates the hours.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
+def test_each_json_line_is_parsed_once_unless_that_fails(spark, data_dir, plan_of):
+    plan = plan_of(landing.rescued_values(spark, data_dir))
+    # The parses to text are the second argument of a coalesce, which is not evaluated if the first gives a value.
+    steps = re.findall(r"coalesce(?=\(if )|(?<=from_json\(ArrayType\(MapType\(StringType,)\w+", plan)
+    assert steps == ["coalesce", "VariantType", "StringType", "StringType"] * len(landing.JSON_SOURCES)
+
+
+def test_jobs_leave_the_callers_session_as_it_was(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    streams.stream_dedup_readings(session, data_dir)
+    assert session.conf.getAll == before

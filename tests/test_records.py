@@ -36,6 +36,37 @@ def test_json_values_that_fit(spark):
     assert found == [(values, True) for values in expected.values()]
 
 
+def test_no_value_under_an_unknown_key_breaks_a_line(spark):
+    odd = {
+        "struct": '{"a":1,"a":2}',
+        "double": "7" * 1200,
+        "array": "[" * 990 + "]" * 990,
+        "string": r'"12345678901234567890 \\\"q\\"',
+    }
+    known = '"id":"1","x":1.5,"n":2,"ok":true,"tags":["a"],"nothing":null'
+    lines = lines_of(spark, f=[f'{{"{kind}":{value},{known}}}' for kind, value in odd.items()])
+    values = {"id": "1", "x": 1.5, "n": 2, "ok": True, "tags": ["a"]}
+    assert filled_values(lines, JSON_LINES, JSON_FIELDS) == [(values, True)] * len(odd)
+    inferred = dict(tuples(infer_types(JSON_LINES.records(lines), JSON_LINES), "column_name", "inferred_type"))
+    assert all(inferred[kind] == kind for kind in odd)
+
+
+def test_long_numbers_are_ids_only_if_written_as_integers(spark):
+    digits = "1234567890" * 4
+    expected = {
+        f'{{"id":{digits},"x":{digits}}}': ({"id": digits, "x": float(digits)}, True),
+        '{"id":-9223372036854775808,"n":9223372036854775807}': ({"id": str(-(2**63)), "n": 2**63 - 1}, True),
+        '{"id":10000000000000000000.0,"x":10000000000000000000.0}': ({"x": 1e19}, False),
+        f'{{"id":"","x":"1","n":{digits}}}': ({"id": ""}, False),
+    }
+    assert filled_values(lines_of(spark, f=list(expected)), JSON_LINES, JSON_FIELDS) == list(expected.values())
+
+
+def test_only_the_value_that_counts_of_a_repeated_key_is_rescued(spark):
+    typed = typed_records(lines_of(spark, f=['{"x":5,"x":"bad"}', '{"x":"a","x":"b"}']), JSON_LINES, JSON_FIELDS)
+    assert tuples(typed.select("line_no", F.inline("rescued"))) == [(1, "x", "string", "bad"), (2, "x", "string", "b")]
+
+
 def test_json_values_of_another_type_are_rescued(spark):
     lines = ['{"id":1.5,"x":"812.5","n":1.0}', '{"id":true,"x":[1],"ok":0}', '{"n":{"a":1},"tags":["a",1],"x":2}']
     typed = typed_records(lines_of(spark, f=lines), JSON_LINES, JSON_FIELDS)
@@ -73,6 +104,8 @@ def test_a_line_that_is_not_one_whole_object_is_rescued_whole(spark):
         '{"x":1} and more',
         '{"x":1}{"x":2}',
         '{"x":1},{"x":2}]',
+        '{"id":"2","x":1},{"end of line":0}] junk',
+        '{"too_deep":' + "[" * 1500 + "]" * 1500 + "}",
         '[{"x":1}]',
         "{'x':1}",
         '{"x":NaN}',

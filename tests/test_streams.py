@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,18 +22,16 @@ from vanewatch.streaming.dedup import dedup_report
 def deliver(spark, lake, tmp_path):
     """Run the cleaning stream once over one more delivery."""
 
-    def run(*readings, audit=False):
+    def run(*readings):
         rows = raw_readings(spark, readings)
         rows.write.mode("append").parquet(str(tmp_path / "inbox"))
         arrivals = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
-        finish(start_cleaning(lake, tables.usable_readings(arrivals), audit=audit))
+        finish(start_cleaning(lake, tables.usable_readings(arrivals)))
 
     return run
 
 
-@pytest.mark.parametrize("audit", [False, True])
-def test_repeats_and_late_readings_are_dropped_across_runs(lake, deliver, audit):
-    deliver = partial(deliver, audit=audit)
+def test_repeats_and_late_readings_are_dropped_and_counted_across_runs(lake, deliver):
     deliver(reading(0), reading(4, None), reading(5, energy_kwh=9.0), reading(5, energy_kwh=7.0))
     deliver(reading(3), reading(3.01), reading(4, None), reading(5, energy_kwh=2.0))
     deliver(reading(1))
@@ -44,15 +41,13 @@ def test_repeats_and_late_readings_are_dropped_across_runs(lake, deliver, audit)
     assert tuples(lake.read(names.CLEAN_READINGS), "event_ts", "energy_kwh") == [
         (at(hour), 7.0 if hour == 5 else 1.0) for hour in (0, 3.01, 4, 5, 19, 20)
     ]
-    audited = [
+    assert tuples(dedup_report(lake.batch_table(names.CLEAN_READINGS))) == [
         (0, None, 4, 0, 1, 3),
         (1, at(3), 4, 1, 2, 1),
         (2, at(3), 1, 1, 0, 0),
         (3, at(3), 2, 0, 1, 1),
         (4, at(18), 3, 1, 1, 1),
     ]
-    unaudited = [(number, watermark, None, None, None, kept) for number, watermark, *_, kept in audited]
-    assert tuples(dedup_report(lake.batch_table(names.CLEAN_READINGS))) == (audited if audit else unaudited)
 
 
 def test_an_hour_is_emitted_once_when_the_watermark_reaches_its_end(lake, deliver):

@@ -114,7 +114,6 @@ def test_each_training_table_has_only_its_own_target(spark, lake):
     features.publish_training_tables(lake)
     for name, target in features.TRAINING_TARGETS.items():
         assert lake.read(name).columns == ["turbine_id", "hour_start", *FEATURES, target]
-    lake.expose(names.CAUSE_TRAINING)
     assert spark.sql(f"SELECT * FROM {names.CAUSE_TRAINING}").count() == 2
 
 

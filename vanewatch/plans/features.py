@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.labels import encode
+from vanewatch.functions.times import just_before
 from vanewatch.operators.dedup import first_per_key
 from vanewatch.operators.joins import interval_join
 from vanewatch.operators.quality import check_columns, check_key
@@ -26,6 +29,7 @@ from vanewatch.schemas import (
     label_name,
 )
 from vanewatch.sources.lake import Lake
+from vanewatch.sources.storage import materialize
 
 # Values of health_state. They are not ordered by severity: a failure runs through 0, 2, 1, 2, 0.
 HEALTHY, FAILS_WITHIN_A_DAY, WORN_OR_DOWN = 0, 1, 2
@@ -63,10 +67,26 @@ def with_governing_failure(hours: DataFrame, spans: DataFrame) -> DataFrame:
     Among overlapping failures that is the next one to start, or else the latest. Ties go to the lowest
     ticket and then the lowest cause.
     """
-    matches = interval_join(hours.where(F.col(TURBINE).isNotNull()), spans, TURBINE, "hour_start", "left")
-    upcoming = F.when(F.col("failure_ts") > F.col("hour_start"), F.col("failure_ts"))
+    # Stored, so that the planner sees how few periods there are and leaves the hours in place where it can.
+    periods = materialize(governing_periods(spans))
+    return interval_join(hours.where(F.col(TURBINE).isNotNull()), periods, TURBINE, "hour_start", "left")
+
+
+def governing_periods(spans: DataFrame) -> DataFrame:
+    """Cut each turbine's failure spans into disjoint periods, so that an hour matches one at most.
+
+    The governing failure can change only where a span begins or ends or a failure starts, so ties are settled at
+    those instants, among the failures, and not for every hour.
+    """
+    after_repair = F.timestamp_micros(F.unix_micros("span_end") + 1)
+    edges = spans.select(TURBINE, F.explode(F.array("span_start", "failure_ts", after_repair)).alias("edge")).dropna()
+    next_edge = F.lead("edge").over(Window.partitionBy(TURBINE).orderBy("edge"))
+    periods = edges.withColumn("next_edge", next_edge).where("edge < next_edge")
+    upcoming = F.when(F.col("failure_ts") > F.col("edge"), F.col("failure_ts"))
     preference = [upcoming.asc_nulls_last(), F.desc("failure_ts"), F.asc_nulls_last("failure_id"), CAUSE]
-    return first_per_key(matches, ["hour_start", TURBINE], preference).drop("failure_id")
+    governed = first_per_key(interval_join(periods, spans, TURBINE, "edge"), ["edge", TURBINE], preference)
+    bounds = F.col("edge").alias("span_start"), just_before("next_edge").alias("span_end")
+    return governed.select(TURBINE, *bounds, "failure_ts", CAUSE)
 
 
 def with_targets(governed: DataFrame) -> DataFrame:
@@ -103,17 +123,23 @@ def feature_table(hourly: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def store_feature_table(lake: Lake, features: DataFrame) -> DataFrame:
-    """Replace the stored feature table, checking its declared columns and its key."""
+    """Replace the stored feature table. If the new one breaks its declared columns or key, the old one stays."""
     check_columns(features, FEATURE_TABLE_FIELDS)
-    stored = lake.replace(names.FEATURE_TABLE, features, **FEATURE_FILE_OPTIONS)
-    check_key(stored, HOUR_KEY)
-    return stored
+    return lake.replace(names.FEATURE_TABLE, features, partial(check_key, keys=HOUR_KEY), **FEATURE_FILE_OPTIONS)
 
 
 def publish_training_tables(lake: Lake) -> None:
     """Publish one table per target: keys, features and that target alone, so that no other can leak in.
 
-    They differ in one column out of 59, so they share the rows of the stored feature table.
+    They differ in one column out of 59, so they are views of the stored feature table.
     """
+    lake.publish_table(names.FEATURE_TABLE, FEATURE_TABLE_FIELDS)
     for name, target in TRAINING_TARGETS.items():
-        lake.publish(name, names.FEATURE_TABLE, [*HOUR_KEY, *FEATURES, target])
+        lake.publish_view(name, names.FEATURE_TABLE, [*HOUR_KEY, *FEATURES, target])
+
+
+def open_table(lake: Lake, name: str) -> DataFrame:
+    """Like ``Lake.read``, but also in a new session whose catalog has not kept the training tables."""
+    if name in TRAINING_TARGETS and not lake.is_published(name):
+        publish_training_tables(lake)
+    return lake.read(name)

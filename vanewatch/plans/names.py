@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from vanewatch.schemas import HORIZONS
+
 RAW_READINGS = "raw_readings"
 RAW_FAILURES = "raw_failures"
 RAW_METADATA = "raw_metadata"
@@ -18,12 +20,26 @@ LIVE_PREDICTIONS = "live_predictions"
 MERGED_READINGS = "merged_readings"
 MERGED_FAILURES = "merged_failures"
 MERGED_HOURLY = "merged_hourly"
+MERGED_HOUR_COUNTS = "merged_hour_counts"
 MERGED_FEATURES = "merged_features"
 MODELS = "models"
 MODEL_LOG = "model_log"
 TRIAL_LOG = "trial_log"
+VALIDATION_LOG = "validation_log"
 
 
 def horizon_training(hours: int) -> str:
     """The training table of one prediction horizon."""
     return f"training_{hours}h"
+
+
+# The tables that gain columns as files bring new keys.
+GROWING = (RAW_READINGS, RAW_FAILURES, RAW_METADATA, CLEAN_READINGS)
+# Every table that a refresh publishes, with the column that dates its rows.
+PUBLISHED = {
+    **dict.fromkeys((RAW_READINGS, CLEAN_READINGS), "event_ts"),
+    **dict.fromkeys((RAW_FAILURES, CLEAN_FAILURES), "failure_ts"),
+    **dict.fromkeys((RAW_METADATA, CLEAN_METADATA)),
+    **dict.fromkeys((HOURLY, BASE, LABELED, FEATURE_TABLE), "hour_start"),
+    **dict.fromkeys((*map(horizon_training, HORIZONS), CAUSE_TRAINING), "hour_start"),
+}

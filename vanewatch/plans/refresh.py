@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,7 +15,9 @@ from vanewatch.plans import features, names, tables
 from vanewatch.plans.feeds import FAILURES, FEEDS, METADATA, SCADA
 from vanewatch.schemas import READING_FIELDS, TURBINE
 from vanewatch.session import side_by_side
+from vanewatch.sources.batch_table import BATCH_NO
 from vanewatch.sources.lake import Lake
+from vanewatch.sources.storage import local_table
 from vanewatch.streaming.control import finish, start_append
 from vanewatch.streaming.dedup import start_dedup
 from vanewatch.streaming.ingest import RawTable
@@ -27,15 +29,39 @@ ALLOWED_LATENESS = timedelta(hours=2)
 CLEAN_FIELDS = {**READING_FIELDS, "event_ts": "timestamp"}
 
 
-def start_ingest(lake: Lake, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def start_ingest(
+    lake: Lake, landing: str, every: str | None = None, archive: str | None = None
+) -> list[StreamingQuery]:
     """Start loading new files from the ``scada``, ``failures`` and ``metadata`` folders under ``landing``."""
-    return [RawTable(lake, feed).start(f"{landing}/{folder}", every) for folder, feed in FEEDS.items()]
+    return [RawTable(lake, feed).start(f"{landing}/{folder}", every, archive) for folder, feed in FEEDS.items()]
 
 
-def start_cleaning(lake: Lake, readings: DataFrame, every: str | None = None, audit: bool = False) -> StreamingQuery:
-    """Start appending one reading per turbine and instant from a stream to the clean table."""
-    clean, preference = lake.batch_table(names.CLEAN_READINGS), tables.copy_preference(readings)
-    return start_dedup(readings, clean, TURBINE, "event_ts", preference, ALLOWED_LATENESS, every, audit)
+def start_cleaning(lake: Lake, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start appending one reading per turbine and instant from a stream of typed readings to the clean table."""
+    clean = lake.batch_table(names.CLEAN_READINGS)
+    return start_dedup(readings, clean, TURBINE, "event_ts", tables.copy_preference, ALLOWED_LATENESS, every)
+
+
+def start_cleaning_raw(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Start cleaning the new deliveries of the raw table, with every sensor column that it has gained.
+
+    A single run takes all waiting deliveries together. A running stream takes them one by one, so that its own
+    speed has no say in which readings are late.
+    """
+    raw, clean = RawTable(lake, SCADA), lake.batch_table(names.CLEAN_READINGS)
+
+    def load(deliveries: DataFrame) -> DataFrame:
+        return raw.delivered(deliveries).drop("rescued", "file_name", BATCH_NO)
+
+    def preference(readings: DataFrame) -> list[str | Column]:
+        types = dict(readings.dtypes)
+        added = [column.name for column in sorted(raw.added_columns(), key=lambda column: column.key)]
+        # Lists and objects have no order of their own.
+        values = [F.to_json(name) if "variant" in types[name] else F.col(name) for name in added if name in types]
+        return [*tables.copy_preference(readings), *values]
+
+    deliveries = raw.deliveries(one_by_one=every is not None)
+    return start_dedup(deliveries, clean, TURBINE, "event_ts", preference, ALLOWED_LATENESS, every, load)
 
 
 def start_hourly(lake: Lake, every: str | None = None, run_no: int | None = None) -> StreamingQuery:
@@ -67,33 +93,49 @@ def rebuild_tables(lake: Lake) -> DataFrame:
         base = lake.replace(names.BASE, tables.base_table(hourly, failures, metadata))
         return lake.replace(names.LABELED, tables.labeled_table(base))
 
-    def feature_tables() -> DataFrame:
-        stored = features.store_feature_table(lake, features.feature_table(hourly, failures))
-        features.publish_training_tables(lake)
-        return stored
+    def feature_rows() -> DataFrame:
+        return features.store_feature_table(lake, features.feature_table(hourly, failures))
 
     # Features use no turbine attributes, so they need not wait for the joined tables.
-    return side_by_side(lake.spark, [feature_tables, joined_tables])[0]
+    return side_by_side(lake.spark, [feature_rows, joined_tables])[0]
+
+
+def publish_tables(lake: Lake) -> None:
+    """Make all ``names.PUBLISHED`` tables of a refreshed lake available to SQL under their names.
+
+    The four tables whose columns grow are views of this session, which show the batches stored by now.
+    """
+    for feed in FEEDS.values():
+        RawTable(lake, feed).read().createOrReplaceTempView(feed.table)
+    clean = lake.batch_table(names.CLEAN_READINGS)
+    readings = clean.read() if clean.has(0) else local_table(lake.spark, [], ddl(CLEAN_FIELDS))
+    readings.createOrReplaceTempView(names.CLEAN_READINGS)
+    lake.publish_table(names.HOURLY, tables.HOURLY_FIELDS)
+    for name in (names.CLEAN_FAILURES, names.CLEAN_METADATA, names.BASE, names.LABELED):
+        lake.publish_table(name)
+    features.publish_training_tables(lake)
 
 
-def refresh(lake: Lake, landing: str, run_no: int | None = None) -> DataFrame:
-    """Bring all tables up to date with the files under ``landing``, and return the feature table.
+def refresh(lake: Lake, landing: str, run_no: int | None = None, archive: str | None = None) -> DataFrame:
+    """Bring all tables up to date with the files under ``landing``, publish them, and return the feature table.
 
     Every stage resumes from its saved progress, so a refresh that was stopped can simply be run again.
     Cleaning starts when all files are in, so readings of one refresh never make each other late.
     """
-    finish(*start_ingest(lake, landing))
-    finish(start_cleaning(lake, RawTable(lake, SCADA).read_stream()))
+    finish(*start_ingest(lake, landing, archive=archive))
+    finish(start_cleaning_raw(lake))
     finish(start_hourly(lake, run_no=run_no))
-    return rebuild_tables(lake)
+    feature_rows = rebuild_tables(lake)
+    publish_tables(lake)
+    return feature_rows
 
 
-def start_continuous_refresh(lake: Lake, landing: str, every: str = "1 minute") -> list[StreamingQuery]:
+def start_continuous_refresh(
+    lake: Lake, landing: str, every: str = "1 minute", archive: str | None = None
+) -> list[StreamingQuery]:
     """Start ingest, cleaning and hourly aggregation side by side; the streams are returned in that order.
 
     They share their progress with :func:`refresh`, so a lake can change between the two ways of running.
-    Files that are waiting already are loaded first, so that one part of a backlog cannot make another late.
+    Files that are found together reach cleaning together, however many batches it takes to load them.
     """
-    finish(*start_ingest(lake, landing))
-    ingest = start_ingest(lake, landing, every)
-    return [*ingest, start_cleaning(lake, RawTable(lake, SCADA).read_stream(), every), start_hourly(lake, every)]
+    return [*start_ingest(lake, landing, every, archive), start_cleaning_raw(lake, every), start_hourly(lake, every)]

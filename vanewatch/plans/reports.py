@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vanewatch.functions.labels import encode
@@ -18,6 +19,7 @@ from vanewatch.operators.dedup import first_per_key
 from vanewatch.operators.joins import interval_join
 from vanewatch.operators.quality import key_violation
 from vanewatch.operators.series import with_previous_time, with_time_as_of
+from vanewatch.plans import names
 from vanewatch.plans.features import feature_inputs, feature_table, rolling_features
 from vanewatch.plans.tables import READING_KEY, failure_spans, horizon_labels
 from vanewatch.schemas import FEATURES, HORIZONS, HOUR_KEY, LABELS, TRACKED_SENSORS, TURBINE, label_name
@@ -184,3 +186,61 @@ def daily_fleet_production(hourly: DataFrame, register: DataFrame, entered: str
             F.expr("count_if(shutdown_flag_sum > 0) AS shutdown_hours"),
         )
     )
+
+
+def outages(failures: DataFrame) -> DataFrame:
+    """Merge each turbine's overlapping or touching spans from failure to repair, with the hours down and up before."""
+    spans = failure_spans(failures).where(F.col(TURBINE).isNotNull() & (F.col("failure_ts") < F.col("span_end")))
+    in_order = Window.partitionBy(TURBINE).orderBy("failure_ts")
+    repaired = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("repaired").isNull() | (F.col("repaired") < F.col("failure_ts")), F.col("failure_ts"))
+    merged = (
+        spans.groupBy(TURBINE, "failure_ts")
+        .agg(F.max("span_end").alias("span_end"))
+        .withColumn("repaired", repaired)
+        .withColumn("outage_start", F.max(opening).over(in_order))
+        .groupBy(TURBINE, "outage_start")
+    )
+    return merged.agg(
+        F.max("span_end").alias("outage_end"),
+        F.count("*").alias("failure_count"),
+        hours_between("outage_start", F.max("span_end")).alias("down_hours"),
+        hours_between(F.min_by("repaired", "failure_ts"), "outage_start").alias("up_hours"),
+    )
+
+
+def outage_energy_loss(hourly: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each outage with the energy it cost: what the turbine usually yields in such wind, less what it did yield."""
+    measured = hourly.where(F.col(TURBINE).isNotNull() & is_finite("wind_speed_m_s_avg") & is_finite("energy_kwh_sum"))
+    undisturbed = F.expr("curtailment_flag_sum = 0 AND shutdown_flag_sum = 0 AS undisturbed")
+    band = floor_to("wind_speed_m_s_avg", WIND_STEP_M_S).alias("band")
+    hours = materialize(measured.select(*HOUR_KEY, band, "energy_kwh_sum", undisturbed))
+    usual = hours.where("undisturbed").groupBy(TURBINE, "band").agg(F.avg("energy_kwh_sum").alias("expected"))
+
+    downs, outage = materialize(outages(failures)), [TURBINE, "outage_start"]
+    bounds = F.col("outage_start").alias("span_start"), just_before("outage_end").alias("span_end")
+    losses = (
+        interval_join(hours, downs.select(*outage, *bounds), TURBINE, "hour_start")
+        .join(usual, [TURBINE, "band"])
+        .groupBy(*outage)
+        .agg(F.count("*").alias("estimated_hours"), F.expr("sum(expected - energy_kwh_sum) AS lost_kwh"))
+    )
+    return downs.join(losses, outage, "left").fillna(0, ["estimated_hours"])
+
+
+def table_audit(spark: SparkSession) -> DataFrame:
+    """The width, rows, turbines and newest time of every published table, read by its name from the catalog."""
+
+    def describe(name: str, time: str | None) -> DataFrame:
+        table = spark.table(name)
+        per_turbine = table.groupBy(TURBINE).agg(F.expr("count(*) AS n"), F.expr(f"max({time or 'NULL'}) AS newest"))
+        return per_turbine.selectExpr(
+            f"'{name}' AS dataset",
+            f"int({'NULL' if name in names.GROWING else len(table.columns)}) AS column_count",
+            "coalesce(sum(n), 0) AS row_count",
+            f"coalesce(sum(n) FILTER (WHERE {TURBINE} IS NULL), 0) AS null_id_rows",
+            f"count({TURBINE}) AS turbine_count",
+            "timestamp(max(newest)) AS newest_ts",
+        )
+
+    return reduce(DataFrame.union, [describe(name, time) for name, time in names.PUBLISHED.items()])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from vanewatch.functions.sql import array_of
 from vanewatch.plans import features, tables
 from vanewatch.schemas import FEATURES, HOUR_KEY, TARGETS
-from vanewatch.session import tune
 from vanewatch.sources.archive import read_table
 from vanewatch.sources.lake import Lake
 from vanewatch.sources.storage import materialize
@@ -24,7 +23,7 @@ class History:
     """The tables in ``data_dir``. Derived tables are plans; nothing runs until a job uses them."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:

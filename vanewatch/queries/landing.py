@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanewatch.functions.sql import array_of, literal, quoted
 from vanewatch.operators.quality import rule_report
 from vanewatch.operators.running import ranked
+from vanewatch.plans import names
 from vanewatch.plans.feeds import FEEDS, KEY_HINT, SCADA
-from vanewatch.plans.refresh import read_hourly, refresh, start_continuous_refresh
-from vanewatch.queries.history import History, in_two_runs, with_target_list
-from vanewatch.schemas import ATTRIBUTE_FIELDS, FAILURE_FIELDS, READING_FIELDS
+from vanewatch.plans.refresh import read_hourly, refresh, start_cleaning_raw, start_continuous_refresh
+from vanewatch.plans.reports import table_audit
+from vanewatch.queries.history import RESTART_AT, History, with_target_list
+from vanewatch.schemas import ATTRIBUTE_FIELDS, FAILURE_FIELDS, READING_FIELDS, TURBINE
 from vanewatch.session import side_by_side
 from vanewatch.sources.archive import file_id, read_lines, restore_files, restored_file_id
+from vanewatch.sources.batch_table import BATCH_NO, DATA_FILE
 from vanewatch.sources.formats import CSV_LINES, JSON_LINES
 from vanewatch.sources.records import apply_hints, infer_csv_types, infer_types
-from vanewatch.sources.storage import Folder, local_table, new_folder
-from vanewatch.streaming.control import finish, stopping
+from vanewatch.sources.storage import Folder, local_table, materialize, new_folder
+from vanewatch.streaming.control import catch_up, finish, start_batches, stopping
 from vanewatch.streaming.ingest import RawTable
 
 # The archived table that holds the lines of each feed's files.
 LINE_TABLES = {"scada": "scada_json_lines", "failures": "failure_json_lines", "metadata": "metadata_csv_lines"}
 JSON_SOURCES = ("scada", "failures")
+BURST_FILES = 250
+
+_TYPES_BY_JSON_KIND = (("bigint", "double"), ("string",), ("boolean",))
 
 
 def ingest_scada_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +56,9 @@ def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, batches_in_first_run = _ingest_sensors_in_two_runs(history)
     files = history.table(LINE_TABLES["scada"]).select("file_name").distinct().withColumn("id", file_id("file_name"))
     counts = ("record_count", "stored_count", "dropped_count", "rescued_count")
-    # A very long file is restored in pieces; it counts as loaded by the batch that read the last of them.
-    pieces = raw.read_ledger().groupBy(restored_file_id("file_name").alias("id"))
-    entries = pieces.agg(F.max("batch_no").alias("batch_no"), *[F.sum(name).alias(name) for name in counts])
+    # A very long file is restored in pieces, which one batch reads together.
+    pieces = raw.read_ledger().groupBy(restored_file_id("file_name").alias("id"), "batch_no")
+    entries = pieces.agg(*[F.sum(name).alias(name) for name in counts])
     run_no = f"if(batch_no < {batches_in_first_run}, 1, 2) AS run_no"
     return entries.join(files, "id").selectExpr("file_name", run_no, "batch_no", *counts)
 
@@ -60,17 +68,59 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, batches_in_first_run = _ingest_sensors_in_two_runs(History(spark, data_dir))
     entries = []
     for column in raw.added_columns():
-        filled = F.col(column.name).isNotNull() | F.array_contains("rescued.column_name", column.key)
-        entry = F.struct(
-            F.lit(column.key).alias("column_name"),
-            F.lit(1 if column.batch_no < batches_in_first_run else 2).alias("added_in_run"),
-            F.count_if(filled).alias("filled_count"),
-            F.count_if(~filled).alias("null_count"),
-        )
-        entries.append(entry)
-    if not entries:
-        return local_table(spark, [], "column_name string, added_in_run int, filled_count bigint, null_count bigint")
-    return raw.read().agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        key, run_no = literal(column.key), 1 if column.batch_no < batches_in_first_run else 2
+        filled = f"{quoted(column.name)} IS NOT NULL OR array_contains(rescued.column_name, {key})"
+        entries.append(f"struct({key}, {run_no}, {filled})")
+    values = raw.read().select(_stacked(entries, "column_name string, added_in_run int, filled boolean"))
+    counts = F.expr("count_if(filled) AS filled_count"), F.expr("count_if(NOT filled) AS null_count")
+    return values.groupBy("column_name", "added_in_run").agg(*counts)
+
+
+def clean_with_added_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and clean in two runs, and list each clean reading's value in every column that later files added."""
+    history = History(spark, data_dir)
+    raw, clean = RawTable(history.lake, SCADA), history.lake.batch_table(names.CLEAN_READINGS)
+    batch_counts = []
+    for _ in _ingest_sensors(history, raw, [RESTART_AT]):
+        finish(start_cleaning_raw(history.lake))
+        batch_counts.append(len(clean.batch_numbers()))
+
+    entries = []
+    for column in raw.added_columns():
+        slots = [quoted(column.name) if column.data_type in types else "NULL" for types in _TYPES_BY_JSON_KIND]
+        entries.append(f"struct({literal(column.key)}, {', '.join(slots)})")
+    values = _stacked(entries, "column_name string, number_value double, text_value string, boolean_value boolean")
+    run_no = F.expr(f"if({BATCH_NO} < {batch_counts[0]}, 1, 2) AS stored_in_run")
+    listed = (clean.read() if clean.has(0) else raw.read()).select(TURBINE, "event_ts", run_no, "energy_kwh", values)
+    return listed.selectExpr(TURBINE, "event_ts", "column_name", f"* EXCEPT ({TURBINE}, event_ts, column_name)")
+
+
+def compact_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the raw sensor table before the last of three runs, and account per turbine for its rows and files.
+
+    A second stream follows the table throughout, and must receive every row exactly once.
+    """
+    history = History(spark, data_dir)
+    raw, received = RawTable(history.lake, SCADA), history.lake.batch_table("received_rows")
+
+    def count_received(deliveries: DataFrame, batch_no: int) -> None:
+        received.append(batch_no, raw.delivered(deliveries).groupBy(TURBINE).agg(F.count("*").alias("streamed_rows")))
+
+    columns = "compacted_rows bigint, row_count bigint, streamed_rows bigint, energy_kwh_sum double"
+    tallies = [local_table(spark, [], f"{TURBINE} string, {columns}, files_before bigint, files_after bigint")]
+    for run_no in _ingest_sensors(history, raw, [RESTART_AT, RESTART_AT + timedelta(days=7)]):
+        finish(start_batches(raw.deliveries(), received, count_received))
+        if run_no == 2 and raw.rows.has(0):
+            files = F.count_distinct(DATA_FILE)
+            tallies.append(materialize(raw.rows.read(with_files=True).groupBy(TURBINE).agg(files.alias("files_before"))))
+            raw.rows.compact()
+            compacted = raw.rows.read(with_files=True).groupBy(TURBINE)
+            tallies.append(compacted.agg(F.count("*").alias("compacted_rows"), files.alias("files_after")))
+    tallies.append(raw.read().selectExpr(TURBINE, "1L AS row_count", "energy_kwh AS energy_kwh_sum"))
+    if received.has(0):
+        tallies.append(received.read().drop(BATCH_NO))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    return stacked.groupBy(TURBINE).agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns[1:]])
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +169,18 @@ def refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_target_list(refresh(history.lake, restore_landing(history), run_no=1))
 
 
+def published_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one whole refresh, then read all 15 tables by name as any SQL user would and give their sizes."""
+    history = History(spark, data_dir)
+    refresh(history.lake, restore_landing(history), run_no=1)
+    return table_audit(spark)
+
+
 def continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the files arrive again while ingest, cleaning and aggregation run, and return the closed hours.
 
-    Files land in their order of arrival, one full batch at a time. Each delivery has passed through the
-    streams before the next lands, so which readings count as late does not depend on timing.
+    Files land in their order of arrival: by turns as many as one batch takes, and a burst of several batches.
+    A delivery lands once the one before is in the raw tables, while cleaning and aggregation are still at work.
     """
     history = History(spark, data_dir)
     waiting, landing = Folder(spark, new_folder(spark, "waiting")), new_folder(spark, "landing")
@@ -133,8 +190,8 @@ def continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             for delivery in (f"{source}/delivery={number}" for source in FEEDS):
                 if waiting.has(delivery):
                     waiting.move(delivery, f"{landing}/{delivery}")
-            for stream in streams:
-                stream.processAllAvailable()
+            catch_up(*streams[: len(FEEDS)])
+        catch_up(*streams)
     return read_hourly(history.lake).drop("emitted_in_run")
 
 
@@ -152,7 +209,10 @@ def restore_landing(history: History, sources: Iterable[str] = FEEDS) -> str:
 def _restore_deliveries(history: History, source: str, folder: str) -> None:
     lines = history.table(LINE_TABLES[source])
     queue = ranked(_file_arrivals(lines), [], ["landed_at", "file_name"], "place")
-    deliveries = queue.selectExpr("file_name", f"(place - 1) div {FEEDS[source].max_files_per_batch} AS delivery")
+    usual = FEEDS[source].max_files_per_batch
+    cycle = usual + BURST_FILES
+    delivery = f"2 * ((place - 1) div {cycle}) + int((place - 1) % {cycle} >= {usual})"
+    deliveries = queue.selectExpr("file_name", f"{delivery} AS delivery")
     restore_files(lines.join(deliveries, "file_name"), f"{folder}/{source}", _has_header(source), ["delivery"])
 
 
@@ -162,18 +222,28 @@ def _ingest(history: History, source: str) -> DataFrame:
     return raw.read()
 
 
+def _ingest_sensors(history: History, raw: RawTable, restarts: Sequence[datetime]) -> Iterator[int]:
+    """Load the sensor files in runs that end at the given arrival times, yielding each run's number after it."""
+    lines, landing = history.table(LINE_TABLES["scada"]), new_folder(history.spark, "landing")
+    run_of_file = sum(((F.col("landed_at") >= restart).cast("int") for restart in restarts), F.lit(1))
+    for run_no in range(1, len(restarts) + 2):
+        restore_files(lines.join(_file_arrivals(lines).where(run_of_file == run_no), "file_name"), landing)
+        finish(raw.start(landing))
+        yield run_no
+
+
 def _ingest_sensors_in_two_runs(history: History) -> tuple[RawTable, int]:
     """The raw sensor table after both runs, and how many batches the first one took."""
-    lines = history.table(LINE_TABLES["scada"])
-    raw, landing = RawTable(history.lake, SCADA), new_folder(history.spark, "landing")
-    batch_counts = []
-    for delivery in in_two_runs(lines.join(_file_arrivals(lines), "file_name"), "landed_at"):
-        restore_files(delivery, landing)
-        finish(raw.start(landing))
-        batch_counts.append(len(raw.rows.batch_numbers()))
+    raw = RawTable(history.lake, SCADA)
+    batch_counts = [len(raw.rows.batch_numbers()) for _ in _ingest_sensors(history, raw, [RESTART_AT])]
     return raw, batch_counts[0]
 
 
+def _stacked(structs: Sequence[str], fields: str) -> Column:
+    """A row for each of any number of SQL structs."""
+    return F.inline(F.expr(array_of(structs)).cast(f"array<struct<{fields}>>"))
+
+
 def _lines_to_parse(history: History, source: str) -> DataFrame:
     return read_lines(history.spark, history.data_dir, LINE_TABLES[source])
 

@@ -88,7 +88,9 @@ RAW_METADATA_SQL = f"""SELECT {", ".join(ATTRIBUTE_FIELDS)}, created_at AS turbi
 FROM ({_METADATA_RECORDS})"""
 
 _SCADA_FILES = f"""SELECT file_name, if(min({utc("arrived_at")}) < {RESTART}, 1, 2) AS run_no,
-    (row_number() OVER (ORDER BY min(arrived_at), file_name) - 1) // 100 AS delivery
+    min({utc("arrived_at")}) < {RESTART} + INTERVAL 7 DAY AS before_compaction,
+    row_number() OVER (ORDER BY min(arrived_at), file_name) - 1 AS place,
+    2 * (place // 350) + (place % 350 >= 100)::INT AS delivery
 FROM scada_json_lines GROUP BY file_name"""
 
 # The ledger without batch_no, which depends on the order in which files are found.
@@ -166,3 +168,27 @@ watermarks AS (
     FROM delivered GROUP BY delivery),
 in_time AS (FROM delivered JOIN watermarks USING (delivery) WHERE coalesce(event_ts > watermark_ts, true))
 {closed(hourly_table(first_copies("FROM in_time", f"delivery, {SENSOR_ORDER}")))}"""
+
+_EXTRAS_NULLS_FIRST = """list_transform(extras, lambda e:
+    (e.number_value IS NOT NULL OR e.text_value IS NOT NULL OR e.boolean_value IS NOT NULL, e))"""
+
+ADDED_SENSOR_VALUES_SQL = f"""
+WITH stored AS MATERIALIZED (FROM ({_STORED_READINGS}) JOIN ({_SCADA_FILES}) USING (file_name)),
+added AS (
+    SELECT list(DISTINCT column_name ORDER BY column_name) AS names
+    FROM ({_json_fields("SELECT doc FROM stored")}) WHERE column_name NOT IN {tuple(READING_FIELDS)}),
+in_time AS (
+    SELECT *, list_transform(names, lambda name: struct_pack(
+        column_name := name, number_value := {_json_value("(doc -> name)", "double")},
+        text_value := if(json_type(doc -> name) = 'VARCHAR', doc ->> name, NULL),
+        boolean_value := {_json_value("(doc -> name)", "boolean")})) AS extras
+    FROM stored, added WHERE event_ts IS NOT NULL AND (run_no = 1
+        OR coalesce(event_ts > (SELECT max(event_ts) FROM stored WHERE run_no = 1) - INTERVAL 2 HOUR, true)))
+SELECT turbine_id, event_ts, column_name, stored_in_run, energy_kwh, number_value, text_value, boolean_value FROM (
+    SELECT turbine_id, event_ts, run_no AS stored_in_run, energy_kwh, unnest(extras, recursive := true)
+    FROM ({first_copies("FROM in_time", f"run_no, {SENSOR_ORDER}, {_EXTRAS_NULLS_FIRST}")}))"""
+
+# The compaction report without the file counts, which depend on how files fall into batches.
+COMPACTED_ROW_COUNTS_SQL = f"""SELECT turbine_id, count(*) FILTER (before_compaction) AS compacted_rows,
+    count(*) AS row_count, count(*) AS streamed_rows, sum(energy_kwh) AS energy_kwh_sum
+FROM ({_STORED_READINGS}) JOIN ({_SCADA_FILES}) USING (file_name) GROUP BY turbine_id"""

@@ -65,3 +65,9 @@ def daily_fleet_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up energy, curtailed hours and shutdown hours per country, state and day."""
     history = History(spark, data_dir)
     return reports.daily_fleet_production(history.hourly, history.table("turbine_metadata"))
+
+
+def outage_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge failure records into outages, each with its downtime, the running time before it and the energy lost."""
+    history = History(spark, data_dir)
+    return reports.outage_energy_loss(history.hourly, history.failures)

@@ -104,3 +104,23 @@ SELECT country, state, hour_start::DATE AS production_date, count(DISTINCT turbi
     count(*) FILTER (curtailment_flag_sum > 0) AS curtailed_hours,
     count(*) FILTER (shutdown_flag_sum > 0) AS shutdown_hours
 FROM ({HOURLY_ROLLUP_SQL}) LEFT JOIN places USING (turbine_id) GROUP BY ALL"""
+
+OUTAGE_ENERGY_LOSS_SQL = f"""
+WITH spans AS MATERIALIZED (FROM ({FAILURE_SPANS_SQL}) WHERE turbine_id IS NOT NULL AND failure_ts < span_end),
+openings AS (
+    SELECT DISTINCT turbine_id, failure_ts AS outage_start FROM spans s WHERE NOT EXISTS (
+        FROM spans o WHERE o.turbine_id = s.turbine_id AND o.failure_ts < s.failure_ts AND o.span_end >= s.failure_ts)),
+outages AS (
+    SELECT s.turbine_id, outage_start, max(span_end) AS outage_end, count(DISTINCT failure_ts) AS failure_count,
+        epoch(outage_end - outage_start) / 3600 AS down_hours,
+        epoch(outage_start - lag(outage_end) OVER (PARTITION BY s.turbine_id ORDER BY outage_start)) / 3600 AS up_hours
+    FROM spans s ASOF JOIN openings o ON s.turbine_id = o.turbine_id AND failure_ts >= outage_start GROUP BY 1, 2),
+hours AS (
+    SELECT turbine_id, hour_start,
+        avg(energy_kwh_sum) FILTER (curtailment_flag_sum = 0 AND shutdown_flag_sum = 0)
+            OVER (PARTITION BY turbine_id, floor(wind_speed_m_s_avg / 0.5)) - energy_kwh_sum AS lost
+    FROM ({HOURLY_ROLLUP_SQL}) WHERE isfinite(wind_speed_m_s_avg) AND isfinite(energy_kwh_sum))
+SELECT o.*, count(lost) AS estimated_hours, sum(lost) AS lost_kwh
+FROM outages o LEFT JOIN hours h
+    ON h.turbine_id = o.turbine_id AND hour_start >= outage_start AND hour_start < outage_end
+GROUP BY ALL"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,17 +52,38 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those ``EXECUTION_SETTINGS`` that the session's owner has not set, and return the session."""
+    """Apply for good those execution settings that the session's owner has not set, and return the session."""
+    _set_missing(spark, execution_settings(spark))
+    return spark
+
+
+def execution_settings(spark: SparkSession) -> dict[str, str]:
+    """``EXECUTION_SETTINGS``, and on a single machine two more."""
     settings = dict(EXECUTION_SETTINGS)
     if is_local(spark):
         # A stream keeps a state store per shuffle partition, and the default of 200 overwhelms one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Looking up the 100 files of a micro-batch directly is quicker than a job with a task for each.
+        # Looking up the 100 files of a batch directly is quicker than a job with a task for each.
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return settings
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the block ends, those ``settings`` that the session's owner has not set."""
+    applied = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,11 @@ def restored_file_id(path: str) -> Column:
     return F.regexp_extract(path, r"piece=([0-9a-f]{40})-\d+/[^/]+$", 1)
 
 
+def whole_file(path: str) -> str:
+    """What the paths of all pieces of a restored file have in common; any other path as it is."""
+    return re.sub(r"(/piece=[0-9a-f]{40})-\d+/[^/]+$", r"\1", path)
+
+
 def restore_files(
     lines: DataFrame,
     folder: str,

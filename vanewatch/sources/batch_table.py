@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, NullType, StringType, StructType
 
-from vanewatch.sources.storage import Folder
+from vanewatch.sources.storage import Folder, materialize
 
 BATCH_NO = "batch_no"
 ODD_KEY = "_odd_key"
+DATA_FILE = "_data_file"
 
 _NOTES = "_batch.json"
-# Text that comes back unchanged from a folder name. Spark reads an empty name as null, for example.
-_FOLDER_SAFE = r"^[A-Za-z0-9][A-Za-z0-9_-]{0,127}\z"
+_COMPACTED = "compacted"
 
 
 class BatchTable:
@@ -25,7 +26,8 @@ class BatchTable:
 
     A batch is written under a hidden name and then renamed, together with its schema and the writer's
     notes. Readers see all of a batch or none of it, and a batch that is replayed after a crash is
-    recognised. Later batches may add columns; older rows read as null in them.
+    recognised. Later batches may add columns; older rows read as null in them. A column of type void is
+    not written, so a later batch may give it a type.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -35,15 +37,15 @@ class BatchTable:
 
     def batch_numbers(self) -> list[int]:
         """The committed batches, oldest first."""
-        return sorted(int(name.split("=")[1]) for name in self.folder.names(f"{BATCH_NO}="))
+        return sorted(set(self._single_batches()).union(*self._compacted()))
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch is committed."""
-        return self.folder.has(f"{BATCH_NO}={batch_no}")
+        return self.folder.has(_folder_of(batch_no, self._compacted()))
 
     def notes(self, batch_no: int) -> dict[str, Any]:
-        """What the writer noted with a batch; nothing for the time before batch 0."""
-        return self.folder.read_json(f"{BATCH_NO}={batch_no}/{_NOTES}") if batch_no >= 0 else {}
+        """What the writer noted with a batch, or with the last one compacted with it; nothing before batch 0."""
+        return self.folder.read_json(f"{_folder_of(batch_no, self._compacted())}/{_NOTES}") if batch_no >= 0 else {}
 
     def append(
         self, batch_no: int, rows: DataFrame, notes: Mapping[str, Any] | None = None, partition_key: str | None = None
@@ -51,46 +53,117 @@ class BatchTable:
         """Commit ``rows`` as a batch, unless that batch is committed already."""
         if self.has(batch_no):
             return
-        staging = f"_staging-{uuid.uuid4().hex}"
-        writer = rows.write
+        written = rows.drop(*[field.name for field in rows.schema if field.dataType == NullType()])
         if partition_key:
             key = F.col(partition_key)
-            safe = key.rlike(_FOLDER_SAFE)
-            keyed = rows.withColumns({ODD_KEY: F.when(~safe, key), partition_key: F.when(safe, key)})
+            named = _can_name_a_folder(key)
+            written = written.withColumns({ODD_KEY: F.when(~named, key), partition_key: F.when(named, key)})
             # Rebalancing gives a small key one file and splits a hot key over several tasks.
-            writer = keyed.hint("rebalance", partition_key).write.partitionBy(partition_key)
-        writer.parquet(f"{self.path}/{staging}")
+            written = written.hint("rebalance", partition_key)
         layout = {"schema": rows.schema.jsonValue(), "partition_key": partition_key}
-        self.folder.write_json(f"{staging}/{_NOTES}", {**(notes or {}), **layout})
-        self.folder.move(staging, f"{self.path}/{BATCH_NO}={batch_no}")
+        self._commit(written, {**(notes or {}), **layout}, f"{BATCH_NO}={batch_no}")
+
+    def read(self, batches: Sequence[int] | None = None, with_files: bool = False) -> DataFrame:
+        """All rows, or those of some batches, with their ``batch_no`` and, if asked, their ``_data_file``.
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some batches, with their ``batch_no``."""
+        Only the folders of those batches are listed.
+        """
         numbers = batches or self.batch_numbers()
         if not numbers:
             raise FileNotFoundError(f"{self.path} has no batches yet")
         newest = self.notes(max(numbers))
         schema, key = StructType.fromJson(newest["schema"]), newest["partition_key"]
-        paths = [f"{self.path}/{BATCH_NO}={number}" for number in batches] if batches else [self.path]
-        stored = self.spark.read.schema(_stored_schema(schema, key)).option("basePath", self.path).parquet(*paths)
-        if not key:
-            return stored
-        # Two branches rather than a coalesce, so that a filter on the key still prunes folders.
-        odd = stored.where(F.col(key).isNull()).withColumn(key, F.col(ODD_KEY))
-        return stored.where(F.col(key).isNotNull()).union(odd).drop(ODD_KEY)
-
-    def read_stream(self, schema: StructType, partition_key: str | None = None) -> DataFrame:
-        """The columns in ``schema`` of all present and future batches, as a stream."""
+        rows = self._scan(numbers, schema, key)
+        if key:
+            # Two branches rather than a coalesce, so that a filter on the key still prunes folders.
+            odd = rows.where(F.col(key).isNull()).withColumn(key, F.col(ODD_KEY))
+            rows = rows.where(F.col(key).isNotNull()).union(odd).drop(ODD_KEY)
+        rows = rows.withColumns({field.name: F.lit(None) for field in schema if field.dataType == NullType()})
+        return rows if with_files else rows.drop(DATA_FILE)
+
+    def read_stream(self, schema: StructType) -> DataFrame:
+        """The columns in ``schema`` of all present and future batches, as a stream.
+
+        For tables that are neither partitioned nor compacted: the stream tracks every file.
+        """
         self.folder.create()
-        stored = self.spark.readStream.schema(_stored_schema(schema, partition_key)).parquet(self.path)
-        if partition_key:
-            stored = stored.withColumn(partition_key, F.coalesce(partition_key, ODD_KEY))
-        return stored.select(*schema.names)
+        return self.spark.readStream.schema(_stored_schema(schema, None)).parquet(self.path).select(*schema.names)
+
+    def compact(self, rows_per_file: int = 2_000_000) -> None:
+        """Merge the batches since the last compaction into one file per key, or a few for a key with many rows.
+
+        The merged files take over in one rename, so an interrupted or repeated call loses and doubles nothing.
+        The replaced folders move to ``<table>_retired``, where they stay until their owner removes them.
+        """
+        done = self._compacted()
+        numbers = [number for number in self._single_batches() if not any(number in span for span in done)]
+        if numbers:
+            notes = self.notes(numbers[-1])
+            keys = [notes["partition_key"]] if notes["partition_key"] else []
+            rows = self._scan(numbers, StructType.fromJson(notes["schema"]), notes["partition_key"])
+            self.folder.create(_COMPACTED)
+            self._commit(_by_output_file(rows, keys, rows_per_file), notes, f"{_COMPACTED}/{numbers[0]}-{numbers[-1]}")
+            done = self._compacted()
+        retired = Folder(self.spark, f"{self.path}_retired")
+        for number in self._single_batches():
+            if any(number in span for span in done):
+                retired.create()
+                self.folder.move(f"{BATCH_NO}={number}", f"{retired.path}/{BATCH_NO}={number}")
+
+    def _single_batches(self) -> list[int]:
+        return sorted(int(name.split("=")[1]) for name in self.folder.names(f"{BATCH_NO}="))
+
+    def _compacted(self) -> list[range]:
+        bounds = (name.split("-") for name in self.folder.names(inside=_COMPACTED))
+        return [range(int(first), int(last) + 1) for first, last in bounds]
+
+    def _commit(self, rows: DataFrame, notes: Mapping[str, Any], name: str) -> None:
+        staging, key = f"_staging-{uuid.uuid4().hex}", notes["partition_key"]
+        (rows.write.partitionBy(key) if key else rows.write).parquet(f"{self.path}/{staging}")
+        self.folder.write_json(f"{staging}/{_NOTES}", notes)
+        self.folder.move(staging, f"{self.path}/{name}")
+
+    def _scan(self, numbers: Sequence[int], schema: StructType, key: str | None) -> DataFrame:
+        """The given batches as they lie on disk."""
+
+        def scan(base: str, *names: str) -> DataFrame:
+            reader = self.spark.read.schema(_stored_schema(schema, key)).option("basePath", f"{self.path}/{base}")
+            rows = reader.parquet(*[f"{self.path}/{name}" for name in names])
+            return rows.withColumn(DATA_FILE, F.col("_metadata.file_path"))
+
+        compacted = self._compacted()
+        folders = sorted({_folder_of(number, compacted) for number in numbers})
+        single = [name for name in folders if name.startswith(BATCH_NO)]
+        parts = [scan("", *single)] if single else []
+        for span in compacted:
+            if wanted := [number for number in numbers if number in span]:
+                merged = scan(name := _folder_of(span.start, compacted), name)
+                parts.append(merged if len(wanted) == len(span) else merged.where(F.col(BATCH_NO).isin(wanted)))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _folder_of(batch_no: int, compacted: Sequence[range]) -> str:
+    merged = (f"{_COMPACTED}/{span[0]}-{span[-1]}" for span in compacted if batch_no in span)
+    return next(merged, f"{BATCH_NO}={batch_no}")
+
+
+def _can_name_a_folder(key: Column) -> Column:
+    """Spark escapes special characters, but reads two names as null, and no name has a NUL or over 255 bytes."""
+    escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(r"[\p{Punct}\p{Cntrl}&&[^._-]]"))
+    return ~key.isin("", "__HIVE_DEFAULT_PARTITION__") & ~key.rlike(r"\x00|\._COPYING_\z") & (escaped_bytes <= 200)
+
+
+def _by_output_file(rows: DataFrame, keys: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Give each key as many tasks as it has files' worth of rows. An input file is never split."""
+    keyed = rows.withColumn("_key", F.concat_ws("/", *keys))
+    counts = keyed.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    sized = keyed.join(materialize(counts), "_key")
+    return sized.repartition("_key", F.pmod(F.xxhash64(DATA_FILE), "_files")).drop("_key", "_files", DATA_FILE)
 
 
 def _stored_schema(schema: StructType, partition_key: str | None) -> StructType:
     """The columns as Spark finds them on disk: those in the files, then those in folder names."""
-    stored = StructType([field for field in schema if field.name != partition_key])
+    stored = StructType([field for field in schema if field.name != partition_key and field.dataType != NullType()])
     if not partition_key:
         return stored.add(BATCH_NO, LongType())
     return stored.add(ODD_KEY, StringType()).add(BATCH_NO, LongType()).add(partition_key, StringType())

@@ -55,7 +55,10 @@ class LineFormat(ABC):
 
 
 class JsonLines(LineFormat):
-    """One JSON object per line. Keys match exactly, and quoted numbers are text."""
+    """One JSON object per line. Keys match exactly, and quoted numbers are text.
+
+    The parser's only limit is a nesting of 1,000 levels; a deeper line counts as broken and is rescued whole.
+    """
 
     inferable = {
         "bigint": "bigint",
@@ -66,34 +69,67 @@ class JsonLines(LineFormat):
     }
 
     # Tests on the type that Spark reports for a value. Text columns also take integers, as their digits.
+    # An integer beyond bigint is held as its digits in a binary value, a type that JSON itself never gives.
     _TYPE_TESTS = {
         "bigint": "{} = 'BIGINT'",
-        "double": "left({}, 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')",
+        "double": "left({}, 6) IN ('BIGINT', 'BINARY', 'DECIMA', 'DOUBLE')",
         "boolean": "{} = 'BOOLEAN'",
-        "string": r"{} RLIKE r'^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))'",
+        "string": "{} IN ('STRING', 'BIGINT', 'BINARY')",
         "array<string>": "{} IN ('ARRAY<STRING>', 'ARRAY<VOID>')",
         "array<variant>": "startswith({}, 'ARRAY')",
         "map<string,variant>": "startswith({}, 'OBJECT')",
     }
-    _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    _STRICT = (
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxNumLen', '{0}',"
+        " 'maxNestingDepth', '{0}')"
+    )
+    _STRING = r'"(?:[^"\\]++|\\.)*+"'
+    _LONG_INTEGER_PART = r"[0-9](?<![0-9.].)[0-9]{18}"
 
     def records(self, lines: DataFrame) -> DataFrame:
-        # The parser ignores whatever follows the first value. It reaches the marker only if nothing does.
-        marked = F.expr("""concat('[', line_text, ',{"end of line":0}]')""")
-        parsed = F.from_json(marked, "array<map<string,variant>>", self._STRICT)
-        whole = "size(_parsed) = 2 AND map_contains_key(get(_parsed, 1), 'end of line')"
-        return (
-            with_columns_once(lines.where(_NOT_BLANK), {"_parsed": parsed})
-            .selectExpr("*", f"if({whole}, get(_parsed, 0), NULL) AS _object")
-            .selectExpr(
-                "* EXCEPT (_parsed, _object)",
-                # Listed last to first, so that the last value of a repeated key is the one that counts.
-                "reverse(map_keys(_object)) AS field_names",
-                "reverse(map_values(_object)) AS field_values",
-                "_object IS NOT NULL AS intact",
-            )
+        # Ordinary lines are parsed once. A variant cannot hold every JSON value, such as an object that repeats a
+        # key or an integer of 40 digits, so the few other lines are parsed again, value by value.
+        quickly = f"if(line_text RLIKE r'{self._LONG_INTEGER_PART}', NULL, {self._entries('line_text', 'variant', 200)})"
+        entries = F.expr(f"coalesce({quickly}, {self._entries_by_value()})")
+        return with_columns_once(lines.where(_NOT_BLANK), {"_entries": entries}).selectExpr(
+            "* EXCEPT (_entries)",
+            # Listed last to first, so that the last value of a repeated key is the one that counts.
+            "reverse(_entries.key) AS field_names",
+            "reverse(_entries.value) AS field_values",
+            "_entries IS NOT NULL AS intact",
         )
 
+    def _entries(self, line: str, value_type: str, limit: int) -> str:
+        """The keys and values of a line in order; null unless it is one whole object, within ``limit`` in size."""
+        # The parser ignores whatever follows the first value. It reaches the marker only if nothing does, and
+        # a line cannot bring that marker along, because it is the line's own hash.
+        marker = "string(xxhash64(line_text))"
+        marked = f"""concat('[', {line}, ',{{"', {marker}, '":0}}]')"""
+        parsed = f"from_json({marked}, 'array<map<string,{value_type}>>', {self._STRICT.format(limit)})"
+        whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), {marker})"
+        return f"transform(array({parsed}), parsed -> if({whole}, map_entries(get(parsed, 0)), NULL))[0]"
+
+    def _entries_by_value(self) -> str:
+        """Like ``_entries`` with variants, made from the text of each value."""
+        texts = self._entries("line_text", "string", 2**31 - 1)
+        # Read as text, "1" and 1 look alike. With the content of all strings taken out, only strings are empty.
+        shapes = self._entries(f"""regexp_replace(line_text, r'{self._STRING}', '""')""", "string", 2**31 - 1)
+        as_text = "named_struct('text', entry.value)"
+        value = f"""CASE
+            WHEN shape.value = '' THEN cast(entry.value AS variant)
+            WHEN entry.value RLIKE '^-?[0-9]+$' AND try_cast(entry.value AS bigint) IS NULL
+                THEN cast(binary(entry.value) AS variant)
+            WHEN try_parse_json(entry.value) IS NOT NULL THEN try_parse_json(entry.value)
+            WHEN startswith(entry.value, '{{') THEN to_variant_object({as_text})
+            WHEN startswith(entry.value, '[') THEN to_variant_object(array({as_text}))
+            ELSE cast(try_cast(entry.value AS double) AS variant)
+        END"""
+        return f"zip_with({texts}, {shapes}, (entry, shape) -> named_struct('key', entry.key, 'value', {value}))"
+
+    def convert(self, value: str, data_type: str) -> str:
+        converted = super().convert(value, data_type)
+        return f"coalesce({converted}, try_cast({self.text(value)} AS double))" if data_type == "double" else converted
+
     def is_filled(self, value: str) -> str:
         return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanewatch.functions.sql import ddl, literal, quoted
 from vanewatch.sources.batch_table import BatchTable
 from vanewatch.sources.storage import Folder, new_folder
 
-_VIEW = "_view.json"
 _CLAIMS = "_replaceable"
+_SPARE = "_spare"
 
 
 class Lake:
-    """Parquet tables under one root, each in a folder of its name."""
+    """Parquet tables under one root, each in a folder of its name.
+
+    Published tables and views are entered in Spark's catalog under ``database``, a name that follows from the root.
+    In the session that published them, their short names work as well.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.database = f"lake_{sha256(self.folder.uri().encode()).hexdigest()[:12]}"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -49,24 +57,53 @@ class Lake:
             self.folder.write_json(claim, {})
         return path
 
-    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
-        """Overwrite the table with ``rows``, written with Parquet ``options``, and return what was stored."""
-        rows.write.mode("overwrite").options(**options).parquet(self.claim(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def replace(
+        self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **options: str
+    ) -> DataFrame:
+        """Overwrite the table with ``rows``, written with Parquet ``options``, and return what was stored.
 
-    def publish(self, name: str, table: str, columns: Sequence[str]) -> None:
-        """Publish some columns of a stored table as a table of their own, without copying the rows."""
-        self.folder.write_json(f"{name}/{_VIEW}", {"table": table, "columns": list(columns)}, replace=True)
+        With a ``check``, the rows go to the table's spare folder, and the two folders change places only if the
+        check of the written rows raises nothing. The spare then holds the version before.
+        """
+        path, spare = self.claim(name), f"{_SPARE}/{name}"
+        target = f"{self.folder.path}/{spare}" if check else path
+        rows.write.mode("overwrite").options(**options).parquet(target)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(target))
+            passing = f"{spare}.{uuid.uuid4().hex}"
+            self.folder.move(spare, f"{self.folder.path}/{passing}")
+            if self.folder.has(name):
+                self.folder.move(name, target)
+            self.folder.move(passing, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def publish_table(self, name: str, fields: Mapping[str, str] | None = None) -> None:
+        """Enter a stored table in the catalog as an external table, with the given or else all its columns."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self.folder.uri('_catalog'))}")
+        columns, location = f"({ddl(fields)})" if fields else "", literal(self.folder.uri(name))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._entry(name)} {columns} USING parquet LOCATION {location}")
+        self.spark.catalog.refreshTable(self._entry(name))
+        self._give_short_name(name)
+
+    def publish_view(self, name: str, table: str, columns: Sequence[str]) -> None:
+        """Enter some columns of a published table in the catalog as a view, which copies no rows."""
+        selection = f"SELECT {', '.join(map(quoted, columns))} FROM {self._entry(table)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._entry(name)} AS {selection}")
+        self._give_short_name(name)
+
+    def is_published(self, name: str) -> bool:
+        """Whether the catalog has this table or view of the lake."""
+        return self.spark.catalog.tableExists(self._entry(name))
 
     def read(self, name: str) -> DataFrame:
-        """Any table of the lake, however it is written."""
-        if self.folder.has(f"{name}/{_VIEW}"):
-            view = self.folder.read_json(f"{name}/{_VIEW}")
-            return self.read(view["table"]).select(*view["columns"])
+        """Any stored table or published view of the lake."""
+        if not self.folder.has(name) and self.is_published(name):
+            return self.spark.table(self._entry(name))
         appended = self.batch_table(name)
         return appended.read() if appended.has(0) else self.spark.read.parquet(self.path(name))
 
-    def expose(self, *names: str) -> None:
-        """Make tables available to ``spark.sql`` and ``spark.table`` under their names."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
+    def _entry(self, name: str) -> str:
+        return f"{self.database}.{quoted(name)}"
+
+    def _give_short_name(self, name: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT * FROM {self._entry(name)}")

@@ -49,7 +49,7 @@ def with_field_columns(records: DataFrame, line_format: LineFormat, columns: Seq
         typed.append(f"if({fits}, {converted}, NULL) AS _typed_{number}")
         misfits.append(misfit)
         entries.append(f"if({misfit}, {key}, NULL)")
-    rescued = _also_rescued(line_format, f"array_contains({array_of(entries)}, name)")
+    rescued = _also_rescued(line_format, f"array_compact({array_of(entries)})")
     return (
         records.selectExpr("*", *found)
         .selectExpr("*", *typed)
@@ -59,11 +59,6 @@ def with_field_columns(records: DataFrame, line_format: LineFormat, columns: Seq
     )
 
 
-def rescue_other_fields(records: DataFrame, line_format: LineFormat, keys: Collection[str]) -> DataFrame:
-    """Append to ``rescued`` every filled value whose key is not among ``keys``."""
-    return records.withColumn("rescued", F.expr(_also_rescued(line_format, f"NOT {_is_among('name', keys)}")))
-
-
 def without_fields(records: DataFrame, keys: Collection[str]) -> DataFrame:
     """Take the given keys out of ``field_names`` and ``field_values``."""
     other = f"(item, place) -> NOT {_is_among('get(field_names, place)', keys)}"
@@ -108,11 +103,11 @@ def apply_hints(inferred: DataFrame, hints: Mapping[str, str]) -> DataFrame:
     return inferred.selectExpr("*", f"{data_type} AS data_type", f"{_is_among('column_name', hints)} AS hinted")
 
 
-def _also_rescued(line_format: LineFormat, condition: str) -> str:
-    """``rescued``, followed by the filled values whose ``name`` meets the condition."""
-    entry = _rescue_entry("name", line_format.kind("value"), line_format.text("value"))
-    chosen = f"(name, value) -> if({condition} AND {line_format.is_filled('value')}, {entry}, NULL)"
-    return f"concat(rescued, coalesce(array_compact(zip_with(field_names, field_values, {chosen})), array()))"
+def _also_rescued(line_format: LineFormat, keys: str) -> str:
+    """``rescued``, followed by the value of each of the ``keys``; of a repeated key, the one that counts."""
+    value = "get(field_values, int(array_position(field_names, name)) - 1)"
+    entry = _rescue_entry("name", line_format.kind(value), line_format.text(value))
+    return f"concat(rescued, transform({keys}, name -> {entry}))"
 
 
 def _rescue_entry(name: str, found_type: str, text: str) -> str:

@@ -74,6 +74,10 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self, name: str = "") -> str:
+        """The absolute path of the folder, or of an entry, with its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def create(self, name: str = "") -> None:
         """Make the folder, or one inside it, if it is missing."""
         self._files.mkdirs(self._at(name))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vanewatch.session import by_default, execution_settings
 from vanewatch.sources.batch_table import BatchTable
 
 
@@ -16,7 +17,14 @@ def start_append(rows: DataFrame, path: str, every: str | None = None) -> Stream
 
     ``every`` is an interval such as ``"1 minute"``. Without it the stream takes what is there and stops.
     """
-    return _start(rows.writeStream.format("parquet").option("path", path), path, every)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, every)
+
+
+def start_each(
+    rows: DataFrame, path: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """Call ``handle`` at least once with each micro-batch and its number, keeping the progress in folder ``path``."""
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle), path, every)
 
 
 def start_batches(
@@ -28,7 +36,7 @@ def start_batches(
         if not table.has(batch_no):
             store(batch, batch_no)
 
-    return _start(rows.writeStream.foreachBatch(store_once), table.path, every)
+    return start_each(rows, table.path, store_once, every)
 
 
 @contextmanager
@@ -41,6 +49,14 @@ def stopping(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQu
             query.stop()
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until each running query, in turn, has processed all input that was there when its turn came."""
+    for query in queries:
+        # The first wait can end on a look at the source that had begun before the newest input arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     with stopping(queries):
@@ -49,7 +65,10 @@ def finish(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
 
 
-def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     # Progress lies inside the table's folder, so that the two are moved, copied or dropped together.
     writer = writer.option("checkpointLocation", f"{path}/_progress")
-    return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    # A stream runs in a copy of the session, so it keeps these settings and the caller's session does not.
+    with by_default(spark, execution_settings(spark)):
+        return writer.start()
