@@ -58,9 +58,9 @@ def raw_readings(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return local_table(spark, list(rows), f"{ddl(READING_FIELDS)}, arrived_at timestamp")
 
 
-def raw_failures(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    """A table of raw failure records."""
-    return local_table(spark, list(rows), ddl(FAILURE_FIELDS))
+def raw_failures(spark: SparkSession, rows: Iterable[dict], timed: bool = False) -> DataFrame:
+    """A table of raw failure records; if ``timed``, with their arrival."""
+    return local_table(spark, list(rows), ddl(FAILURE_FIELDS) + ", arrived_at timestamp" * timed)
 
 
 def register(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

@@ -181,3 +181,41 @@ def test_the_best_trials_beat_flagging_everything(spark, data_dir, truth):
     best = found[found.is_best].sort_values("family")
     assert best.f1.tolist() == found.groupby("family").f1.max().tolist()
     assert (best.f1 >= 2 * best.test_positives / (best.test_positives + best.test_rows) + 0.1).all()
+
+
+def test_the_four_champions_reproduce_the_metrics_saved_with_them(spark, data_dir, truth):
+    found = frame_of(models.score_registered_champions(spark, data_dir))
+    assert set(found.model_name) == {"failure_24h", "failure_72h", "failure_tuned_24h", "failure_tuned_72h"}
+    saved = ["model_name", "model_version", "horizon_hours", "saved_threshold", "saved_f1"]
+    for (_, version, hours, threshold, f1), rows in found.groupby(saved):
+        label = label_name(hours)
+        assert_beats_chance(matched(rows.rename(columns={"label": label}), truth), "score", label)
+        held_out = rows.query(TEST_PERIOD)
+        flagged = held_out[held_out.score >= threshold]
+        assert version == 1 and f1 == pytest.approx(2 * flagged.label.sum() / (len(flagged) + held_out.label.sum()))
+
+
+def test_only_the_winner_on_validation_rows_is_measured_on_test_rows(spark, data_dir, truth):
+    found = frame_of(models.tune_on_validation(spark, data_dir))
+    ranked = found.sort_values(["f1", "family", "trial_number"], ascending=[False, True, True])
+    assert ranked.is_champion.tolist() == ranked.test_pr_auc.notna().tolist() == [True] + [False] * 9
+    assert set(found.fit_rows) == {len(truth.query("hour_start <= '2023-06-24'"))}
+    assert set(found.validation_rows) == {len(truth.query("'2023-06-25' <= hour_start <= '2023-06-30'"))}
+    assert found.test_pr_auc.max() >= 2 * truth.query(TEST_PERIOD).label_fail_24h.mean()
+
+
+def test_heat_or_vibration_explains_the_warnings(spark, data_dir, truth):
+    found = frame_of(models.explain_predictions(spark, data_dir))
+    matched(found[found.sensor_rank == 7], truth.query(TEST_PERIOD))
+    ordered = found.sort_values([*KEY, "contribution", "sensor"], ascending=[True, True, False, True])
+    assert ordered.sensor_rank.tolist() == [1, 2, 3, 4, 5, 6, 7] * (len(found) // 7)
+    assert found.contribution.equals(found.score - found.score_at_usual)
+    means = found[found.label_fail_24h == 1].groupby("sensor").contribution.mean()
+    assert means.max() > 0 and means.idxmax().endswith(("_temp_c", "vibration_mm_s"))
+
+
+def test_a_backtest_scores_every_hour_from_the_first_cutoff_with_the_model_before_it(spark, data_dir, truth):
+    rows = matched(frame_of(models.walk_forward_backtest(spark, data_dir)), truth.query("hour_start >= '2023-06-24'"))
+    assert (rows.hour_start - rows.cutoff_ts.dt.tz_convert(None)).dt.days.between(0, 6).all()
+    assert rows.groupby("cutoff_ts").train_rows.max().diff().dropna().gt(0).all()
+    assert_beats_chance(rows, "score", label_name(24))

@@ -8,17 +8,20 @@ from dataclasses import astuple, replace
 from datetime import timedelta
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import at, records, table, tuples
+from tests.support import at, failure, raw_failures, raw_readings, reading, records, table, tuples
 from vanewatch import Lake
-from vanewatch.models import settings
+from vanewatch.models import fitting, settings
 from vanewatch.models.classifier import SignatureError
 from vanewatch.models.fitting import evaluate
 from vanewatch.models.inputs import TimeSplit, weighted_matrix
 from vanewatch.models.settings import BoostedTrees, Forest
 from vanewatch.plans import names, training
+from vanewatch.plans.scoring import walk_forward
 from vanewatch.plans.training import TrainingTask
+from vanewatch.queries.history import History
 
 TARGET, CAUSE = "label_fail_24h", "failure_cause_label"
 SCHEMA = f"turbine_id string, hour_start timestamp, heat double, noise double, dead double, {TARGET} int, {CAUSE} int"
@@ -165,6 +168,50 @@ def test_trials_differ_and_stay_within_the_search_ranges(spark, family):
         assert 4 <= depth <= 8 if trial.num_leaves is None else 31 <= 2**depth == trial.num_leaves <= 128
 
 
+@pytest.mark.parametrize("seed", [42, 1, 2])
+def test_trials_reach_the_top_and_the_bottom_fifth_of_every_range(seed):
+    shared = {
+        "n_estimators": settings.TREE_COUNTS,
+        "learning_rate": settings.LEARNING_RATES,
+        **dict.fromkeys(("subsample", "colsample_bytree"), settings.SAMPLE_SHARES),
+    }
+    for family, size in zip(settings.FAMILIES, ({"max_depth": settings.DEPTHS}, {"num_leaves": settings.LEAF_COUNTS})):
+        for name, (low, high) in (shared | size).items():
+            values = [getattr(trial, name) for trial in settings.trial_settings(family, 5, seed)]
+            assert min(values) <= low + (high - low) / 5 and max(values) >= high - (high - low) / 5
+
+
+def test_the_size_of_the_cluster_has_no_say_in_the_partitions(hours, lake, monkeypatch):
+    monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 250)
+    for cores in (2, 1000):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = training.training_set(hours, [TARGET], SPLIT).fit(TARGET, STUMP)
+        assert fitted.partitions == 4
+    registry = training.registry_of(lake)
+    assert registry.load("model", registry.publish("model", fitted)).partitions == 4
+
+
+def test_test_rows_have_no_say_in_a_choice_on_validation_rows(lake, hours):
+    choices = []
+    for rows in (hours, hours.withColumn("heat", F.when(SPLIT.is_train, F.col("heat")))):
+        lake.replace(TASK.table, rows)
+        contest = training.tune_on_validation(lake, TASK, VALIDATION, [SMALL, SMALL, STUMP])
+        choices.append(tuples(contest.trials, "family", "trial_number", "is_champion", "true_positives"))
+        (logged,), model = records(contest.finalists), training.registry_of(lake).load("failure_24h", contest.version)
+        flagged = model.predict(rows.where(SPLIT.is_test), threshold=logged["threshold"]).where("prediction = 1")
+        assert model.threshold == logged["threshold"]
+        assert flagged.count() == logged["test_true_positives"] + logged["test_false_positives"]
+    assert choices[0] == choices[1] and [row[2] for row in choices[0]] == [True, False, False]
+
+
+def test_an_explanation_equals_scoring_with_the_features_replaced(model, hours):
+    explained = model.explain(hours, {"warmth": ["heat"], "b": ["dead"], "a": ["dead"]})
+    replaced = hours.withColumn("heat", F.lit(hours.where(SPLIT.is_train).agg(F.avg("heat")).first()[0]))
+    at_usual = tuples(explained.where("group = 'warmth'"), "turbine_id", "hour_start", "score_at_usual")
+    assert at_usual == scores(model, replaced)
+    assert set(tuples(explained.where("score > 0.5"), "rank", "group")) == {(1, "warmth"), (2, "a"), (3, "b")}
+
+
 def test_causes_that_were_never_seen_get_probability_zero(hours):
     forest = training.training_set(hours, [CAUSE], SPLIT).fit(CAUSE, Forest(n_estimators=10, max_depth=3))
     classified = records(training.classify_causes(forest, hours.where(SPLIT.is_test)))
@@ -173,3 +220,21 @@ def test_causes_that_were_never_seen_get_probability_zero(hours):
         assert sum(shares) == pytest.approx(1) and shares[3:] == [0, 0]
         assert row["predicted_cause"] == shares.index(max(shares))
     assert sum(row["predicted_cause"] == row[CAUSE] for row in classified) > 0.9 * len(classified)
+
+
+def test_a_backtest_learns_only_from_what_had_arrived_by_its_cutoff(spark):
+    readings = [reading(hour, arrived_at=at(100 if hour == 3 else hour)) for hour in range(120)]
+    failures = [failure(10, 20, 21, arrived_at=at(99)), failure(50, 55, 56, arrived_at=at(100))]
+    cutoffs = [at(10), at(100), at(110)]
+    found = walk_forward(raw_readings(spark, readings), raw_failures(spark, failures, timed=True), cutoffs, 24, STUMP)
+    periods = found.groupBy("cutoff_ts", "train_rows", "train_positives").count()
+    assert tuples(periods) == [(at(100), 76, 10, 10), (at(110), 87, 15, 10)]
+
+
+def test_a_whole_preset_beats_chance_on_the_sample_data(spark, data_dir):
+    table = History(spark, data_dir).store_features()
+    rows = training.training_set(table, [TARGET])
+    fitted = rows.fit(TARGET, settings.LEAF_LIMITED_PRESET)
+    metrics = evaluate([fitted], table.where(training.DEFAULT_SPLIT.is_test))[0].metrics
+    assert rows.row_count >= 5000 and fitted.fitted.stages[0].getNumTrees == 300
+    assert metrics["pr_auc"] >= 2 * metrics["positive_count"] / metrics["case_count"]

@@ -11,12 +11,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vanewatch.models.inputs import TimeSplit
+from vanewatch.models.settings import PRESETS, SEED, TRIALS_PER_FAMILY, search_settings
 from vanewatch.operators import profiling
-from vanewatch.plans import live, merging, names, refresh, training
+from vanewatch.plans import live, merging, names, refresh, reports, scoring, training
+from vanewatch.plans.features import open_table
+from vanewatch.plans.feeds import FEEDS
 from vanewatch.session import build_session
 from vanewatch.sources.lake import Lake
 from vanewatch.sources.snapshots import export_json
 from vanewatch.streaming.control import finish
+from vanewatch.streaming.ingest import RawTable
 
 _PROFILES = {
     "columns": profiling.column_profile,
@@ -35,14 +39,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Load new landing files and bring all tables up to date."""
-    refresh.refresh(Lake(spark, options.lake), options.landing, options.run_no)
+    refresh.refresh(Lake(spark, options.lake), options.landing, options.run_no, options.archive)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep ingesting, cleaning and aggregating as files arrive; with a model, also score each closed hour."""
     lake = Lake(spark, options.lake)
     model = training.registry_of(lake).load(options.model, options.version) if options.model else None
-    streams = refresh.start_continuous_refresh(lake, options.landing, options.every)
+    streams = refresh.start_continuous_refresh(lake, options.landing, options.every, options.archive)
     if model:
         streams.append(live.start_live_features(lake, options.every))
         streams.append(live.start_live_predictions(lake, model, every=options.every))
@@ -64,9 +68,9 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     if options.tune:
         held_out, gap = timedelta(days=options.validation_days), timedelta(hours=options.horizon)
         validation = split.for_validation(held_out, gap) if held_out else None
-        contest = training.tune_champion(lake, task, validation=validation)
+        contest = training.tune_champion(lake, task, search_settings(options.trials, options.seed), validation)
     else:
-        contest = training.train_champion(lake, task)
+        contest = training.train_champion(lake, task, [replace(preset, seed=options.seed) for preset in PRESETS])
     contest.finalists.show(truncate=False, vertical=True)
     print(f"registered {task.model_name} version {contest.version}")
 
@@ -78,7 +82,27 @@ def _predict(spark: SparkSession, options: Namespace) -> None:
     if options.best_threshold and model.threshold is None:
         raise SystemExit(f"{options.model} was registered without an evaluation, so it has no threshold")
     threshold = model.threshold if options.best_threshold else None
-    _deliver(model.predict(lake.read(options.table), threshold=threshold), options)
+    _deliver(model.predict(open_table(lake, options.table), threshold=threshold), options)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score a table with several registered models in one scan, giving a row per hour and model."""
+    lake = Lake(spark, options.lake)
+    _deliver(scoring.score_registered(lake, options.models, open_table(lake, options.table)), options)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that the raw tables have gained since the last compaction."""
+    for feed in FEEDS.values():
+        raw = RawTable(Lake(spark, options.lake), feed)
+        raw.rows.compact()
+        raw.ledger.compact()
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Give the size, turbines and newest time of every published table."""
+    refresh.publish_tables(Lake(spark, options.lake))
+    _deliver(reports.table_audit(spark), options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +114,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Describe a table."""
-    _deliver(_PROFILES[options.kind](Lake(spark, options.lake).read(options.table)), options)
+    _deliver(_PROFILES[options.kind](open_table(Lake(spark, options.lake), options.table)), options)
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
@@ -112,10 +136,16 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _model_version(text: str) -> tuple[str, int | None]:
+    name, _, version = text.partition(":")
+    return name, int(version) if version else None
+
+
 def _parser() -> ArgumentParser:
     lake, landing, output = (ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="folder of the tables and models")
     landing.add_argument("--landing", required=True, help="folder with scada/, failures/ and metadata/")
+    landing.add_argument("--archive", help="folder outside the landing area to move loaded files to")
     output.add_argument("--output", help="new folder to write Parquet to; without it the first rows are shown")
 
     parser = ArgumentParser(prog="vanewatch", description=__doc__)
@@ -128,6 +158,8 @@ def _parser() -> ArgumentParser:
 
     command("refresh", _refresh, lake, landing).add_argument("--run-no", type=int, help="stored with new hours")
     command("merge", _merge, lake)
+    command("compact", _compact, lake)
+    command("audit", _audit, lake, output)
     command("export", _export, lake).add_argument("--to", help="folder for the snapshots; default: the lake")
 
     watch = command("watch", _watch, lake, landing)
@@ -141,6 +173,8 @@ def _parser() -> ArgumentParser:
     train.add_argument(
         "--validation-days", type=float, default=0, help="rank trials on the last training days, not on the test rows"
     )
+    train.add_argument("--trials", type=int, default=TRIALS_PER_FAMILY, help="settings to try per model family")
+    train.add_argument("--seed", type=int, default=SEED, help="of the search and of the fits")
     train.add_argument("--table", help="default: the horizon's training table")
     train.add_argument("--target", help="default: the horizon's label")
     train.add_argument("--name", help="the model is registered as <name>_<horizon>h")
@@ -153,6 +187,10 @@ def _parser() -> ArgumentParser:
     predict.add_argument("--table", default=names.FEATURE_TABLE)
     predict.add_argument("--best-threshold", action="store_true", help="flag at the saved threshold, not above 0.5")
 
+    score = command("score", _score, lake, output)
+    score.add_argument("models", nargs="+", type=_model_version, metavar="NAME[:VERSION]")
+    score.add_argument("--table", default=names.FEATURE_TABLE)
+
     profile = command("profile", _profile, lake, output)
     profile.add_argument("--table", default=names.BASE)
     profile.add_argument("--kind", choices=_PROFILES, default="columns")

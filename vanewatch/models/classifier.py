@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.functions.labels import more_likely_than_not, reaches
-from vanewatch.functions.sql import array_of, quoted
+from vanewatch.functions.sql import array_of, literal, quoted
 
 # Names of the working columns that MLlib reads and writes.
 VECTOR, LABEL, WEIGHT, PROBABILITY = "_vector", "_label", "_weight", "_probability"
@@ -27,9 +27,12 @@ def finite_or_null(name: str) -> str:
     return f"if(abs({quoted(name)}) < double('inf'), double({quoted(name)}), NULL)"
 
 
-def feature_vector(fill_values: Mapping[str, float]) -> Column:
-    """The named columns as one vector, with the fill value in place of anything that is not finite."""
-    items = [f"coalesce({finite_or_null(name)}, {value!r}D)" for name, value in fill_values.items()]
+def feature_vector(fill_values: Mapping[str, float], at_usual: Sequence[str] = ()) -> Column:
+    """The named columns as one vector, with the fill value for those ``at_usual`` and anything that is not finite."""
+    items = [
+        f"{value!r}D" if name in at_usual else f"coalesce({finite_or_null(name)}, {value!r}D)"
+        for name, value in fill_values.items()
+    ]
     return array_to_vector(F.expr(array_of(items)))
 
 
@@ -48,6 +51,7 @@ class Classifier:
     example: dict[str, float | None]
     settings: dict[str, Any]
     metrics: dict[str, Any] = field(default_factory=dict)
+    partitions: int | None = None
 
     @property
     def threshold(self) -> float | None:
@@ -61,18 +65,39 @@ class Classifier:
         if wrong:
             raise SignatureError(f"the model of {self.target} needs the columns {', '.join(wrong)}")
 
-    def with_probabilities(self, rows: DataFrame, result: str) -> DataFrame:
+    def with_probabilities(self, rows: DataFrame, result: str, at_usual: Sequence[str] = ()) -> DataFrame:
         """Add an array with the probability of each class."""
         self.check_input(rows)
-        scored = self.fitted.transform(rows.withColumn(VECTOR, feature_vector(self.fill_values)))
+        scored = self.fitted.transform(rows.withColumn(VECTOR, feature_vector(self.fill_values, at_usual)))
         return scored.withColumn(result, vector_to_array(F.col(PROBABILITY))).drop(VECTOR, PROBABILITY)
 
-    def with_score(self, rows: DataFrame, result: str = "score") -> DataFrame:
-        """Add the probability of class 1."""
-        return self.with_probabilities(rows, result).withColumn(result, F.col(result)[1])
+    def with_score(self, rows: DataFrame, result: str = "score", at_usual: Sequence[str] = ()) -> DataFrame:
+        """Add the probability of class 1, supposing that the features ``at_usual`` have their training means."""
+        return self.with_probabilities(rows, result, at_usual).withColumn(result, F.col(result)[1])
 
     def predict(self, rows: DataFrame, suffix: str = "", threshold: float | None = None) -> DataFrame:
         """Add ``score`` and ``prediction``: 1 at or above ``threshold`` or, without one, above one half."""
         score = f"score{suffix}"
         prediction = more_likely_than_not(score) if threshold is None else reaches(score, threshold)
         return self.with_score(rows, score).withColumn(f"prediction{suffix}", prediction)
+
+    def explain(self, rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+        """A row for each row and named ``group`` of features, telling how much the group adds to the ``score``.
+
+        ``score_at_usual`` is the score with the group's features at their training means, ``contribution`` the
+        difference, and ``rank`` orders a row's groups by it, then by name.
+        """
+        scored, entries = self.with_score(rows), []
+        for number, (group, features) in enumerate(groups.items()):
+            usual = f"_usual_{number}"
+            scored = self.with_score(scored, usual, at_usual=features)
+            entries.append(f"struct({usual} - score AS change, {literal(group)} AS name, {usual} AS usual)")
+        ranked = scored.selectExpr("*", f"posexplode(sort_array({array_of(entries)})) AS (_place, _entry)")
+        return ranked.selectExpr(
+            *map(quoted, rows.columns),
+            "_entry.name AS group",
+            "score",
+            "_entry.usual AS score_at_usual",
+            "score - _entry.usual AS contribution",
+            "_place + 1 AS rank",
+        )

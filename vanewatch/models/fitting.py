@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.sql import array_of, quoted
 from vanewatch.models.classifier import LABEL, PROBABILITY, VECTOR, WEIGHT, Classifier, feature_vector, finite_or_null
-from vanewatch.models.inputs import feature_means
 from vanewatch.models.settings import Settings
 from vanewatch.operators.curves import classification_metrics
 from vanewatch.session import side_by_side
@@ -22,36 +22,46 @@ from vanewatch.sources.storage import shared_folder
 # A fit runs thousands of short stages. Below the first size a task costs more to start than to run;
 # above the second it holds too much of the cached matrix.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 500_000
+# Tasks stay near the first size until there are this many, and then grow towards the second.
+_SMALL_TASKS = 8
+
+
+def partition_count(row_count: int) -> int:
+    """How many partitions a matrix gets. MLlib samples per partition, so nothing but the rows may decide."""
+    small_tasks = min(_SMALL_TASKS, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    return max(2, small_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+class NoTrainingRows(ValueError):
+    """There is nothing to learn from."""
 
 
 class TrainingSet:
     """Training rows as a checkpointed matrix, from which any number of models can be fitted.
 
     ``keys`` identify a row. They fix its partition and place, so a hot key is spread out and a seed
-    draws the same samples every time, also when tasks are retried. ``rows`` is read more than once.
+    draws the same samples on any cluster, also when tasks are retried. ``rows`` is read twice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], features: Sequence[str], targets: Sequence[str]) -> None:
         self.spark = rows.sparkSession
         types = dict(rows.dtypes)
         self.signature = {name: types[name] for name in features}
-        self.class_counts = _class_counts(rows, targets)
+        self.class_counts, self.fill_values = _counts_and_means(rows, targets, features)
         self.row_count = sum(self.class_counts[targets[0]].values())
         if not self.row_count:
-            raise ValueError("there are no training rows")
-
-        finite = rows.selectExpr(*[f"{finite_or_null(name)} AS {quoted(name)}" for name in features])
-        self.fill_values = dict(zip(features, finite.agg(feature_means(features)).first()[0], strict=True))
-        self.example = finite.first().asDict()
+            raise NoTrainingRows("there are no training rows")
+        self.partitions = partition_count(self.row_count)
 
         shared_folder(self.spark)
         self._matrix = (
             rows.select(*keys, *targets, feature_vector(self.fill_values).alias(VECTOR))
-            .repartition(self._task_count(), *keys)
+            .repartition(self.partitions, *keys)
             .sortWithinPartitions(*keys)
             .drop(*keys)
             .checkpoint()
         )
+        self.example = dict(zip(features, map(float, self._matrix.first()[VECTOR]), strict=True))
 
     def fit(self, target: str, settings: Settings) -> Classifier:
         """Fit one class-weighted model."""
@@ -61,25 +71,32 @@ class TrainingSet:
         fitted = estimator.fit(self._matrix.select(VECTOR, F.col(target).alias(LABEL), weight.alias(WEIGHT)))
         fitted.setProbabilityCol(PROBABILITY).setPredictionCol("").setRawPredictionCol("")
         pipeline = PipelineModel([fitted])
-        return Classifier(pipeline, target, self.signature, self.fill_values, self.example, asdict(settings))
+        inputs = self.signature, self.fill_values, self.example
+        return Classifier(pipeline, target, *inputs, asdict(settings), partitions=self.partitions)
 
     def fit_all(self, wanted: Sequence[tuple[str, Settings]]) -> list[Classifier]:
         """Fit a model for each pair of target and settings. One fit leaves most cores idle, so they overlap."""
         return side_by_side(self.spark, [partial(self.fit, target, settings) for target, settings in wanted])
 
-    def _task_count(self) -> int:
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.row_count / MIN_ROWS_PER_TASK))
-        return max(2, busy_cores, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
-
 
-def _class_counts(rows: DataFrame, targets: Sequence[str]) -> dict[str, dict[int, int]]:
-    counts: dict[str, dict[int, int]] = {target: {} for target in targets}
-    labels = rows.unpivot([], list(targets), "target", "label")
-    for target, label, count in labels.groupBy("target", "label").count().collect():
-        if label is None:
-            raise ValueError(f"{count} training rows have no {target}")
-        counts[target][label] = count
-    return counts
+def _counts_and_means(
+    rows: DataFrame, targets: Sequence[str], features: Sequence[str]
+) -> tuple[dict[str, Counter[int]], dict[str, float]]:
+    """Each target's class counts, and each feature's mean over its finite values or else 0, from one scan."""
+    totals = [F.expr(array_of(f"{total}({finite_or_null(name)})" for name in features)) for total in ("sum", "count")]
+    # One row per combination of classes.
+    groups = rows.groupBy(F.array(*targets)).agg(F.count("*"), *totals).collect()
+    counts = {target: Counter() for target in targets}
+    for labels, count, _, _ in groups:
+        for target, label in zip(targets, labels, strict=True):
+            if label is None:
+                raise ValueError(f"some training rows have no {target}")
+            counts[target][label] += count
+    means = {
+        name: math.fsum(sums[place] or 0 for *_, sums, _ in groups) / max(sum(found[place] for *_, found in groups), 1)
+        for place, name in enumerate(features)
+    }
+    return counts, means
 
 
 def evaluate(models: Sequence[Classifier], held_out: DataFrame) -> list[Classifier]:
@@ -98,6 +115,25 @@ def evaluate(models: Sequence[Classifier], held_out: DataFrame) -> list[Classifi
     ]
 
 
+def evaluate_at(model: Classifier, held_out: DataFrame, threshold: float) -> Classifier:
+    """The binary model with its ``metrics`` on the held-out rows at a threshold that was chosen without them."""
+    metrics = evaluate([model], held_out)[0].metrics
+    flagged = model.predict(held_out, threshold=threshold).where("prediction = 1")
+    alarms, hits = flagged.agg(F.count("*"), F.count_if(F.col(model.target) == 1)).first()
+    positives = metrics["positive_count"]
+    measured = {
+        "threshold": threshold,
+        "true_positives": hits,
+        "false_positives": alarms - hits,
+        "false_negatives": positives - hits,
+        "true_negatives": metrics["case_count"] - positives - (alarms - hits),
+        "precision": hits / max(alarms, 1),
+        "recall": hits / max(positives, 1),
+        "f1": 2 * hits / max(alarms + positives, 1),
+    }
+    return replace(model, metrics=metrics | measured)
+
+
 def best_of(models: Sequence[Classifier]) -> Classifier:
     """The evaluated model with the highest F1; the first wins a tie."""
     return max(models, key=lambda model: model.metrics["f1"])

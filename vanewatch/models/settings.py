@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -10,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 DEPTH_LIMITED, LEAF_LIMITED = "depth_limited", "leaf_limited"
 FAMILIES = (DEPTH_LIMITED, LEAF_LIMITED)
 SEED = 42
+TRIALS_PER_FAMILY = 5
 
 # The ranges that a search covers, ends included.
 TREE_COUNTS = (200, 500)
@@ -92,32 +94,39 @@ LEAF_LIMITED_PRESET = BoostedTrees(300, learning_rate=0.05, num_leaves=32)
 PRESETS = (DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET)
 
 
-def trial_settings(family: str, trials: int, thrift: float = 3.0, seed: int = SEED) -> list[BoostedTrees]:
+def trial_settings(family: str, trials: int = TRIALS_PER_FAMILY, seed: int = SEED) -> list[BoostedTrees]:
     """Settings for the trials of one family, as a Latin hypercube: each range is cut into one part per trial.
 
-    The trials do not depend on each other, so they can be fitted at the same time. Every level of every
-    tree costs a pass over the data, so the largest trees go with the fewest, and ``thrift`` bends tree
-    count and tree size towards their low ends; 1 spreads them evenly too.
+    Every part of every range is tried once, in a random pairing with the parts of the others. The trials do not
+    depend on each other, so they can be fitted at the same time.
     """
+    if trials < 1:
+        raise ValueError("a search needs at least one trial per family")
     chance = random.Random(f"{family}-{seed}")
 
-    def spread(bounds: tuple[float, float]) -> list[float]:
-        low, high = bounds
-        parts = chance.sample(range(trials), trials)
-        return [round(low + (high - low) * (part + chance.random()) / trials, 4) for part in parts]
+    def positions() -> list[float]:
+        return [(part + chance.random()) / trials for part in chance.sample(range(trials), trials)]
 
-    def leaning_low(choices: range | list[int]) -> list[int]:
-        return [choices[int(len(choices) * (part / trials) ** thrift)] for part in range(trials)]
+    def between(low: float, high: float) -> list[float]:
+        return [round(low + (high - low) * position, 4) for position in positions()]
+
+    def among(choices: Sequence[int]) -> list[int]:
+        return [choices[int(len(choices) * position)] for position in positions()]
 
     if family == DEPTH_LIMITED:
         limit, sizes = "max_depth", range(DEPTHS[0], DEPTHS[1] + 1)
     else:
         limit, sizes = "num_leaves", [n for n in range(LEAF_COUNTS[0], LEAF_COUNTS[1] + 1) if n.bit_count() == 1]
     values = {
-        "n_estimators": leaning_low(range(TREE_COUNTS[0], TREE_COUNTS[1] + 1)),
-        limit: leaning_low(sizes)[::-1],
-        "learning_rate": spread(LEARNING_RATES),
-        "subsample": spread(SAMPLE_SHARES),
-        "colsample_bytree": spread(SAMPLE_SHARES),
+        "n_estimators": among(range(TREE_COUNTS[0], TREE_COUNTS[1] + 1)),
+        limit: among(sizes),
+        "learning_rate": between(*LEARNING_RATES),
+        "subsample": between(*SAMPLE_SHARES),
+        "colsample_bytree": between(*SAMPLE_SHARES),
     }
-    return [BoostedTrees(**{name: options[trial] for name, options in values.items()}) for trial in range(trials)]
+    return [BoostedTrees(**dict(zip(values, chosen, strict=True)), seed=seed) for chosen in zip(*values.values())]
+
+
+def search_settings(trials: int = TRIALS_PER_FAMILY, seed: int = SEED) -> list[BoostedTrees]:
+    """The trials of a whole search, family by family."""
+    return [settings for family in FAMILIES for settings in trial_settings(family, trials, seed)]

@@ -35,6 +35,7 @@ def coarse_pr_curve(cases: DataFrame, groups: Sequence[str], steps: int = 1023)
     to the next however rare positives are and however the scores are spread. With the default, average
     precision and the best F1 are within 0.01 of their exact values.
     """
+    cases = materialize(cases.select(*groups, "score", "outcome"))
     fractions = f"cast(split('{','.join(str(step / steps) for step in range(steps))}', ',') AS array<double>)"
     quantiles = f"percentile_approx(if(outcome = 1, score, NULL), {fractions}, {10 * steps})"
     cuts = F.expr(f"array_distinct(concat(array(min(score)), coalesce({quantiles}, array()))) AS cuts")

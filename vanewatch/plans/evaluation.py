@@ -110,6 +110,7 @@ def metrics_by_attribute(cases: DataFrame, metadata: DataFrame, attribute: str)
         "false_positives": "prediction = 1 AND outcome = 0",
         "false_negatives": "prediction = 0 AND outcome = 1",
     }
+    cases = materialize(cases.select(RUN, TURBINE, "score", "outcome"))
     per_turbine = (
         with_predictions(cases, run_metrics(cases))
         .groupBy(RUN, TURBINE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.sql import ddl
 from vanewatch.models.classifier import Classifier
-from vanewatch.models.fitting import TrainingSet, best_of, evaluate
+from vanewatch.models.fitting import TrainingSet, best_of, evaluate, evaluate_at
 from vanewatch.models.inputs import TimeSplit
 from vanewatch.models.registry import ModelRegistry
-from vanewatch.models.settings import FAMILIES, PRESETS, BoostedTrees, Forest, Settings, trial_settings
+from vanewatch.models.settings import DEPTH_LIMITED_PRESET, PRESETS, BoostedTrees, Forest, Settings, search_settings
 from vanewatch.plans import names
+from vanewatch.plans.features import open_table
 from vanewatch.plans.refresh import refresh
 from vanewatch.schemas import CAUSE, CAUSE_CODES, HOUR_KEY, SETTING_FIELDS, TARGETS, label_name
 from vanewatch.session import side_by_side
@@ -25,11 +27,8 @@ from vanewatch.sources.lake import Lake
 from vanewatch.sources.storage import local_table
 
 DEFAULT_SPLIT = TimeSplit("hour_start", datetime(2023, 6, 30, tzinfo=UTC), datetime(2023, 7, 1, tzinfo=UTC))
-TRIALS_PER_FAMILY = 5
-FIXED_PREFIX, TUNED_PREFIX = "failure", "failure_tuned"
+FIXED_PREFIX, TUNED_PREFIX, VALIDATED_PREFIX = "failure", "failure_tuned", "failure_validated"
 
-# Small ensembles for jobs that retrain on every run.
-COMPACT = BoostedTrees(n_estimators=30, learning_rate=0.2, max_depth=4, subsample=0.8, colsample_bytree=0.5)
 CAUSE_FOREST = Forest(n_estimators=60, max_depth=6)
 
 _SETTINGS = ddl(SETTING_FIELDS)
@@ -43,6 +42,14 @@ _TRIAL_SCHEMA = (
     f"family string, trial_number int, {_SETTINGS}, {_COUNTS}, true_positives bigint, false_positives bigint,"
     " f1 double, is_best boolean"
 )
+_VALIDATION_SCHEMA = (
+    f"family string, trial_number int, {_SETTINGS}, fit_rows bigint, validation_rows bigint,"
+    " validation_positives bigint, threshold double, true_positives bigint, false_positives bigint, f1 double,"
+    " is_champion boolean, test_rows bigint, test_positives bigint, test_true_positives bigint,"
+    " test_false_positives bigint, test_pr_auc double"
+)
+# Two appends to one folder would share Spark's temporary folder.
+_appending_to_log = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,7 @@ def training_set(table: DataFrame, targets: Sequence[str], split: TimeSplit = DE
 
 def train_champion(lake: Lake, task: TrainingTask, candidates: Sequence[BoostedTrees] = PRESETS) -> Contest:
     """Fit the candidates, evaluate them on the test rows, save them all and register the best."""
-    table = lake.read(task.table)
+    table = open_table(lake, task.table)
     return Contest(*_hold_final(lake, task, table, training_set(table, [task.target], task.split), candidates))
 
 
@@ -100,9 +107,8 @@ def tune_champion(
     Trials are ranked by their best F1 on the test rows, which flatters the final metrics. To avoid that,
     give a ``validation`` split from ``task.split.for_validation``; the search then never sees test rows.
     """
-    if trials is None:
-        trials = [settings for family in FAMILIES for settings in trial_settings(family, TRIALS_PER_FAMILY)]
-    table = lake.read(task.table)
+    trials = trials or search_settings()
+    table = open_table(lake, task.table)
     final_set = training_set(table, [task.target], task.split)
     if validation is None:
         search_set, held_out = final_set, table.where(task.split.is_test)
@@ -121,6 +127,55 @@ def tune_champion(
     return Contest(*_hold_final(lake, task, table, final_set, winners), log)
 
 
+def tune_on_validation(
+    lake: Lake, task: TrainingTask, validation: TimeSplit, trials: Sequence[BoostedTrees] | None = None
+) -> Contest:
+    """Choose settings, family and threshold on ``validation`` alone, then refit, measure and register that choice.
+
+    The test rows choose nothing, so the saved metrics are what the model would have achieved in service.
+    """
+    trials = trials or search_settings()
+    table = open_table(lake, task.table)
+    search_set = training_set(table, [task.target], validation)
+    fitted = search_set.fit_all([(task.target, settings) for settings in trials])
+    tried = evaluate(fitted, table.where(validation.is_test))
+    best = best_of(tried)
+    refit = training_set(table, [task.target], task.split).fit(task.target, BoostedTrees(**best.settings))
+    champion = evaluate_at(refit, table.where(task.split.is_test), best.threshold)
+
+    records = []
+    for place, model in enumerate(tried):
+        record = {
+            **_record(model, search_set),
+            "trial_number": sum(earlier.family == trials[place].family for earlier in trials[:place]),
+            "fit_rows": search_set.row_count,
+            "validation_rows": model.metrics["case_count"],
+            "validation_positives": model.metrics["positive_count"],
+            "is_champion": model is best,
+            "test_rows": champion.metrics["case_count"],
+            "test_positives": champion.metrics["positive_count"],
+        }
+        records.append(record | {f"test_{name}": value for name, value in champion.metrics.items() if model is best})
+    log = _log(lake, names.VALIDATION_LOG, task, records, _VALIDATION_SCHEMA)
+    return Contest(log.where("is_champion"), registry_of(lake).publish(task.model_name, champion), log)
+
+
+def register_champions(
+    lake: Lake,
+    horizons: Sequence[int],
+    candidates: Sequence[BoostedTrees] = PRESETS,
+    trials: Sequence[BoostedTrees] | None = None,
+) -> dict[TrainingTask, int]:
+    """For each horizon, register the best of the ``candidates`` and the winner of a search; return their versions."""
+    contests = {}
+    for hours in horizons:
+        fixed, tuned = (TrainingTask.for_horizon(hours, prefix) for prefix in (FIXED_PREFIX, TUNED_PREFIX))
+        contests[fixed] = partial(train_champion, lake, fixed, candidates)
+        contests[tuned] = partial(tune_champion, lake, tuned, trials)
+    held = side_by_side(lake.spark, list(contests.values()))
+    return {task: contest.version for task, contest in zip(contests, held, strict=True)}
+
+
 def train_and_register(
     lake: Lake, table: DataFrame, wanted: Mapping[str, tuple[str, Settings]], split: TimeSplit = DEFAULT_SPLIT
 ) -> dict[str, int]:
@@ -144,13 +199,15 @@ def classify_causes(model: Classifier, rows: DataFrame) -> DataFrame:
 
 def train_cause_model(lake: Lake, split: TimeSplit = DEFAULT_SPLIT, settings: Forest = CAUSE_FOREST) -> Classifier:
     """Learn which component is failing from the cause training table."""
-    return training_set(lake.read(names.CAUSE_TRAINING), [CAUSE], split).fit(CAUSE, settings)
+    return training_set(open_table(lake, names.CAUSE_TRAINING), [CAUSE], split).fit(CAUSE, settings)
 
 
-def refresh_and_predict(lake: Lake, landing: str, task: TrainingTask, settings: BoostedTrees = COMPACT) -> DataFrame:
+def refresh_and_predict(
+    lake: Lake, landing: str, task: TrainingTask, settings: BoostedTrees = DEPTH_LIMITED_PRESET
+) -> DataFrame:
     """The whole application: refresh the tables, train and register a model, and score every hour with it."""
     refresh(lake, landing)
-    table = lake.read(task.table)
+    table = open_table(lake, task.table)
     versions = train_and_register(lake, table, {task.model_name: (task.target, settings)}, task.split)
     model = registry_of(lake).load(task.model_name, versions[task.model_name])
     return model.predict(table).withColumn("split_name", task.split.name)
@@ -190,5 +247,6 @@ def _log(lake: Lake, table: str, task: TrainingTask, records: Sequence[Mapping[s
     """Append one record per model to a log table, and return the records."""
     rows = local_table(lake.spark, records, schema)
     stamped = rows.withColumns({"model_name": F.lit(task.model_name), "logged_at": F.current_timestamp()})
-    stamped.hint("rebalance").write.mode("append").parquet(lake.path(table))
+    with _appending_to_log:
+        stamped.hint("rebalance").write.mode("append").parquet(lake.path(table))
     return rows

@@ -1,9 +1,13 @@
-"""Training, tuning, registering and applying models on the archived history."""
+"""Training, tuning, registering and applying models on the archived history.
+
+Jobs use the full presets and searches. Where a job has ``settings`` or ``trials``, a caller may choose others.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +15,18 @@ from pyspark.sql import functions as F
 
 from vanewatch.functions.sql import array_of
 from vanewatch.models.classifier import Classifier
-from vanewatch.models.settings import DEPTH_LIMITED_PRESET, LEAF_LIMITED_PRESET, BoostedTrees
-from vanewatch.plans import names, training
+from vanewatch.models.settings import (
+    DEPTH_LIMITED_PRESET,
+    LEAF_LIMITED_PRESET,
+    PRESETS,
+    SEED,
+    TRIALS_PER_FAMILY,
+    BoostedTrees,
+    search_settings,
+)
+from vanewatch.plans import names, scoring, training
 from vanewatch.plans.live import start_live_features, start_live_predictions
-from vanewatch.plans.training import COMPACT, DEFAULT_SPLIT, FIXED_PREFIX, TUNED_PREFIX, TrainingTask
+from vanewatch.plans.training import DEFAULT_SPLIT, TUNED_PREFIX, VALIDATED_PREFIX, TrainingTask
 from vanewatch.queries.history import History
 from vanewatch.queries.landing import restore_landing
 from vanewatch.queries.streams import closed_hours_in_two_runs
@@ -25,9 +37,7 @@ from vanewatch.streaming.control import finish
 
 NEXT_DAY = TrainingTask.for_horizon(24)
 VALIDATION_SPLIT = DEFAULT_SPLIT.for_validation(held_out=timedelta(days=5), gap=timedelta(days=1))
-
-# A second small ensemble, for jobs that set two models side by side.
-COMPACT_SHALLOW = replace(COMPACT, max_depth=3, learning_rate=0.3)
+WEEKLY_CUTOFFS = tuple(datetime(2023, 6, 24, tzinfo=UTC) + timedelta(weeks=week) for week in range(3))
 
 
 def train_depth_limited_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +68,19 @@ def tune_with_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_champion(_training_lake(spark, data_dir), TrainingTask.for_horizon(72, TUNED_PREFIX)).trials
 
 
-def train_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_on_validation(
+    spark: SparkSession, data_dir: str, trials: int = TRIALS_PER_FAMILY, seed: int = SEED
+) -> DataFrame:
+    """Choose the 24-hour model and its threshold on the last training days, and only then measure it on test rows."""
+    lake, task = _training_lake(spark, data_dir), TrainingTask.for_horizon(24, VALIDATED_PREFIX)
+    return training.tune_on_validation(lake, task, VALIDATION_SPLIT, search_settings(trials, seed)).trials
+
+
+def train_all_horizons(spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET) -> DataFrame:
     """Register a classifier for each horizon and score the held-out hours with all of them in one scan."""
     history = History(spark, data_dir)
     table = history.store_features()
-    wanted = {task.model_name: (task.target, COMPACT) for task in map(TrainingTask.for_horizon, HORIZONS)}
+    wanted = {task.model_name: (task.target, settings) for task in map(TrainingTask.for_horizon, HORIZONS)}
     scored, entries = table.where(DEFAULT_SPLIT.is_test), []
     for hours, model in zip(HORIZONS, _registered(history.lake, table, wanted), strict=True):
         scored = model.with_score(scored, f"score_{hours}")
@@ -78,14 +96,16 @@ def train_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.classify_causes(training.train_cause_model(lake), held_out).drop(*FEATURES)
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_predict(spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET) -> DataFrame:
     """Register a 24-hour model, load it by name and version, and add its prediction to every hour."""
     history = History(spark, data_dir)
-    model = _next_day_model(history)
+    model = _next_day_model(history, settings)
     return model.predict(history.lake.read(NEXT_DAY.table).drop(NEXT_DAY.target))
 
 
-def predict_at_saved_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_at_saved_threshold(
+    spark: SparkSession, data_dir: str, settings: Sequence[BoostedTrees] = PRESETS
+) -> DataFrame:
     """Flag the held-out hours at the threshold saved with a champion that has never seen them.
 
     Champion and threshold are chosen on the last days of the training period, so these predictions show
@@ -93,34 +113,58 @@ def predict_at_saved_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = _training_lake(spark, data_dir)
     table = lake.read(NEXT_DAY.table)
-    contest = training.train_champion(lake, replace(NEXT_DAY, split=VALIDATION_SPLIT), (COMPACT, COMPACT_SHALLOW))
+    contest = training.train_champion(lake, replace(NEXT_DAY, split=VALIDATION_SPLIT), settings)
     model = training.registry_of(lake).load(NEXT_DAY.model_name, contest.version)
     predicted = model.predict(table.where(DEFAULT_SPLIT.is_test), threshold=model.threshold)
     threshold = F.lit(model.threshold).alias("threshold")
     return predicted.select(*HOUR_KEY, NEXT_DAY.target, "score", threshold, "prediction")
 
 
-def multi_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hour in one scan with the fixed and the tuned model of the 24 and the 72-hour horizon.
-
-    No search runs here: the tuned names are registered with a second set of compact settings.
-    """
+def multi_model_predict(
+    spark: SparkSession, data_dir: str, settings: Sequence[BoostedTrees] = PRESETS, trials: int = TRIALS_PER_FAMILY
+) -> DataFrame:
+    """Register the preset and the tuned champion for 24 and 72 hours, and set their scores side by side."""
     history = History(spark, data_dir)
-    table = history.store_features()
-    wanted, suffixes = {}, []
-    for hours in (24, 72):
-        for kind, prefix, settings in (("fixed", FIXED_PREFIX, COMPACT), ("tuned", TUNED_PREFIX, COMPACT_SHALLOW)):
-            task = TrainingTask.for_horizon(hours, prefix)
-            wanted[task.model_name] = (task.target, settings)
-            suffixes.append(f"_{kind}_{hours}h")
-    scored = table
-    for suffix, model in zip(suffixes, _registered(history.lake, table, wanted), strict=True):
+    scored = history.store_features()
+    versions = training.register_champions(history.lake, (24, 72), settings, search_settings(trials))
+    loaded = scoring.load_registered(history.lake, [(task.model_name, version) for task, version in versions.items()])
+    results = []
+    for task, (_, _, model) in zip(versions, loaded, strict=True):
+        suffix = f"_{'tuned' if task.model_prefix == TUNED_PREFIX else 'fixed'}_{task.horizon_hours}h"
         scored = model.predict(scored, suffix)
-    results = [f"{result}{suffix}" for suffix in suffixes for result in ("score", "prediction")]
+        results += [f"score{suffix}", f"prediction{suffix}"]
     return scored.select(*HOUR_KEY, label_name(24), label_name(72), *results)
 
 
-def model_version_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_registered_champions(
+    spark: SparkSession, data_dir: str, settings: Sequence[BoostedTrees] = PRESETS, trials: int = TRIALS_PER_FAMILY
+) -> DataFrame:
+    """Register the same four champions, and give a row per hour and model with what training saved about it."""
+    history = History(spark, data_dir)
+    hours = history.store_features()
+    versions = training.register_champions(history.lake, (24, 72), settings, search_settings(trials))
+    wanted = [(task.model_name, version) for task, version in versions.items()]
+    return scoring.score_registered(history.lake, wanted, hours)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET) -> DataFrame:
+    """Tell for every held-out hour which sensors drive a registered model's failure score."""
+    history = History(spark, data_dir)
+    model = _next_day_model(history, settings)
+    return scoring.sensor_contributions(model, history.lake.read(NEXT_DAY.table).where(DEFAULT_SPLIT.is_test))
+
+
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET
+) -> DataFrame:
+    """Replay weekly retraining on what had arrived by then, and score each following period as service would have."""
+    history = History(spark, data_dir)
+    return scoring.walk_forward(history.raw_readings, history.table("failure_logs"), WEEKLY_CUTOFFS, 24, settings)
+
+
+def model_version_roundtrip(
+    spark: SparkSession, data_dir: str, settings: Sequence[BoostedTrees] = PRESETS
+) -> DataFrame:
     """Register two versions of a model and score every hour with each, as fitted and as loaded again.
 
     The loaded models get the features in reverse order, which shows that they are matched by name.
@@ -128,7 +172,7 @@ def model_version_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _training_lake(spark, data_dir)
     table, registry = lake.read(NEXT_DAY.table), training.registry_of(lake)
     rows = training.training_set(table, [NEXT_DAY.target])
-    fitted = rows.fit_all([(NEXT_DAY.target, settings) for settings in (COMPACT, COMPACT_SHALLOW)])
+    fitted = rows.fit_all([(NEXT_DAY.target, each) for each in settings])
     versions = [registry.publish(NEXT_DAY.model_name, model) for model in fitted]
 
     def compare(model: Classifier, version: int) -> DataFrame:
@@ -141,11 +185,11 @@ def model_version_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(spark, comparisons))
 
 
-def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict(spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET) -> DataFrame:
     """Register a 24-hour model, then score the hours of the test period as they close."""
     history = History(spark, data_dir)
     deliveries = closed_hours_in_two_runs(history)
-    model = _next_day_model(history)
+    model = _next_day_model(history, settings)
     for hours in deliveries:
         hours.write.mode("append").parquet(history.lake.path(names.HOURLY))
         finish(start_live_features(history.lake))
@@ -153,10 +197,12 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lake.read(names.LIVE_PREDICTIONS)
 
 
-def files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_predictions(
+    spark: SparkSession, data_dir: str, settings: BoostedTrees = DEPTH_LIMITED_PRESET
+) -> DataFrame:
     """Run the whole application: landing files to tables, a registered model and a prediction for every hour."""
     history = History(spark, data_dir)
-    predictions = training.refresh_and_predict(history.lake, restore_landing(history), NEXT_DAY)
+    predictions = training.refresh_and_predict(history.lake, restore_landing(history), NEXT_DAY, settings)
     return predictions.select(*HOUR_KEY, "split_name", NEXT_DAY.target, "score", "prediction")
 
 
@@ -172,11 +218,11 @@ def _held_out_scores(history: History, settings: BoostedTrees) -> DataFrame:
     return model.with_score(table.where(DEFAULT_SPLIT.is_test)).select(*HOUR_KEY, NEXT_DAY.target, "score")
 
 
-def _next_day_model(history: History) -> Classifier:
-    return _registered(history.lake, history.store_features(), {NEXT_DAY.model_name: (NEXT_DAY.target, COMPACT)})[0]
+def _next_day_model(history: History, settings: BoostedTrees) -> Classifier:
+    return _registered(history.lake, history.store_features(), {NEXT_DAY.model_name: (NEXT_DAY.target, settings)})[0]
 
 
 def _registered(lake: Lake, table: DataFrame, wanted: dict[str, tuple[str, BoostedTrees]]) -> list[Classifier]:
     """Train and register the wanted models, and load them back by name and version."""
-    versions, registry = training.train_and_register(lake, table, wanted), training.registry_of(lake)
-    return side_by_side(lake.spark, [partial(registry.load, name, version) for name, version in versions.items()])
+    versions = training.train_and_register(lake, table, wanted)
+    return [entry.model for entry in scoring.load_registered(lake, list(versions.items()))]
