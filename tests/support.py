@@ -74,6 +74,13 @@ def lines_of(spark: SparkSession, **files: list[str]) -> DataFrame:
     return table(spark, LINE_SCHEMA, numbered)
 
 
+def write_archive(folder: Path, **tables: DataFrame) -> str:
+    """Store the named tables as an archive, and return its path."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def land(path: Path, lines: Iterable[str | dict]) -> None:
     """Write a landing file; dictionaries become JSON objects."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -111,8 +111,8 @@ def compact_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no in _ingest_sensors(history, raw, [RESTART_AT, RESTART_AT + timedelta(days=7)]):
         finish(start_batches(raw.deliveries(), received, count_received))
         if run_no == 2 and raw.rows.has(0):
-            files = F.count_distinct(DATA_FILE)
-            tallies.append(materialize(raw.rows.read(with_files=True).groupBy(TURBINE).agg(files.alias("files_before"))))
+            files, scattered = F.count_distinct(DATA_FILE), raw.rows.read(with_files=True).groupBy(TURBINE)
+            tallies.append(materialize(scattered.agg(files.alias("files_before"))))
             raw.rows.compact()
             compacted = raw.rows.read(with_files=True).groupBy(TURBINE)
             tallies.append(compacted.agg(F.count("*").alias("compacted_rows"), files.alias("files_after")))
@@ -120,7 +120,8 @@ def compact_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     if received.has(0):
         tallies.append(received.read().drop(BATCH_NO))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    return stacked.groupBy(TURBINE).agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns[1:]])
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns[1:]]
+    return stacked.groupBy(TURBINE).agg(*totals)
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +242,8 @@ def _ingest_sensors_in_two_runs(history: History) -> tuple[RawTable, int]:
 
 def _stacked(structs: Sequence[str], fields: str) -> Column:
     """A row for each of any number of SQL structs."""
-    return F.inline(F.expr(array_of(structs)).cast(f"array<struct<{fields}>>"))
+    typed = array_of(f"cast({struct} AS struct<{fields}>)" for struct in structs)
+    return F.inline(F.expr(typed).cast(f"array<struct<{fields}>>"))
 
 
 def _lines_to_parse(history: History, source: str) -> DataFrame:

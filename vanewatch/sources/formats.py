@@ -89,8 +89,9 @@ class JsonLines(LineFormat):
     def records(self, lines: DataFrame) -> DataFrame:
         # Ordinary lines are parsed once. A variant cannot hold every JSON value, such as an object that repeats a
         # key or an integer of 40 digits, so the few other lines are parsed again, value by value.
-        quickly = f"if(line_text RLIKE r'{self._LONG_INTEGER_PART}', NULL, {self._entries('line_text', 'variant', 200)})"
-        entries = F.expr(f"coalesce({quickly}, {self._entries_by_value()})")
+        at_once = self._entries("line_text", "variant", 200)
+        ordinary = f"if(line_text RLIKE r'{self._LONG_INTEGER_PART}', NULL, {at_once})"
+        entries = F.expr(f"coalesce({ordinary}, {self._entries_by_value()})")
         return with_columns_once(lines.where(_NOT_BLANK), {"_entries": entries}).selectExpr(
             "* EXCEPT (_entries)",
             # Listed last to first, so that the last value of a repeated key is the one that counts.
@@ -100,7 +101,7 @@ class JsonLines(LineFormat):
         )
 
     def _entries(self, line: str, value_type: str, limit: int) -> str:
-        """The keys and values of a line in order; null unless it is one whole object, within ``limit`` in size."""
+        """The keys and values of a line in order; null unless it is one object within ``limit`` levels and digits."""
         # The parser ignores whatever follows the first value. It reaches the marker only if nothing does, and
         # a line cannot bring that marker along, because it is the line's own hash.
         marker = "string(xxhash64(line_text))"
