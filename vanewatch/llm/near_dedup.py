@@ -24,6 +24,8 @@ from vanewatch.llm.steps import stored
 BLOCK_DOCUMENTS = 256
 # A longer text takes the room of several documents in a block.
 _SHINGLES_PER_PLACE = 2_000
+# Half a million rows at most. With far more ids than bits the bitmap stops helping, but never loses a row.
+_BITMAP_BITS = 1 << 25
 
 
 def near_duplicates(
@@ -48,7 +50,7 @@ def near_duplicates(
 
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents))
     members = stored(neighbourhoods(distinct.select("id", places.alias("places"), "signature"), minhash.index))
-    candidates = stored(texts.join(members, "id", "left_semi").distinct())
+    candidates = stored(_with_ids_of(texts, members).distinct())
     similar = _links(members, candidates, minhash, block_documents)
 
     copies = linkable.join(distinct.select("digest", F.col("id").alias("component")), "digest")
@@ -65,11 +67,19 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, minhash, id_column, text_column).where("NOT kept").select(id_column)
-    dropped = stored(dropped)
+    dropped = stored(near_duplicates(docs, minhash, id_column, text_column).where("NOT kept").select(id_column))
     return docs.join(dropped, docs[id_column] == dropped[id_column], "left_anti")
 
 
+def _with_ids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi join on ``id``, before whose shuffle a bitmap of fixed size turns most other rows away."""
+    slot = f"pmod(xxhash64(id), {_BITMAP_BITS})"
+    word, bit = f"{slot} div 64", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    likely = rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND (bits & {bit}) != 0"), "left_semi")
+    return likely.join(wanted, "id", "left_semi")
+
+
 def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     """Links that connect every pair of near duplicates that shares a neighbourhood."""
     cuts = stored(members.groupBy("pivot").agg(F.ceil(F.sum("places") / block).alias("blocks")))
