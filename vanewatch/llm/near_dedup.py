@@ -95,7 +95,7 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -
     crowd = members.join(split, "pivot", "left_semi").join(known, "id", "left")
     crowd = stored(crowd.withColumn("component", F.coalesce("component", "id")))
     crowd = stored(crowd.join(_settled(crowd, texts, minhash), "id", "left_anti"))
-    return known.union(_link_tiles(_tiles_across_blocks(crowd, block), texts, minhash))
+    return known.union(stored(_link_tiles(_tiles_across_blocks(crowd, block), texts, minhash)))
 
 
 def _settled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
