@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -13,8 +14,9 @@ from vanewatch.llm.exact_dedup import ExactDedup
 
 TEXTS = ["ab c", " a\tb\r\nc", "a\vb\fc  ", "Abc", "ab\u00a0c", None, "", " ", "😀", "😀 "]
 KEEP_IDS = [1, 1, 1, 3, 4, 7, 7, 7, 9, 9]
-# The last has a digest so weak that different contents share it.
-SETTINGS = [ExactDedup(), ExactDedup(salts=1), ExactDedup(salts=2, digest=lambda content: F.length(content) % 2)]
+# A digest so weak that different contents share it.
+COLLIDING = ExactDedup(salts=2, digest=lambda content: F.length(content) % 2)
+SETTINGS = [ExactDedup(), ExactDedup(salts=1), ExactDedup(hot_groups=1), COLLIDING, replace(COLLIDING, hot_groups=0)]
 
 
 @pytest.mark.parametrize("dedup", SETTINGS)

@@ -3,8 +3,11 @@
 Copies are combined three times, always on their full content, so a digest only decides where texts meet:
 
 1. within each input task, before anything is shuffled;
-2. per digest and salt, which spreads a large group of copies over ``salts`` tasks;
-3. per digest, where at most one winner per salt and content arrives.
+2. per digest and salt, which spreads each of the largest groups of copies over many tasks;
+3. per digest, where one winner per salt and content arrives.
+
+A first scan counts digests to find those groups. All others have a single salt and are complete after the second
+step, so their content is shuffled only once.
 """
 
 from __future__ import annotations
@@ -17,8 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.llm.steps import stored
+from vanewatch.operators.dedup import first_per_key
 
 _WHITE_SPACE = " \t\n\v\f\r"
+_SALTED_KEY = ["digest", "salt"]
+_UNSALTED = -1
 
 
 def without_white_space(text: Column) -> Column:
@@ -36,14 +42,15 @@ class ExactDedup:
     """Of the rows whose texts are equal after ``normalise``, the longest original stays, then the least id.
 
     A null text counts as empty, and a null id loses every tie. Texts are compared whole, however long. Other
-    columns play no part, whatever their names, and no rows give no rows. Neither ``digest`` nor ``salts`` changes
-    which rows stay.
+    columns play no part, whatever their names, and no rows give no rows. Neither the ``digest``, nor how many
+    ``hot_groups`` get how many ``salts``, changes which rows stay.
     """
 
     id_column: str = "doc_id"
     text_column: str = "text"
     normalise: Callable[[Column], Column] = without_white_space
     digest: Callable[[Column], Column] = sha256
+    hot_groups: int = 10_000
     salts: int = 128
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -51,8 +58,10 @@ class ExactDedup:
 
         A repeated row counts each time, and its repeats get the same answer.
         """
-        rows = self._keyed(docs)
-        return _match(rows, self._combined(rows), ["digest", "salt"]).select(
+        rows, digests = self._salted(docs)
+        groups, ambiguous = _combine(rows)
+        matched = rows.join(groups, [*_SALTED_KEY, "content"]) if ambiguous else digests.join(groups, _SALTED_KEY)
+        return matched.select(
             F.col("rank.id").alias(self.id_column),
             F.col("winner.id").alias("keep_id"),
             "group_size",
@@ -62,45 +71,47 @@ class ExactDedup:
 
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group, with all its columns, even if the winning row is repeated."""
-        rows = self._keyed(docs)
-        winners = self._combined(rows).where("salt_winner = winner")
-        kept = _match(rows, winners.select("digest", F.col("winner").alias("rank"), "witness"), ["digest", "rank"])
-        repeats = Window.partitionBy("digest", "rank", "witness").orderBy(F.col("row")[self.text_column])
-        return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
-
-    def _keyed(self, docs: DataFrame) -> DataFrame:
+        rows, _ = self._salted(docs)
+        groups, ambiguous = _combine(rows)
+        keys = [*_SALTED_KEY, "content"] if ambiguous else _SALTED_KEY
+        salt_winners = first_per_key(rows, keys, ["rank", F.col("row")[self.text_column]])
+        return salt_winners.join(groups.where("salt_winner = winner"), keys, "left_semi").select("row.*")
+
+    def _salted(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with their content, rank, digest and salt, and the same from a stored table without any text."""
         text, identifier = F.coalesce(self.text_column, F.lit("")), F.col(self.id_column)
         rank = F.struct((-F.length(text)).alias("brevity"), identifier.isNull().alias("no_id"), identifier.alias("id"))
-        rows = docs.select(
-            F.struct("*").alias("row"),
-            self.normalise(text).alias("content"),
-            rank.alias("rank"),
-            F.pmod(F.xxhash64(identifier), F.lit(self.salts)).alias("salt"),
-        )
+        rows = docs.select(F.struct("*").alias("row"), self.normalise(text).alias("content"), rank.alias("rank"))
         # A digest that cannot be null spares the joins a filter that would compute it a second time.
-        return rows.withColumn("digest", F.coalesce(self.digest(F.col("content")).cast("string"), F.lit("")))
-
-    @staticmethod
-    def _combined(rows: DataFrame) -> DataFrame:
-        """A row per content and salt, with the content's winner and count.
+        rows = rows.withColumn("digest", F.coalesce(self.digest(F.col("content")).cast("string"), F.lit("")))
+        digests = stored(rows.select("digest", "rank"))
+        repeated = digests.groupBy("digest").count().where("count > 1")
+        hot = F.broadcast(stored(repeated.orderBy(F.desc("count"), "digest").limit(self.hot_groups)))
+        salt = F.when(F.col("count").isNull(), _UNSALTED).otherwise(F.pmod(F.xxhash64("rank.id"), F.lit(self.salts)))
+        return tuple(each.join(hot, "digest", "left").withColumn("salt", salt) for each in (rows, digests))
 
-        The content itself is stored, as ``witness``, only where another content has the same digest.
-        """
-        # Spark aggregates within each task first, and shuffles only the local winners.
-        salted = rows.groupBy("digest", "salt", "content").agg(
-            F.min("rank").alias("salt_winner"), F.count("*").alias("copies")
-        )
-        same_digest, same_content = Window.partitionBy("digest"), Window.partitionBy("digest", "content")
-        combined = salted.repartition("digest").withColumns(
-            {"winner": F.min("salt_winner").over(same_content), "group_size": F.sum("copies").over(same_content)}
-        )
-        witness = F.when(F.col("group_size") < F.sum("copies").over(same_digest), F.col("content"))
-        return stored(combined.withColumn("witness", witness).drop("content", "copies"))
 
+def _combine(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """A row per content and salt with the content's winner and count, and whether two contents share a digest.
 
-def _match(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Join rows to their groups. Content travels again only if combining has found a digest to be ambiguous."""
-    matched = rows.join(groups, keys)
-    if groups.where("witness IS NOT NULL").isEmpty():
-        return matched
-    return matched.where("witness IS NULL OR witness = content")
+    Only if they do is all content kept, and needed, to tell which rows belong to which group.
+    """
+    groups = _merge(rows, keep_content=False)
+    sizes = groups.groupBy("digest").agg((F.min("group_size") < F.sum("copies")).alias("ambiguous"))
+    if sizes.where("ambiguous").isEmpty():
+        return groups, False
+    return _merge(rows, keep_content=True), True
+
+
+def _merge(rows: DataFrame, keep_content: bool) -> DataFrame:
+    # Spark aggregates within each task first, and shuffles only the local winners.
+    salted = rows.groupBy(*_SALTED_KEY, "content").agg(F.min("rank").alias("salt_winner"), F.count("*").alias("copies"))
+    complete = F.col("salt") == _UNSALTED
+    same_content = Window.partitionBy("digest", "content")
+    merged = salted.withColumn("content", F.when(~complete | keep_content, F.col("content"))).withColumns(
+        {
+            "winner": F.when(complete, F.col("salt_winner")).otherwise(F.min("salt_winner").over(same_content)),
+            "group_size": F.when(complete, F.col("copies")).otherwise(F.sum("copies").over(same_content)),
+        }
+    )
+    return stored(merged if keep_content else merged.drop("content"))
