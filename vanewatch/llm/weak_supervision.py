@@ -39,7 +39,12 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, prior: float = 0.3) -> LabelModel:
-    """Estimate reliabilities by expectation-maximisation. ``known`` is a pattern's true label, or NaN."""
+    """Estimate reliabilities by expectation-maximisation. ``known`` is a pattern's true label, or NaN.
+
+    A lone vote has nothing to agree with. It is left out, as it would only measure its labeler against the
+    assumed ``prior``.
+    """
+    counts = counts * (np.count_nonzero(votes, axis=1) + ~np.isnan(known) > 1)
     model = LabelModel(np.full(votes.shape[1], _PRIOR_RELIABILITY), prior)
     for _ in range(500):
         true = np.where(np.isnan(known), model.posteriors(votes), known)
