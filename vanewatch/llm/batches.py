@@ -40,6 +40,8 @@ def text_function(
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         parts = [kernel(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes)]
+        # Workers outlive their tasks, and Arrow would keep the freed memory for them.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_slices, returns)
@@ -59,7 +61,8 @@ def split_words(texts: pa.Array) -> Words:
     words = lists.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     encoded = words.filter(filled).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(lists).filter(filled).to_numpy())
+    rows = pc.list_parent_indices(lists).filter(filled)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows.to_numpy())
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from vanewatch.session import by_default
 from vanewatch.sources.storage import materialize
 
 _STEP_SETTINGS = {
@@ -11,6 +12,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join partition even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM and the Python worker each hold a few batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -19,12 +22,5 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of any executor. The session's settings are the same afterwards.
     """
-    conf = rows.sparkSession.conf
-    unset = [name for name in _STEP_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STEP_SETTINGS[name])
-    try:
+    with by_default(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
-    finally:
-        for name in unset:
-            conf.unset(name)
