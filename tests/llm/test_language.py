@@ -27,7 +27,7 @@ def predictions(spark, model, texts):
 
 @pytest.fixture(scope="module")
 def training_rows():
-    rows = [(prose(seed, 50, letters).title() + "1,x", name) for name, letters in ALPHABETS.items() for seed in range(9)]
+    rows = [(prose(seed, 50, ALPHABETS[name]).title() + "1,x", name) for name in ALPHABETS for seed in range(9)]
     return [*rows, rows[0], (prose(1, 200_000, ALPHABETS["bb"]), "bb"), (None, "aa"), ("zzz", None), ("12", "dd")]
 
 

@@ -46,7 +46,8 @@ def test_the_longest_fitting_rule_decides(spark, url_filter):
 def test_the_trees_judge_whatever_no_rule_fits(spark, url_filter):
     long_path = "/" + "é1/" * 50_000
     cases = [(None, "", ""), ("", "", ""), ("a.com/", "", ""), ("http://a.com", "a.com", "")]
-    cases += [("http://a.com?/", "a.com", ""), ("http://É.com:8/", "É.com:8", "/"), (f"x://y{long_path}", "y", long_path)]
+    cases += [("http://a.com?/", "a.com", ""), ("http://É.com:8/", "É.com:8", "/")]
+    cases += [(f"x://y{long_path}", "y", long_path)]
     pages = with_clashing_columns(table(spark, PAGES, [(None, case[0]) for case in cases * 2]))
     judged = url_filter.judge(pages, URL_RULES)
     assert tuples(judged, "host", "path") == sorted(case[1:] for case in cases * 2)

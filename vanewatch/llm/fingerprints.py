@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from vanewatch.llm.batches import odd_multipliers, raw_bytes, run_starts, scramble, text_function, text_of
 

@@ -104,7 +104,8 @@ class PieceModel:
         words = pa.Array.from_buffers(pa.large_binary(), len(word_offsets) - 1, buffers).dictionary_encode()
 
         encoded = self._encode_words(words.dictionary).take(words.indices)
-        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+        ids = encoded.values.to_numpy()
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         if not self._byte_ids:
             ids, offsets = self._without_repeated_unknowns(ids, offsets)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())

@@ -141,7 +141,10 @@ DETECTORS = (
     Detector(
         kind="email",
         hint=r"[\[(]",
-        pattern=r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++",
+        pattern=(
+            r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[\[(]at[\])] ?"
+            r"[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++"
+        ),
         cues=_MAIL_CUES,
         typical=r"(?i)[\[(]dot[\])]",
         listed=rf"(?i)\b{_any_of(_TOP_LEVEL_DOMAINS)}$",
