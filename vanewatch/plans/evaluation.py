@@ -11,7 +11,8 @@ from vanewatch.functions.times import add_hours, clock_hour, hours_between, just
 from vanewatch.operators import curves
 from vanewatch.operators.dedup import first_per_key, top_per_key
 from vanewatch.operators.joins import interval_join
-from vanewatch.plans.tables import HOURLY_FIELDS, failure_spans
+from vanewatch.plans.features import governing_periods, label_spans
+from vanewatch.plans.tables import HOURLY_FIELDS
 from vanewatch.schemas import SETTING_FIELDS, TURBINE
 from vanewatch.sources.storage import materialize
 
@@ -26,15 +27,11 @@ def usable_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
 def score_outcomes(scores: DataFrame, runs: DataFrame, failures: DataFrame) -> DataFrame:
     """Give each usable score its ``outcome``: 1 if a failure in progress starts within the run's horizon.
 
-    The next failure is looked up once per turbine hour rather than once per run, which also keeps
-    overlapping failures from multiplying a score.
+    Failures are cut into disjoint periods first, so the scores are read once and none is multiplied.
     """
-    hours = scores.select(TURBINE, "scored_hour").distinct()
-    spans = failure_spans(failures).select(TURBINE, "span_start", "span_end", "failure_ts").distinct()
-    upcoming = interval_join(hours, spans, TURBINE, "scored_hour").where("scored_hour < failure_ts")
-    next_failure = upcoming.groupBy(TURBINE, "scored_hour").agg(F.min("failure_ts").alias("failure_ts"))
+    periods = materialize(governing_periods(label_spans(failures)))
+    cases = interval_join(usable_scores(scores, runs), periods, TURBINE, "scored_hour", "left")
     outcome = starts_within("scored_hour", "failure_ts", "horizon_hours")
-    cases = usable_scores(scores, runs).join(next_failure, [TURBINE, "scored_hour"], "left")
     return cases.select(RUN, "horizon_hours", TURBINE, "scored_hour", "score", outcome.alias("outcome"))
 
 

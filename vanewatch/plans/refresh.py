@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from vanewatch.sources.lake import Lake
 from vanewatch.sources.storage import local_table
 from vanewatch.streaming.control import finish, start_append
 from vanewatch.streaming.dedup import start_dedup
-from vanewatch.streaming.ingest import RawTable
+from vanewatch.streaming.ingest import Feed, RawTable
 from vanewatch.streaming.windows import tumbling_rollup
 
 # One watermark covers the whole fleet: it trails the newest reading of any turbine by this much.
@@ -105,15 +106,24 @@ def publish_tables(lake: Lake) -> None:
 
     The four tables whose columns grow are views of this session, which show the batches stored by now.
     """
-    for feed in FEEDS.values():
+
+    def publish_raw(feed: Feed) -> None:
         RawTable(lake, feed).read().createOrReplaceTempView(feed.table)
-    clean = lake.batch_table(names.CLEAN_READINGS)
-    readings = clean.read() if clean.has(0) else local_table(lake.spark, [], ddl(CLEAN_FIELDS))
-    readings.createOrReplaceTempView(names.CLEAN_READINGS)
-    lake.publish_table(names.HOURLY, tables.HOURLY_FIELDS)
-    for name in (names.CLEAN_FAILURES, names.CLEAN_METADATA, names.BASE, names.LABELED):
-        lake.publish_table(name)
-    features.publish_training_tables(lake)
+
+    def publish_clean() -> None:
+        clean = lake.batch_table(names.CLEAN_READINGS)
+        readings = clean.read() if clean.has(0) else local_table(lake.spark, [], ddl(CLEAN_FIELDS))
+        readings.createOrReplaceTempView(names.CLEAN_READINGS)
+
+    replaced = (names.CLEAN_FAILURES, names.CLEAN_METADATA, names.BASE, names.LABELED)
+    steps = [
+        *[partial(publish_raw, feed) for feed in FEEDS.values()],
+        publish_clean,
+        partial(lake.publish_table, names.HOURLY, tables.HOURLY_FIELDS),
+        *[partial(lake.publish_table, name) for name in replaced],
+        partial(features.publish_training_tables, lake),
+    ]
+    side_by_side(lake.spark, steps)
 
 
 def refresh(lake: Lake, landing: str, run_no: int | None = None, archive: str | None = None) -> DataFrame:
