@@ -7,8 +7,11 @@ and no rows give no rows. The operators' docstrings have the details.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vanewatch import build_session
 from vanewatch.llm.exact_dedup import ExactDedup
 from vanewatch.llm.near_dedup import drop_near_duplicates
 from vanewatch.llm.queries import QUALITY_THRESHOLD, TRAINING_MIX, corpus_quality_model, encoded_documents
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a corpus folder and write the encoded mix as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
