@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
 from tests.support import table, tuples
 from vanewatch.llm.examples import labelled_sample
-from vanewatch.llm.factorisation import FactorisationMachine, SparseRows
+from vanewatch.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from vanewatch.llm.quality import fit_quality_model
 
 
@@ -42,10 +42,15 @@ def test_the_linear_time_margin_equals_the_sum_over_all_pairs():
     assert margins == pytest.approx([0.5 + machine.weights[features] @ values + pairs])
 
 
-def test_interactions_learn_what_no_linear_model_can():
-    bits = np.random.default_rng(0).integers(0, 2, (400, 2))
-    rows, labels = SparseRows(np.arange(401) * 2, (bits + [0, 2]).ravel(), np.ones(800)), bits[:, 0] != bits[:, 1]
-    assert ((FactorisationMachine.fit(rows, labels, 4).probabilities(rows) > 0.5) == labels).all()
+def test_mixed_shards_learn_an_interaction_that_no_linear_model_can(spark):
+    chance = np.random.default_rng(0)
+    features, values = chance.integers(0, 2, (400, 2)) + [0, 2], chance.uniform(0.9, 1.1, (400, 2))
+    labels = features.sum(axis=1) % 2
+    schema = "label int, features array<int>, values array<float>"
+    rows = table(spark, schema, zip(labels.tolist(), features.tolist(), values.tolist()))
+    machine = fit_machine(rows, width=4, shard_rows=100)
+    scores = machine.probabilities(SparseRows(np.arange(401) * 2, features.ravel(), values.ravel()))
+    assert ((scores > 0.5) == labels).all()
 
 
 def test_held_out_texts_are_classified(spark, as_at_scale, model):
@@ -72,7 +77,7 @@ def test_odd_texts_get_scores_that_do_not_depend_on_their_neighbours(spark, mode
 
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([None], 0.5), ([1, 1, 1], 0.8), ([0, 0, 0], 0.2)])
 def test_without_both_labels_the_score_is_the_smoothed_rate(spark, labels, expected):
-    fitted = fit_quality_model(table(spark, "text string, label int", [(None, label) for label in labels]))
+    fitted = fit_quality_model(table(spark, "text string, label int", list(zip([None, "a", "b"], labels)) * 2))
     assert documents(spark, ["any"]).select(fitted.score()).first()[0] == pytest.approx(expected)
 
 

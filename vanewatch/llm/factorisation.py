@@ -1,4 +1,8 @@
-"""A second-order factorisation machine (Rendle, 2010) for sparse rows, with logistic loss."""
+"""A second-order factorisation machine (Rendle, 2010) for sparse rows, with logistic loss.
+
+It is fitted by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each pass every task improves the
+same machine on its own shard of the examples, and Spark averages the results.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,15 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from vanewatch.llm.batches import offsets_of, ranges
+from vanewatch.llm.steps import stored
+
+_RATE, _PENALTY = 0.1, 1e-3
+_BATCH_ROWS, _ROWS_PER_PASS = 64, 7_000
 
 
 class SparseRows(NamedTuple):
@@ -57,36 +68,20 @@ class FactorisationMachine:
         pairs = (totals**2 - rows.sums(scaled**2)).sum(axis=0) / 2
         return self.bias + rows.sums(self.weights[rows.features] * rows.values) + pairs, totals
 
-    @classmethod
-    def fit(
-        cls,
-        rows: SparseRows,
-        labels: np.ndarray,
-        width: int,
-        rank: int = 4,
-        epochs: int = 4,
-        rate: float = 0.1,
-        penalty: float = 1e-3,
-        seed: int = 0,
-    ) -> FactorisationMachine:
-        """Fit ``width`` features by AdaGrad on mini-batches. Without both labels, every row gets the smoothed rate."""
-        bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-        if labels.all() or not labels.any():
-            return cls(bias, np.zeros(width), np.zeros((rank, width)))
-        random = np.random.default_rng(seed)
-        machine = cls(bias, np.zeros(width), random.normal(0, 0.01, (rank, width)))
-        squares = np.full((rank + 1, width), 1.0)
-        # A few examples are gone over more often, so that every fit sees at least 20,000 rows.
-        for _ in range(max(epochs, ceil(20_000 / max(len(labels), 100)))):
-            for picked in np.array_split(random.permutation(len(labels)), ceil(len(labels) / 64)):
-                touched, gradient = machine._gradient(rows.take(picked), labels[picked], penalty)
+    def improved(self, rows: SparseRows, labels: np.ndarray, seed: int) -> FactorisationMachine:
+        """The machine after AdaGrad on shuffled mini-batches. Few examples are gone over more often than many."""
+        machine = FactorisationMachine(self.bias, self.weights.copy(), self.factors.copy())
+        squares, random = np.ones((len(self.factors) + 1, len(self.weights))), np.random.default_rng(seed)
+        for _ in range(ceil(_ROWS_PER_PASS / max(len(labels), 100))):
+            for picked in np.array_split(random.permutation(len(labels)), ceil(len(labels) / _BATCH_ROWS)):
+                touched, gradient = machine._gradient(rows.take(picked), labels[picked])
                 squares[:, touched] += gradient**2
-                step = rate * gradient / np.sqrt(squares[:, touched])
+                step = _RATE * gradient / np.sqrt(squares[:, touched])
                 machine.weights[touched] -= step[0]
                 machine.factors[:, touched] -= step[1:]
         return machine
 
-    def _gradient(self, rows: SparseRows, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    def _gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features that occur, and the loss's gradient for their weights (first row) and factors."""
         margins, totals = self.margins(rows)
         sizes = np.diff(rows.offsets)
@@ -94,4 +89,43 @@ class FactorisationMachine:
         partners = np.repeat(totals, sizes, axis=1) - self.factors.take(rows.features, axis=1) * rows.values
         touched = np.flatnonzero(np.bincount(rows.features))
         gradient = np.stack([np.bincount(rows.features, terms)[touched] for terms in (errors, *(errors * partners))])
-        return touched, gradient + penalty * np.vstack([self.weights[touched], self.factors[:, touched]])
+        return touched, gradient + _PENALTY * np.vstack([self.weights[touched], self.factors[:, touched]])
+
+
+def fit_machine(
+    examples: DataFrame, width: int, rank: int = 4, passes: int = 3, shard_rows: int = 2_500
+) -> FactorisationMachine:
+    """Fit ``width`` features to rows of a ``label`` of 0 or 1 and the arrays ``features`` and ``values``.
+
+    A task holds about ``shard_rows`` distinct examples, and only parameters are collected. Unless both labels
+    occur, the machine gives every row the smoothed share of label 1.
+    """
+    # Copies of an example count once, so that no group of them fills a shard or dominates the fit.
+    distinct = stored(examples.distinct().withColumn("order", F.xxhash64("label", "features", "values")))
+    count, positives = distinct.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    bias = float(np.log((positives + 1) / (count - positives + 1)))
+    if positives in (0, count):
+        return FactorisationMachine(bias, np.zeros(width), np.zeros((rank, width)))
+
+    shards = distinct.groupBy(F.pmod("order", F.lit(ceil(count / shard_rows))))
+    machine = FactorisationMachine(bias, np.zeros(width), np.random.default_rng(0).normal(0, 0.01, (rank, width)))
+    for number in range(passes):
+        machine = _mixed(machine, shards, seed=number)
+    return machine
+
+
+def _mixed(machine: FactorisationMachine, shards: GroupedData, seed: int) -> FactorisationMachine:
+    names = ["weight", *(f"factor_{number}" for number in range(len(machine.factors)))]
+
+    def improve(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("order")
+        features, values = shard["features"].combine_chunks(), shard["values"].combine_chunks()
+        offsets = offsets_of(features.value_lengths().to_numpy())
+        rows = SparseRows(offsets, features.flatten().to_numpy(), values.flatten().to_numpy())
+        own = machine.improved(rows, shard["label"].to_numpy(), seed)
+        return pa.table([np.arange(len(own.weights)), own.weights, *own.factors], ["feature", *names])
+
+    proposals = shards.applyInArrow(improve, ", ".join(["feature long", *(f"{name} double" for name in names)]))
+    means = proposals.groupBy("feature").avg(*names).toArrow().sort_by("feature")
+    weights, *factors = (column.to_numpy() for column in means.columns[1:])
+    return FactorisationMachine(machine.bias, weights, np.stack(factors))

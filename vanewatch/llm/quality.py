@@ -22,13 +22,14 @@ from vanewatch.llm.batches import (
     text_function,
     text_of,
 )
-from vanewatch.llm.factorisation import FactorisationMachine, SparseRows
+from vanewatch.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 
-# Each statistic lies between 0 and 1 and is spread over the two nearest of this many evenly spaced knots.
-_KNOTS = 17
+# Each statistic lies between 0 and 1. It enters as a number, which carries a trend beyond the values seen in
+# training, and spread over the two nearest of this many evenly spaced knots, which lets that trend bend.
+_KNOTS = 9
 _STATISTICS = 14
 _METADATA_BUCKETS = 1024
-_FIRST_METADATA = _STATISTICS * _KNOTS
+_FIRST_METADATA = _STATISTICS * (_KNOTS + 1)
 _FIRST_WORD = _FIRST_METADATA + _METADATA_BUCKETS
 
 # Classes of characters whose shares of a text are statistics: capitals, digits, sentence marks and other symbols.
@@ -61,29 +62,17 @@ def fit_quality_model(
     examples: DataFrame,
     text_column: str = "text",
     metadata: Sequence[str] = (),
-    max_examples: int = 20_000,
     word_buckets: int = 1 << 14,
     rank: int = 4,
 ) -> QualityModel:
     """Learn from rows with a ``label``, 1 for good. ``metadata`` are SQL expressions whose values are categories.
 
-    Executors turn texts into features, and the fit takes those of at most ``max_examples`` rows, chosen by hash.
-    Rows without a label are ignored. Unless both labels occur, every text gets the smoothed share of good ones,
-    which is 0.5 without any example.
+    Rows without a label are ignored, and repeated examples count once. Unless both labels occur, every text gets
+    the smoothed share of good ones, which is 0.5 without any example.
     """
-    featurise = text_function(partial(_feature_lists, word_buckets), "struct<ids: array<int>, values: array<float>>")
-    inputs = _inputs(text_column, metadata)
-    sample = (
-        examples.where("label IS NOT NULL")
-        .select(F.xxhash64(*inputs).alias("order"), "label", featurise(*inputs).alias("features"))
-        .orderBy("order", "label")
-        .limit(max_examples)
-        .select("label", "features.*")
-        .toArrow()
-    )
-    ids, values = sample["ids"].combine_chunks(), sample["values"].combine_chunks()
-    rows = SparseRows(offsets_of(ids.value_lengths().to_numpy()), ids.flatten().to_numpy(), values.flatten().to_numpy())
-    machine = FactorisationMachine.fit(rows, sample["label"].to_numpy() == 1, _FIRST_WORD + word_buckets, rank)
+    featurise = text_function(partial(_feature_lists, word_buckets), "struct<features:array<int>,values:array<float>>")
+    rows = examples.where("label IS NOT NULL").select("label", featurise(*_inputs(text_column, metadata)).alias("row"))
+    machine = fit_machine(rows.select("label", "row.*"), _FIRST_WORD + word_buckets, rank)
     return QualityModel(machine, text_column, tuple(metadata))
 
 
@@ -99,7 +88,7 @@ def _scores(machine: FactorisationMachine, texts: pa.Array, *metadata: pa.Array)
 def _feature_lists(word_buckets: int, texts: pa.Array, *metadata: pa.Array) -> pa.StructArray:
     rows = _features(word_buckets, texts, metadata)
     lists = [list_array(rows.offsets, rows.features), list_array(rows.offsets, rows.values)]
-    return pa.StructArray.from_arrays(lists, ["ids", "values"])
+    return pa.StructArray.from_arrays(lists, ["features", "values"])
 
 
 def _features(word_buckets: int, texts: pa.Array, metadata: Sequence[pa.Array]) -> SparseRows:
@@ -109,10 +98,12 @@ def _features(word_buckets: int, texts: pa.Array, metadata: Sequence[pa.Array])
     rows, buckets, counts = _count_per_row(words.rows, hashes % np.uint64(word_buckets))
     parts = [(rows, _FIRST_WORD + buckets, np.sqrt(counts / np.bincount(words.rows)[rows]))]
     for number, statistic in enumerate(_statistics(texts, words, hashes)):
-        position = np.clip(statistic, 0, 1) * (_KNOTS - 1)
+        first, statistic = number * (_KNOTS + 1), np.clip(statistic, 0, 1)
+        position = statistic * (_KNOTS - 1)
         below = np.minimum(position.astype(np.int64), _KNOTS - 2)
-        parts.append((everyone, number * _KNOTS + below, below + 1 - position))
-        parts.append((everyone, number * _KNOTS + below + 1, position - below))
+        parts.append((everyone, first + below, below + 1 - position))
+        parts.append((everyone, first + below + 1, position - below))
+        parts.append((everyone, np.full(len(texts), first + _KNOTS), 2 * statistic))
     for field in metadata:
         parts.append((everyone, _FIRST_METADATA + field.to_numpy() % _METADATA_BUCKETS, np.ones(len(texts))))
     rows, features, values = map(np.concatenate, zip(*parts))

@@ -102,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier of a corpus. Its only metadata is the order of magnitude of the recorded length."""
     examples = _training_examples(spark, data_dir, "quality", QUALITY_EXAMPLES)
-    return fit_quality_model(examples, metadata=["floor(log2(n_chars))"], max_examples=QUALITY_EXAMPLES)
+    return fit_quality_model(examples, metadata=["floor(log2(n_chars))"])
 
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
