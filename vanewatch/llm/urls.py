@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanewatch.llm.steps import stored
@@ -62,7 +62,7 @@ class UrlFilter:
     """Boosted trees with the suffix statistics they were fitted on. Without trees, every URL scores ``base_rate``."""
 
     trees: GBTClassificationModel | None
-    suffixes: DataFrame
+    suffixes: Mapping[str, DataFrame]
     base_rate: float
 
     def judge(
@@ -77,7 +77,10 @@ class UrlFilter:
 
         The longest fitting rule decides, the first of equally long ones. Without one, a score of ``threshold`` or
         more blocks. A null URL counts as empty, and URLs are read whole. Null ids and repeated rows are returned as
-        they come, other columns play no part, and no rows give no rows. Nothing is shuffled.
+        they come, other columns play no part, and no rows give no rows.
+
+        The statistics are stored tables, so Spark broadcasts those that are small. Beyond that size the fold in the
+        join key and Spark's splitting of skewed joins spread a dominant domain.
         """
         urls = _parts(pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")))
         if self.trees is None:
@@ -99,21 +102,22 @@ class UrlFilter:
 def fit_url_filter(
     examples: DataFrame, url_column: str = "url", max_examples: int = 50_000, trees: int = 20, depth: int = 5
 ) -> UrlFilter:
-    """Learn from rows with a ``label``, 1 for block, taking at most ``max_examples`` distinct URLs by hash.
+    """Learn from rows with a ``label``, 1 for block.
 
-    That bound also limits the suffix statistics, which are broadcast. Rows without a label are ignored, a URL
-    labelled both ways counts as blocked, and unless both labels occur there are no trees.
+    The suffix statistics count all labelled URLs, and the trees are fitted to ``max_examples`` of them, chosen by
+    hash. Rows without a label are ignored, a repeated URL counts once and as blocked if any of its rows says so,
+    and unless both labels occur there are no trees.
     """
     labelled = examples.select(F.coalesce(url_column, F.lit("")).alias("url"), F.col("label").cast("int"))
-    distinct = labelled.where("label IN (0, 1)").groupBy("url").agg(F.max("label").alias("label"))
-    sample = stored(_parts(distinct.orderBy(F.xxhash64("url"), "url").limit(max_examples)))
-    base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    suffixes = stored(_suffix_statistics(sample, base_rate))
+    urls = stored(labelled.where("label IN (0, 1)").groupBy("url").agg(F.max("label").alias("label")))
+    count, base_rate = urls.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    suffixes = {kind: stored(_suffix_statistics(_parts(urls), kind, count, base_rate)) for kind in _SUFFIXES}
     if base_rate in (0.0, 1.0):
         return UrlFilter(None, suffixes, base_rate)
 
+    sample = _with_features(_parts(urls.orderBy(F.xxhash64("url"), "url").limit(max_examples)), suffixes, base_rate)
     spread = sample.repartitionById(_FIT_PARTITIONS, F.hash("url")).sortWithinPartitions("url")
-    matrix = _with_features(spread, suffixes, base_rate).select("label", "features").checkpoint()
+    matrix = spread.select("label", "features").checkpoint()
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=2, seed=0)
     return UrlFilter(learner.fit(matrix), suffixes, base_rate)
 
@@ -143,17 +147,15 @@ def _parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _suffix_statistics(sample: DataFrame, base_rate: float) -> DataFrame:
-    """Per suffix and fold, the count and blocked share of the other folds' URLs: no URL sees its own label."""
-    suffixes = sample.unpivot(["label", "fold"], list(_SUFFIXES), "kind", "suffix")
+def _suffix_statistics(urls: DataFrame, kind: str, count: int, base_rate: float) -> DataFrame:
+    """Per suffix and fold, how common and how often blocked it is in the other folds: no URL sees its own label."""
     others = F.array_remove(F.lit(list(range(_FOLDS))), F.col("fold"))
-    seen = suffixes.withColumn("fold", F.explode(others)).groupBy("kind", "suffix", "fold")
     blocked_share = (F.sum("label") + _PRIOR_URLS * base_rate) / (F.count("*") + _PRIOR_URLS)
-    counted = seen.agg(F.count("*").alias("urls"), blocked_share.alias("blocked_share"))
-    return counted.withColumn("urls", F.col("urls") / F.sum("urls").over(Window.partitionBy("kind", "fold")))
+    seen = urls.withColumn("fold", F.explode(others)).groupBy(kind, "fold")
+    return seen.agg((F.count("*") / count).alias(f"{kind}_share"), blocked_share.alias(f"{kind}_blocked"))
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, base_rate: float) -> DataFrame:
+def _with_features(urls: DataFrame, suffixes: Mapping[str, DataFrame], base_rate: float) -> DataFrame:
     query = F.regexp_extract("url", r"^[^?#]*\?([^#]*)", 1)
     features = [
         *(F.length(part) for part in ("url", "host", "path", query)),
@@ -167,13 +169,9 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, base_rate: float) -> Da
         _count(query, "[^&;]+"),
         F.col("url").startswith("https:"),
     ]
-    for kind in _SUFFIXES:
-        known = suffixes.where(F.col("kind") == kind).select(
-            F.col("suffix").alias(kind), "fold", F.struct("urls", "blocked_share").alias(f"{kind}_seen")
-        )
-        urls = urls.join(F.broadcast(known), [kind, "fold"], "left")
-        features.append(F.coalesce(f"{kind}_seen.urls", F.lit(0.0)))
-        features.append(F.coalesce(f"{kind}_seen.blocked_share", F.lit(base_rate)))
+    for kind, statistics in suffixes.items():
+        urls = urls.join(statistics, [kind, "fold"], "left")
+        features += [F.coalesce(f"{kind}_share", F.lit(0.0)), F.coalesce(f"{kind}_blocked", F.lit(base_rate))]
     return urls.withColumn("features", array_to_vector(F.array(*[feature.cast("double") for feature in features])))
 
 
