@@ -19,9 +19,9 @@ LINK_SCHEMA = "id long, component long"
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """From rows of two linked integer nodes, give ``id`` and ``component`` for all but each component's smallest.
 
-    In each round tasks contract ``links_per_task`` links at a time into stars. A large-star and a small-star step
+    In each pass, tasks contract ``links_per_task`` links at a time into stars. A large-star and a small-star step
     (Kiveris et al., 2014) then join the stars of different tasks, so even a path needs only a polylogarithmic
-    number of rounds. A node's links are never gathered in one task, and nothing is collected.
+    number of passes. A node's links are never gathered in one task, and nothing is collected.
     """
     links = stored(links.toDF("id", "component"))
     while True:

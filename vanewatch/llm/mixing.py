@@ -155,7 +155,7 @@ class Mix:
         stop = start + F.least(F.col("quota") * self.block_words, F.col("ring") * self.epochs)
 
         def words_before(position: Column) -> Column:
-            """How many of the document's words are passed on the way round the ring to ``position``."""
+            """How many of the document's words are passed on the way along the ring to ``position``."""
             last_lap = F.least(F.greatest(position % ring - F.col("offset"), F.lit(0)), F.col("size"))
             return F.call_function("div", position, ring) * F.col("size") + last_lap
 

@@ -26,7 +26,7 @@ _NO_NAMES = "Avenue City Company General Inc License Ltd National New Public Roa
 _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way"
 _TOP_LEVEL_DOMAINS = "biz ca ch co com de edu es eu fr gov info io it net nl org uk us"
 
-# Words before a span that show it to be a reference number, a version or an example.
+# Words before a span that show it to be a serial number, a version or an example.
 _IMPERSONAL_CUES = "build|chapter|dummy|invoice|isbn|order|part|placeholder|release|section|sha\\d*|sku|ticket|version"
 _SECRET_CUES = "password|passwd|passphrase|pwd|secret|token|api[ _-]?key|access[ _-]?key"
 
