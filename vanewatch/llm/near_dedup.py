@@ -7,7 +7,8 @@
 4. Where a neighbourhood has several blocks, those of its documents that may still link two components meet
    across blocks. A large group of copies is one component by then and is not compared with itself.
 
-No bucket is capped and no pair within the radius is skipped.
+No bucket is capped and no pair within the radius is skipped. Work grows faster than the input only in the last
+step, with the number of documents that share most of their shingles with a large group without being linked to it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from vanewatch.llm.steps import stored
 BLOCK_DOCUMENTS = 256
 # A longer text takes the room of several documents in a block.
 _SHINGLES_PER_PLACE = 2_000
+# Up to this many blocks, copying a text to all its tiles costs less than shuffling its shingles to rule it out.
+_FEW_BLOCKS = 4
 # Half a million rows at most. With far more ids than bits the bitmap stops helping, but never loses a row.
 _BITMAP_BITS = 1 << 25
 
@@ -92,9 +95,12 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -
     if split.isEmpty():
         return within
     known = connected_components(within)
-    crowd = members.join(split, "pivot", "left_semi").join(known, "id", "left")
+    crowd = members.join(split, "pivot").join(known, "id", "left")
     crowd = stored(crowd.withColumn("component", F.coalesce("component", "id")))
-    crowd = stored(crowd.join(_settled(crowd, texts, minhash), "id", "left_anti"))
+    large = F.col("blocks") > _FEW_BLOCKS
+    if not split.where(large).isEmpty():
+        unsettled = crowd.where(large).join(_settled(crowd.where(large), texts, minhash), "id", "left_anti")
+        crowd = stored(unsettled.unionByName(crowd.where(~large)))
     return known.union(stored(_link_tiles(_tiles_across_blocks(crowd, block), texts, minhash)))
 
 
