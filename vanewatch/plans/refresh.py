@@ -55,10 +55,9 @@ def start_cleaning_raw(lake: Lake, every: str | None = None) -> StreamingQuery:
         return raw.delivered(deliveries).drop("rescued", "file_name", BATCH_NO)
 
     def preference(readings: DataFrame) -> list[str | Column]:
-        types = dict(readings.dtypes)
-        added = [column.name for column in sorted(raw.added_columns(), key=lambda column: column.key)]
+        added = readings.drop(*CLEAN_FIELDS, "ingest_ts", "valid_schema").dtypes
         # Lists and objects have no order of their own.
-        values = [F.to_json(name) if "variant" in types[name] else F.col(name) for name in added if name in types]
+        values = [F.to_json(name) if "variant" in data_type else F.col(name) for name, data_type in added]
         return [*tables.copy_preference(readings), *values]
 
     deliveries = raw.deliveries(one_by_one=every is not None)

@@ -51,11 +51,14 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, with Parquet ``options``, and read them back.
 
     The result survives the loss of executors, and the planner knows its true size, so it is broadcast
-    in a join only if it is small.
+    in a join only if it is small. The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.options(**options).parquet(path)
+    # The write fails on an existing path, so this folder can only be the one that was just made.
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
 
 
