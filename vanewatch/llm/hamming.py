@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import ceil, comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from vanewatch.functions.sql import array_of
 from vanewatch.llm.steps import stored
 
+_KEYS_PER_TASK = 1_500_000
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -55,7 +57,7 @@ class MultiIndex:
 
 
 def neighbourhoods(rows: DataFrame, index: MultiIndex) -> DataFrame:
-    """Group rows of ``id`` and ``signature`` (an array) so that any two within the radius share a group.
+    """Group stored rows of ``id`` and ``signature`` (an array) so that any two within the radius share one.
 
     Returns the rows without their signature, once for each group they are in, named by its least id in ``pivot``.
     A group is the union of the index buckets with that least id, so rows that meet in many buckets meet in few
@@ -65,10 +67,15 @@ def neighbourhoods(rows: DataFrame, index: MultiIndex) -> DataFrame:
     carried = [name for name in rows.columns if name != "signature"]
     probes = F.expr(array_of(array_of(map(str, kept)) for kept in positions))
     symbols = [F.col("signature")[F.col("_kept")[place]] for place in range(len(positions[0]))]
-    entries = rows.select("*", F.posexplode(probes).alias("_probe", "_kept")).select(
-        F.xxhash64("_probe", *symbols).alias("_key"), *carried
-    )
-    buckets = entries.groupBy("_key").agg(F.min("id").alias("pivot"), F.max("id").alias("_last"))
+
+    def entries(signed: DataFrame) -> DataFrame:
+        probed = signed.select("*", F.posexplode(probes).alias("_probe", "_kept"))
+        return probed.select(F.xxhash64("_probe", *symbols).alias("_key"), *carried)
+
+    # A task sized by its input would hold far more keys than fit into memory.
+    tasks = max(ceil(rows.count() * len(positions) / _KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    buckets = entries(rows.repartition(tasks, "id")).groupBy("_key")
+    buckets = buckets.agg(F.min("id").alias("pivot"), F.max("id").alias("_last"))
     # Stored, because Spark splits a hot join partition only if the other side comes straight from a shuffle.
     shared = stored(buckets.where("pivot < _last").drop("_last"))
-    return entries.join(shared, "_key").select("pivot", *carried).distinct()
+    return entries(rows).join(shared, "_key").select("pivot", *carried).distinct()
