@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import LONG_TEXT, documents, edited, prose, rows_of, with_clashing_columns
 from tests.support import table, tuples
+from vanewatch.llm import near_dedup
 from vanewatch.llm.components import connected_components
 from vanewatch.llm.hamming import MultiIndex, neighbourhoods
 from vanewatch.llm.minhash import MinHash
@@ -56,6 +57,19 @@ def test_components_equal_brute_force_however_neighbourhoods_are_cut(spark, as_a
     assert tuples(near_duplicates(documents(spark, texts), block_documents=block)) == brute_force(texts)
 
 
+def test_a_large_group_is_not_compared_with_itself_even_if_its_pivot_stays_outside(spark, monkeypatch):
+    base, tile_rows, deal = prose(1, 200), [], near_dedup._tiles_across_blocks
+
+    def counted(crowd):
+        tile_rows.append(deal(crowd).count())
+        return deal(crowd)
+
+    monkeypatch.setattr(near_dedup, "_tiles_across_blocks", counted)
+    texts = [f"{base} {prose(2, 70)}", *(edited(base, 1, number) for number in range(1000))]
+    found = near_duplicates(documents(spark, texts), block_documents=40)
+    assert tuples(found.groupBy("component_id").count()) == [(0, 1), (1, 1000)] and tile_rows[0] < 2 * len(texts)
+
+
 def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
     words = prose(4, 45).split()
     texts = [" ".join(words[:34]), " ".join(words[:44]), " ".join(reversed(words[11:])), " ".join(reversed(words))]

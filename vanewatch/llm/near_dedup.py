@@ -2,10 +2,10 @@
 
 1. One scan signs every text. Texts with the same set of shingles go on as one representative.
 2. The multi-index groups representatives into neighbourhoods; any two within its radius share one.
-3. Neighbourhoods are cut into blocks of bounded size. A task compares the signatures of a block, confirms close
-   pairs on their full sets, and returns a spanning forest instead of the pairs.
-4. Where a neighbourhood has several blocks, those of its documents that may still link two components meet
-   across blocks. A large group of copies is one component by then and is not compared with itself.
+3. Each document first visits one of its neighbourhoods, cut into blocks of bounded size. A task compares the
+   signatures of a block, confirms close pairs on their full sets, and returns a spanning forest instead of pairs.
+4. Groups of copies are single components by then, and are not compared with themselves again. In the
+   neighbourhoods that still hold several components, all members of different ones meet, two blocks at a time.
 
 No bucket is capped and no pair within the radius is skipped. Work grows faster than the input only in the last
 step, with the number of documents that share most of their shingles with a large group without being linked to it.
@@ -13,7 +13,7 @@ step, with the number of documents that share most of their shingles with a larg
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.llm.batches import text_function, text_of
@@ -25,7 +25,7 @@ from vanewatch.llm.steps import stored
 BLOCK_DOCUMENTS = 256
 # A longer text takes the room of several documents in a block.
 _SHINGLES_PER_PLACE = 2_000
-# Up to this many blocks, copying a text to all its tiles costs less than shuffling its shingles to rule it out.
+# With this many blocks outside the largest component, tiles still cost less than shuffling shingles to avoid them.
 _FEW_BLOCKS = 4
 # Half a million rows at most. With far more ids than bits the bitmap stops helping, but never loses a row.
 _BITMAP_BITS = 1 << 25
@@ -52,7 +52,9 @@ def near_duplicates(
     distinct = stored(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("id").alias("id")))
 
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents))
-    members = stored(neighbourhoods(distinct.select("id", places.alias("places"), "signature"), minhash.index))
+    members = neighbourhoods(distinct.select("id", places.alias("places"), "signature"), minhash.index)
+    visits = (F.col("pivot") == F.min("pivot").over(Window.partitionBy("id"))) | (F.col("pivot") == F.col("id"))
+    members = stored(members.withColumn("visits", visits))
     candidates = stored(_with_ids_of(texts, members).distinct())
     similar = _links(members, candidates, minhash, block_documents)
 
@@ -85,23 +87,40 @@ def _with_ids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     """Links that connect every pair of near duplicates that shares a neighbourhood."""
-    cuts = stored(members.groupBy("pivot").agg(F.ceil(F.sum("places") / block).alias("blocks")))
-    # The pivot joins every block, which ties together the blocks of a group of copies.
-    own_blocks = F.when(F.col("id") == F.col("pivot"), _up_to(F.col("blocks"))).otherwise(F.array(_block("blocks")))
-    tiles = members.join(cuts, "pivot").select("id", "pivot", F.explode(own_blocks).alias("tile"))
-    within = _link_tiles(tiles.withColumn("component", F.col("id")), texts, minhash)
-
-    split = cuts.where("blocks > 1")
-    if split.isEmpty():
-        return within
-    known = connected_components(within)
-    crowd = members.join(split, "pivot").join(known, "id", "left")
-    crowd = stored(crowd.withColumn("component", F.coalesce("component", "id")))
-    large = F.col("blocks") > _FEW_BLOCKS
-    if not split.where(large).isEmpty():
+    cuts = members.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(F.col("visits"), F.col("places"))) / block).alias("blocks"),
+        F.count_if("visits").alias("visitors"),
+        F.count("*").alias("members"),
+    )
+    cuts = stored(cuts)
+    # Where one block is not enough, everyone visits two of half the size. That ties together the blocks of a group
+    # of copies, even if its pivot is only a distant relative.
+    halves = 4 * F.col("blocks")
+    two_blocks = F.array_distinct(F.array(_block(halves, draw=1), _block(halves, draw=2)))
+    own_blocks = F.when(F.col("blocks") > 1, two_blocks).otherwise(F.lit([0]))
+    visitors = members.where("visits").join(cuts.where("visitors > 1"), "pivot")
+    tiles = visitors.select("id", F.col("id").alias("component"), "pivot", F.explode(own_blocks).alias("tile"))
+    known = connected_components(_link_tiles(tiles, texts, minhash))
+
+    unfinished = members.join(cuts.where("blocks > 1 OR visitors < members"), "pivot", "left_semi")
+    labelled = unfinished.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    crowd, large = _still_divided(labelled, block), F.col("minor_blocks") > _FEW_BLOCKS
+    if not crowd.where(large).isEmpty():
         unsettled = crowd.where(large).join(_settled(crowd.where(large), texts, minhash), "id", "left_anti")
-        crowd = stored(unsettled.unionByName(crowd.where(~large)))
-    return known.union(stored(_link_tiles(_tiles_across_blocks(crowd, block), texts, minhash)))
+        crowd = _still_divided(unsettled.unionByName(crowd.where(~large)), block)
+    return known.union(stored(_link_tiles(_tiles_across_blocks(crowd), texts, minhash)))
+
+
+def _still_divided(members: DataFrame, block: int) -> DataFrame:
+    """The neighbourhoods of several components, with the ``largest`` and the blocks that it and the rest fill."""
+    members = stored(members.select("pivot", "id", "places", "component"))
+    parts = members.groupBy("pivot", "component").agg(F.sum("places").alias("places"))
+    cuts = parts.groupBy("pivot").agg(
+        F.max(F.struct("places", "component"))["component"].alias("largest"),
+        F.ceil(F.max("places") / block).alias("major_blocks"),
+        F.ceil((F.sum("places") - F.max("places")) / block).alias("minor_blocks"),
+    )
+    return stored(members.join(stored(cuts.where("minor_blocks > 0")), "pivot"))
 
 
 def _settled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -125,34 +144,32 @@ def _settled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     return sizes.where("texts = 1").join(counts, "id").where(too_few_shared).select("id")
 
 
-def _tiles_across_blocks(crowd: DataFrame, block: int) -> DataFrame:
+def _tiles_across_blocks(crowd: DataFrame) -> DataFrame:
     """Deal each neighbourhood into tiles of two blocks, so that any two members of different components meet.
 
     The largest component has blocks of its own, numbered after the others, and these do not meet each other.
     """
-    parts = crowd.groupBy("pivot", "component").agg(F.sum("places").alias("places"))
-    cuts = parts.groupBy("pivot").agg(
-        F.max(F.struct("places", "component"))["component"].alias("largest"),
-        F.ceil(F.max("places") / block).alias("major_blocks"),
-        F.ceil((F.sum("places") - F.max("places")) / block).alias("minor_blocks"),
-    )
-    in_largest, minor = F.col("component") == F.col("largest"), F.col("minor_blocks")
-    own = F.when(in_largest, minor + _block("major_blocks")).otherwise(_block("minor_blocks"))
-    partners = _up_to(F.when(in_largest, minor).otherwise(minor + F.col("major_blocks")))
+    in_largest, minor, major = F.col("component") == F.col("largest"), F.col("minor_blocks"), F.col("major_blocks")
+    own = F.when(in_largest, minor + _block(major)).otherwise(_block(minor))
+    partners = _up_to(F.when(in_largest, minor).otherwise(minor + major))
+    tile = F.least("own", "other") * (minor + major) + F.greatest("own", "other")
     return (
-        crowd.join(stored(cuts.where(minor > 0)), "pivot")
-        .select("id", "component", "pivot", own.alias("own"), F.explode(partners).alias("other"))
+        crowd.select("*", own.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
-        .select("id", "component", "pivot", F.sort_array(F.array("own", "other")).alias("tile"))
+        .select("id", "component", "pivot", tile.alias("tile"))
     )
 
 
 def _link_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    return tiles.join(texts, "id").groupBy("pivot", "tile").applyInArrow(lambda tile: minhash.link(tile), LINK_SCHEMA)
+    # The tiles of a neighbourhood go to consecutive tasks; hashing would give some tasks several and others none.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("pivot") + F.col("tile"), F.lit(tasks)).cast("int")
+    dealt = tiles.join(texts, "id").withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "pivot", "tile").applyInArrow(lambda tile: minhash.link(tile), LINK_SCHEMA)
 
 
-def _block(count: str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "id"), F.col(count))
+def _block(count: Column, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("pivot", "id", F.lit(draw)), count)
 
 
 def _up_to(count: Column) -> Column:
