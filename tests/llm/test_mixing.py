@@ -57,6 +57,14 @@ def test_the_seed_and_not_the_partitioning_decides(spark):
     assert tuples(MIX.shares(docs.repartition(7))) == first != tuples(replace(MIX, seed=1).shares(docs))
 
 
+def test_documents_without_ids_spread_over_the_shards_and_are_picked_alike_in_any_order(spark):
+    rows = [(None, f"w{number} " * 10, "a") for number in range(600)]
+    docs, half = table(spark, SCHEMA, rows), replace(MIX, budget=0.5)
+    sizes = half._sized(docs).drop("row")
+    assert max(tuples(half._taken(sizes, sizes).groupBy("shard").count(), "count")) < (60,)
+    assert tuples(half.documents(docs), "text") == tuples(half.documents(table(spark, SCHEMA, rows[::-1])), "text")
+
+
 def test_the_mix_has_each_document_as_often_as_it_is_taken(spark):
     docs = with_clashing_columns(corpus(spark))
     mixed = MIX.documents(docs)

@@ -104,6 +104,8 @@ class Mix:
             # In this form the null source sorts last and joins like the others.
             F.struct(name.isNull().alias("missing"), name.alias("name")).alias("source"),
             word_count(self.text_column).alias("size"),
+            # With the text in it, documents that share an id or lack one still spread over the shards.
+            F.xxhash64(self.id_column, self.text_column).alias("draw"),
         )
 
     def _weight(self) -> Column:
@@ -137,7 +139,7 @@ class Mix:
     def _taken(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         """``rows`` with the words taken from each; ``sizes`` is the same without the documents themselves."""
         sources = stored(self._sources(sizes))
-        shard = F.pmod(F.xxhash64(F.lit(self.seed), "id"), F.col("shards"))
+        shard = F.pmod(F.xxhash64(F.lit(self.seed), "draw"), F.col("shards"))
         shards = (
             sizes.join(sources, "source")
             .groupBy("source", "source_blocks", shard.alias("shard"))
@@ -145,7 +147,7 @@ class Mix:
         )
         quotas = stored(sainte_lague(shards, "shard", "ring", "source_blocks", ["source"]).drop("source_blocks"))
 
-        in_ring = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(self.seed)), "id", "size")
+        in_ring = Window.partitionBy("source", "shard").orderBy(F.xxhash64("draw", F.lit(self.seed)), "id", "size")
         offset = F.sum("size").over(in_ring.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
         placed = rows.join(sources, "source").withColumn("shard", shard).withColumn("offset", offset)
 
