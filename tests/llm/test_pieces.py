@@ -55,6 +55,29 @@ def test_unigram_paths_score_as_high_as_those_of_the_library(serialised, byte_fa
         assert sum(map(library.get_score, ours)) == sum(map(library.get_score, theirs))
 
 
+@pytest.mark.parametrize(
+    ("model_type", "symbols"),
+    [("BPE", ["<turn>", "<turn>user", "[mask]", "\n\n", "abab", "baba"]), ("UNIGRAM", ["<turn>", "[mask]"])],
+)
+def test_user_defined_symbols_stay_whole_as_in_the_library(serialised, model_type, symbols):
+    # The public vocabulary with markers that are made up for the test.
+    proto, chance = ModelProto.FromString(serialised), random.Random(0)
+    proto.trainer_spec.model_type = model_type
+    if model_type == "UNIGRAM":
+        for piece in proto.pieces:
+            piece.score = -chance.uniform(2, 16)
+    for symbol in symbols:
+        proto.pieces.add(piece=symbol, type="USER_DEFINED")
+    parts = [*symbols, "<turn", "user", " the", "mask]", " é", "\n", "🫠"]
+    texts = ["".join(chance.choices(parts, k=number % 12)) for number in range(1000)]
+    extended = proto.SerializeToString()
+    library, model = SentencePieceProcessor(model_proto=extended), PieceModel(extended)
+    found = model.encode_batch(pa.array(texts))
+    assert found.to_pylist() == library.encode(texts) and model.decode_batch(found).to_pylist() == texts
+    assert set(found.flatten().to_pylist()) >= set(map(library.piece_to_id, symbols))
+    assert model.encode_batch(pa.array([None, ""])).to_pylist() == [None, []]
+
+
 def test_any_ids_decode_as_in_the_library(serialised, model):
     chance = random.Random(0)
     lists = [[chance.randrange(chance.choice([4, 300, 32_000])) for _ in range(number % 9)] for number in range(3000)]

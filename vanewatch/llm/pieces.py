@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +23,7 @@ _SPACE_MARK = "▁"
 # A control piece has no text but keeps the bytes around it apart. Like 0xFE, this byte is never valid UTF-8.
 _CONTROL_MARK = b"\xff"
 _STRAY_BYTES = {**dict.fromkeys(range(0xDC80, 0xDCFF), 0xFFFD), 0xDCFF: None}
+_SYMBOL_SCORE = -0.1
 _PAIR_BITS = 20
 _SLICE_BYTES = 1 << 22
 _IDS_AT_ONCE = 1 << 21
@@ -39,11 +42,19 @@ class PieceModel:
         spec, kinds = model.trainer_spec, model.SentencePiece
         if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
             raise ValueError("only unigram and byte-pair models with spaces before their words are supported")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
-        ids = {piece.piece: number for number, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL}
+        if any(piece.type == kinds.UNUSED for piece in model.pieces):
+            raise ValueError("models with unused pieces are not supported")
+        ids, symbols = (
+            {piece.piece: number for number, piece in enumerate(model.pieces) if piece.type == kind}
+            for kind in (kinds.NORMAL, kinds.USER_DEFINED)
+        )
         self._library = SentencePieceProcessor(model_proto=serialised)
         scores = np.array([piece.score for piece in model.pieces])
+        # A unigram model lets user-defined symbols compete at next to no cost. A byte-pair model cuts them out first.
+        if spec.model_type == spec.UNIGRAM:
+            scores[list(symbols.values())] = _SYMBOL_SCORE
+            ids, symbols = ids | symbols, {}
+        self._symbols = symbols
         self._segmenter = Segmenter.of(ids, scores, self._library.unk_id(), spec.model_type == spec.BPE)
 
         self._in_a_piece = np.zeros(1 << _PAIR_BITS, bool)
@@ -99,6 +110,9 @@ class PieceModel:
         cuts = np.ones(len(points) + 1, bool)
         cuts[1:-1] = ~self._in_a_piece[_pair_slots(points)]
         cuts[text_offsets] = True
+        for start, stop in self._symbol_spans(normalised, text_offsets):
+            cuts[start:stop] = False
+            cuts[start] = cuts[stop] = True
         word_offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(word_offsets * points.itemsize), pa.py_buffer(points)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_offsets) - 1, buffers).dictionary_encode()
@@ -126,11 +140,28 @@ class PieceModel:
         restored = pc.equal(self.decode_batch(ids), texts).fill_null(True)
         return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
 
+    def _symbol_spans(self, texts: Sequence[str], offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where user-defined symbols stand in the texts laid end to end: the leftmost first, and then the longest."""
+        if self._symbols:
+            pattern = re.compile("|".join(map(re.escape, sorted(self._symbols, key=len, reverse=True))))
+            for text, offset in zip(texts, offsets.tolist()):
+                yield from ((offset + found.start(), offset + found.end()) for found in pattern.finditer(text))
+
+    def _mark_symbols(self, marks: np.ndarray, words: pa.Array, sizes: np.ndarray) -> None:
+        """Make one piece of each word that is a user-defined symbol."""
+        spellings = pa.array([symbol.encode("utf-32-le") for symbol in self._symbols], words.type)
+        which = pc.index_in(words, spellings).fill_null(-1).to_numpy()
+        whole, offsets = np.flatnonzero(which >= 0), offsets_of(sizes)
+        marks[ranges(offsets[whole], sizes[whole])] = -1
+        marks[offsets[whole + 1] - 1] = np.fromiter(self._symbols.values(), np.int32)[which[whole]]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of words given in UTF-32, with byte pieces for the characters that the vocabulary lacks."""
         sizes = pc.binary_length(words).to_numpy() // 4
         points = np.frombuffer(words.buffers()[2] or b"", np.uint32, int(sizes.sum()))
         marks = self._segmenter.segment(points, sizes)
+        if self._symbols:
+            self._mark_symbols(marks, words, sizes)
         counts = (marks >= 0).astype(np.int64)
         strange = np.flatnonzero((marks == self._segmenter.unknown) & bool(self._byte_ids))
         counts[strange] = 1 + np.searchsorted([0x80, 0x800, 0x10000], points[strange], side="right")
