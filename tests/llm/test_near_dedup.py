@@ -15,6 +15,7 @@ from vanewatch.llm.components import connected_components
 from vanewatch.llm.hamming import MultiIndex, neighbourhoods
 from vanewatch.llm.minhash import MinHash
 from vanewatch.llm.near_dedup import drop_near_duplicates, near_duplicates
+from vanewatch.llm.overlap_bounds import with_possible_partner
 
 
 def shingles(text):
@@ -57,14 +58,60 @@ def test_components_equal_brute_force_however_neighbourhoods_are_cut(spark, as_a
     assert tuples(near_duplicates(documents(spark, texts), block_documents=block)) == brute_force(texts)
 
 
-def test_a_large_group_is_not_compared_with_itself_even_if_its_pivot_stays_outside(spark, monkeypatch):
-    base, tile_rows, deal = prose(1, 200), [], near_dedup._tiles_across_blocks
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Receives the number of rows that are dealt out for comparisons across blocks."""
+    counts, deal = [], near_dedup._tiles_across_blocks
 
     def counted(crowd):
-        tile_rows.append(deal(crowd).count())
+        counts.append(deal(crowd).count())
         return deal(crowd)
 
     monkeypatch.setattr(near_dedup, "_tiles_across_blocks", counted)
+    return counts
+
+
+def test_crowds_just_below_the_threshold_are_not_compared_pair_by_pair(spark, tile_rows):
+    stem, template, original = prose(1, 160), prose(2, 160), prose(3, 200)
+    two_families = [f"{stem} {prose(4 + number // 300, 35)} copy{number}" for number in range(600)]
+    pages = [f"{template} {prose(1000 + number, 35)}" for number in range(300)]
+    family = [f"{original} copy{number}" for number in range(300)]
+    fringe = [f"{' '.join(original.split()[:165])} {prose(2000 + number, 35)}" for number in range(300)]
+    texts = [*two_families, *pages, *family, *fringe]
+    found = tuples(near_duplicates(documents(spark, texts), block_documents=20), "doc_id", "component_id")
+    expected = [*[0] * 300, *[300] * 300, *range(600, 900), *[900] * 300, *range(1200, 1500)]
+    assert found == list(enumerate(expected))
+    assert tile_rows[0] < len(texts)
+
+
+def test_the_bounds_keep_both_ends_of_every_link(spark, as_at_scale):
+    chance, members = random.Random(3), []
+    for pivot in range(150):
+        common = range(pivot * 100, pivot * 100 + chance.randint(3, 40))
+        for _ in range(chance.randint(2, 8)):
+            # Some ids come up twice, with different sets.
+            member = pivot * 100 + chance.randrange(12)
+            private = [-chance.getrandbits(60) for _ in range(chance.randrange(7))]
+            members.append((pivot, member, member - member % 2, {*common[chance.randrange(3) :], *private}))
+    crowd = {(pivot, member, component, pivot * 100) for pivot, member, component, _ in members}
+    sets = [(member, component, list(own)) for _, member, component, own in members]
+    kept = with_possible_partner(
+        table(spark, "pivot long, id long, component long, largest long", crowd),
+        table(spark, "id long, component long, shingles array<long>", sets),
+        percent=75,
+    )
+    linked = {
+        (member,)
+        for (_, left, one, ours), (_, right, other, theirs) in combinations(members, 2)
+        if one != other and 100 * len(ours & theirs) >= 75 * len(ours | theirs)
+        for member in (left, right)
+    }
+    found = tuples(kept, "id")
+    assert linked <= set(found) and len(set(found)) == len(found) < 1.2 * len(linked) < len(crowd)
+
+
+def test_a_large_group_is_not_compared_with_itself_even_if_its_pivot_stays_outside(spark, tile_rows):
+    base = prose(1, 200)
     texts = [f"{base} {prose(2, 70)}", *(edited(base, 1, number) for number in range(1000))]
     found = near_duplicates(documents(spark, texts), block_documents=40)
     assert tuples(found.groupBy("component_id").count()) == [(0, 1), (1, 1000)] and tile_rows[0] < 2 * len(texts)

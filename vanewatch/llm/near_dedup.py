@@ -4,11 +4,12 @@
 2. The multi-index groups representatives into neighbourhoods; any two within its radius share one.
 3. Each document first visits one of its neighbourhoods, cut into blocks of bounded size. A task compares the
    signatures of a block, confirms close pairs on their full sets, and returns a spanning forest instead of pairs.
-4. Groups of copies are single components by then, and are not compared with themselves again. In the
-   neighbourhoods that still hold several components, all members of different ones meet, two blocks at a time.
+4. Groups of copies are single components by then, and are not compared with themselves again. Members of large
+   neighbourhoods leave if counts of shared shingles prove that they can gain no link (``overlap_bounds``).
+5. Where a neighbourhood still holds several components, the members of different ones meet, two blocks at a time.
 
-No bucket is capped and no pair within the radius is skipped. Work grows faster than the input only in the last
-step, with the number of documents that share most of their shingles with a large group without being linked to it.
+No bucket is capped and no link within the radius is lost. Work can grow faster than the input only in the last
+step, with the documents that consist almost wholly of shingles of other components yet are similar to none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from vanewatch.llm.batches import text_function, text_of
 from vanewatch.llm.components import LINK_SCHEMA, connected_components
 from vanewatch.llm.hamming import neighbourhoods
 from vanewatch.llm.minhash import SKETCH_TYPE, MinHash
+from vanewatch.llm.overlap_bounds import with_possible_partner
 from vanewatch.llm.steps import stored
 
 BLOCK_DOCUMENTS = 256
@@ -106,8 +108,8 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -
     labelled = unfinished.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     crowd, large = _still_divided(labelled, block), F.col("minor_blocks") > _FEW_BLOCKS
     if not crowd.where(large).isEmpty():
-        unsettled = crowd.where(large).join(_settled(crowd.where(large), texts, minhash), "id", "left_anti")
-        crowd = _still_divided(unsettled.unionByName(crowd.where(~large)), block)
+        linkable = _still_linkable(crowd.where(large), texts, minhash)
+        crowd = _still_divided(linkable.unionByName(crowd.where(~large)), block)
     return known.union(stored(_link_tiles(_tiles_across_blocks(crowd), texts, minhash)))
 
 
@@ -123,25 +125,12 @@ def _still_divided(members: DataFrame, block: int) -> DataFrame:
     return stored(members.join(stored(cuts.where("minor_blocks > 0")), "pivot"))
 
 
-def _settled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Ids that can gain no link, because too many of their shingles occur in no other component of the crowd.
-
-    This takes out, in linear time, the documents that meet in large buckets only because they share boilerplate.
-    """
-    sets = texts.join(crowd.select("id", "component").distinct(), "id").select(
-        "id", "component", text_function(minhash.shingle_lists, "array<long>")("text").alias("shingles")
-    )
-    sets = stored(sets)
-    holders = sets.select("id", "component", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    # Crediting a shingle to its first and last holder only may count too few, which errs on the safe side.
-    private = holders.agg(
-        (F.min("component") == F.max("component")).alias("private"),
-        F.array_distinct(F.array(F.min("id"), F.max("id"))).alias("ids"),
-    ).where("private")
-    counts = private.select(F.explode("ids").alias("id")).groupBy("id").count()
-    sizes = sets.groupBy("id").agg(F.max(F.size("shingles")).alias("size"), F.count("*").alias("texts"))
-    too_few_shared = 100 * (F.col("size") - F.col("count")) < minhash.percent * F.col("size").cast("long")
-    return sizes.where("texts = 1").join(counts, "id").where(too_few_shared).select("id")
+def _still_linkable(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The crowd without the members whose counts of shared shingles rule out any further link."""
+    shingles = text_function(minhash.shingle_lists, "array<long>")("text")
+    holders = texts.join(crowd.select("id", "component").distinct(), "id")
+    sets = stored(holders.select("id", "component", shingles.alias("shingles")))
+    return with_possible_partner(crowd, sets, minhash.percent)
 
 
 def _tiles_across_blocks(crowd: DataFrame) -> DataFrame:
