@@ -15,7 +15,7 @@ from vanewatch.llm.components import connected_components
 from vanewatch.llm.hamming import MultiIndex, neighbourhoods
 from vanewatch.llm.minhash import MinHash
 from vanewatch.llm.near_dedup import drop_near_duplicates, near_duplicates
-from vanewatch.llm.overlap_bounds import with_possible_partner
+from vanewatch.llm.overlap_bounds import by_rare_shingles, with_possible_partner
 
 
 def shingles(text):
@@ -110,6 +110,36 @@ def test_the_bounds_keep_both_ends_of_every_link(spark, as_at_scale):
     assert linked <= set(found) and len(set(found)) == len(found) < 1.2 * len(linked) < len(crowd)
 
 
+def test_pages_of_a_template_and_shared_passages_are_not_compared_pair_by_pair(spark, tile_rows):
+    chance, template, passages = random.Random(0), prose(1, 90), [prose(10 + number, 30) for number in range(150)]
+    texts = [" ".join([template, *chance.sample(passages, 2)]) for _ in range(700)]
+    expected = brute_force(texts)
+    assert tuples(near_duplicates(documents(spark, texts), block_documents=20)) == expected
+    assert not all(kept for *_, kept in expected) and tile_rows[0] < 10 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_similar_sets_share_a_rare_shingle(spark, as_at_scale, percent):
+    chance, members = random.Random(4), []
+    for family in range(100):
+        common = range(family * 20, family * 20 + chance.randint(1, 30))
+        for _ in range(6):
+            # Some ids come up twice, with the same or with different sets.
+            member, own = family * 100 + chance.randrange(12), {each for each in common if chance.random() < 0.9}
+            members.append((member, member - member % 2, own | {-chance.getrandbits(60) for _ in range(member % 3)}))
+    rows = [(member, component, list(own)) for member, component, own in members]
+    groups = {member: set() for member, *_ in members}
+    found = by_rare_shingles(table(spark, "id long, component long, shingles array<long>", rows), percent)
+    for pivot, member in tuples(found, "pivot", "id"):
+        groups[member].add(pivot)
+    links = [
+        (left, right)
+        for (left, one, ours), (right, other, theirs) in combinations(members, 2)
+        if one != other and ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
+    ]
+    assert links and all(groups[left] & groups[right] for left, right in links)
+
+
 def test_a_large_group_is_not_compared_with_itself_even_if_its_pivot_stays_outside(spark, tile_rows):
     base = prose(1, 200)
     texts = [f"{base} {prose(2, 70)}", *(edited(base, 1, number) for number in range(1000))]

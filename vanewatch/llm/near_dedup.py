@@ -5,11 +5,12 @@
 3. Each document first visits one of its neighbourhoods, cut into blocks of bounded size. A task compares the
    signatures of a block, confirms close pairs on their full sets, and returns a spanning forest instead of pairs.
 4. Groups of copies are single components by then, and are not compared with themselves again. Members of large
-   neighbourhoods leave if counts of shared shingles prove that they can gain no link (``overlap_bounds``).
+   neighbourhoods leave if counts of shared shingles prove that they can gain no link, and what is still large is
+   broken up by its rarest shingles (``overlap_bounds``).
 5. Where a neighbourhood still holds several components, the members of different ones meet, two blocks at a time.
 
 No bucket is capped and no link within the radius is lost. Work can grow faster than the input only in the last
-step, with the documents that consist almost wholly of shingles of other components yet are similar to none.
+step, with documents whose rarest shingles are still frequent in other components, and that are similar to none.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from vanewatch.llm.batches import text_function, text_of
 from vanewatch.llm.components import LINK_SCHEMA, connected_components
 from vanewatch.llm.hamming import neighbourhoods
 from vanewatch.llm.minhash import SKETCH_TYPE, MinHash
-from vanewatch.llm.overlap_bounds import with_possible_partner
+from vanewatch.llm.overlap_bounds import by_rare_shingles, with_possible_partner
 from vanewatch.llm.steps import stored
 
 BLOCK_DOCUMENTS = 256
@@ -106,10 +107,7 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -
 
     unfinished = members.join(cuts.where("blocks > 1 OR visitors < members"), "pivot", "left_semi")
     labelled = unfinished.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    crowd, large = _still_divided(labelled, block), F.col("minor_blocks") > _FEW_BLOCKS
-    if not crowd.where(large).isEmpty():
-        linkable = _still_linkable(crowd.where(large), texts, minhash)
-        crowd = _still_divided(linkable.unionByName(crowd.where(~large)), block)
+    crowd = _thinned(_still_divided(labelled, block), texts, minhash, block)
     return known.union(stored(_link_tiles(_tiles_across_blocks(crowd), texts, minhash)))
 
 
@@ -125,12 +123,34 @@ def _still_divided(members: DataFrame, block: int) -> DataFrame:
     return stored(members.join(stored(cuts.where("minor_blocks > 0")), "pivot"))
 
 
-def _still_linkable(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The crowd without the members whose counts of shared shingles rule out any further link."""
+def _thinned(crowd: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -> DataFrame:
+    """Neighbourhoods that hold the same links as those of ``crowd``, with the large ones shrunk or broken up."""
+    large = F.col("minor_blocks") > _FEW_BLOCKS
+    if crowd.where(large).isEmpty():
+        return crowd
     shingles = text_function(minhash.shingle_lists, "array<long>")("text")
-    holders = texts.join(crowd.select("id", "component").distinct(), "id")
+    holders = texts.join(crowd.where(large).select("id", "component").distinct(), "id")
     sets = stored(holders.select("id", "component", shingles.alias("shingles")))
-    return with_possible_partner(crowd, sets, minhash.percent)
+    linkable = with_possible_partner(crowd.where(large), sets, minhash.percent)
+    crowd = _still_divided(linkable.unionByName(crowd.where(~large)), block)
+    if crowd.where(large).isEmpty():
+        return crowd
+
+    remaining = stored(crowd.where(large).groupBy("id").agg(F.max("places").alias("places")))
+    groups = by_rare_shingles(sets.join(remaining, "id", "left_semi"), minhash.percent).join(remaining, "id")
+    # The new groups also replace every small neighbourhood that has no other members.
+    others = crowd.join(stored(crowd.join(remaining, "id", "left_anti").select("pivot").distinct()), "pivot")
+    regrouped = _still_divided(groups.unionByName(others, allowMissingColumns=True), block)
+    # Either grouping gives every link. Rare shingles make the smaller groups unless the vocabulary is tiny.
+    return min(crowd, regrouped, key=_places_dealt)
+
+
+def _places_dealt(crowd: DataFrame) -> int:
+    return crowd.agg(F.sum(F.col("places") * _partner_blocks())).first()[0] or 0
+
+
+def _partner_blocks() -> Column:
+    return F.expr("minor_blocks + if(component = largest, 0, major_blocks)")
 
 
 def _tiles_across_blocks(crowd: DataFrame) -> DataFrame:
@@ -140,7 +160,7 @@ def _tiles_across_blocks(crowd: DataFrame) -> DataFrame:
     """
     in_largest, minor, major = F.col("component") == F.col("largest"), F.col("minor_blocks"), F.col("major_blocks")
     own = F.when(in_largest, minor + _block(major)).otherwise(_block(minor))
-    partners = _up_to(F.when(in_largest, minor).otherwise(minor + major))
+    partners = F.sequence(F.lit(0), _partner_blocks() - 1)
     tile = F.least("own", "other") * (minor + major) + F.greatest("own", "other")
     return (
         crowd.select("*", own.alias("own"), F.explode(partners).alias("other"))
@@ -159,7 +179,3 @@ def _link_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
 
 def _block(count: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "id", F.lit(draw)), count)
-
-
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)

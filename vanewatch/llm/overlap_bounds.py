@@ -4,11 +4,14 @@ Pages built on one template, two large families of copies, and the heavily edite
 the index without being similar enough. A shingle that only one component holds is in no intersection between
 components, but in the union. Counting such shingles bounds a document's similarity to a whole class of partners at
 once, so no pairs are formed and no link is lost.
+
+Pages that combine a template with passages found on a few other pages have no such shingles. They are told apart by
+prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao et al., 2008): similar sets share one of their rarest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanewatch.llm.steps import stored
@@ -43,13 +46,41 @@ def with_possible_partner(crowd: DataFrame, sets: DataFrame, percent: int) -> Da
     return members.join(partners, "pivot").where(F.exists("partners", within_reach)).select(*crowd.columns).distinct()
 
 
+def by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Group ``sets`` so that any two of different components that are ``percent`` similar share a group.
+
+    Returns ``id`` and ``component`` once for each group they are in, named by its least id in ``pivot``.
+
+    The rarest shingle of an intersection has all the others behind it, in both sets. So a set is indexed only by the
+    shingles with enough behind them, and a bucket counts only if one member has enough to be the smaller of a pair.
+    """
+    most_frequent_first = Window.partitionBy("id", "size").orderBy(F.desc("holders"), "shingle")
+    ranked = _shared_shingles(sets).withColumn("most_common", F.dense_rank().over(most_frequent_first).cast("long"))
+    size, most_common = F.col("size"), F.col("most_common")
+    as_larger, as_smaller = (100 * most_common >= percent * union for union in (size, 2 * size - most_common))
+    entries = stored(ranked.where(as_larger).select("shingle", "id", "component", as_smaller.alias("as_smaller")))
+    useful = F.bool_or("as_smaller") & _several_components()
+    buckets = entries.groupBy("shingle").agg(F.min("id").alias("pivot"), useful.alias("useful"))
+    return entries.join(stored(buckets.where("useful")), "shingle").select("pivot", "id", "component").distinct()
+
+
 def _shared_counts(sets: DataFrame) -> DataFrame:
     """Per ``id`` and ``size`` of a set, how many of its shingles are ``shared`` with another component, if any."""
+    shared = F.least(F.count("*"), F.col("size"))
+    return stored(_shared_shingles(sets).groupBy("id", "size").agg(shared.alias("shared")))
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """A row per set and ``shingle`` that another component holds too, with the number of its ``holders``.
+
+    Sets are known by ``id`` and ``size``. Those equal in both are taken together, which errs on the safe side.
+    """
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     held = sized.select("id", "component", "size", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), _several_components().alias("several"))
     # Stored, so that Spark broadcasts the shingles if they are few, and else can split a frequent one's partition.
-    common = stored(holders.where("several").select("shingle"))
-    # Texts of one id and size are counted together, which errs on the safe side.
-    shared = F.least(F.count("*"), F.col("size"))
-    return stored(held.join(common, "shingle", "left_semi").groupBy("id", "size").agg(shared.alias("shared")))
+    return held.join(stored(counts.where("several").drop("several")), "shingle")
+
+
+def _several_components() -> Column:
+    return F.min("component") < F.max("component")
