@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records
 from vanewatch.llm.pieces import PieceModel
 from vanewatch.llm.queries import PIECE_MODEL, encoded_documents
+from vanewatch.llm.viterbi import Segmenter
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,20 @@ def test_byte_pair_ids_equal_the_library(serialised, model):
     assert model.encode_batch(pa.array(texts)).to_pylist() == expected
 
 
+def test_long_words_of_different_lengths_advance_together(serialised, model, monkeypatch):
+    chance, steps, search = random.Random(0), [], Segmenter._search
+
+    def counted(segmenter, words, transitions):
+        steps.append(words.shape[1])
+        return search(segmenter, words, transitions)
+
+    monkeypatch.setattr(Segmenter, "_search", counted)
+    texts = ["".join(chance.choices("aeinrst", k=length)) for length in range(1, 600)]
+    expected = SentencePieceProcessor(model_proto=serialised).encode(texts)
+    assert model.encode_batch(pa.array(texts)).to_pylist() == expected
+    assert sum(steps) < 10 * len(texts[-1])
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_unigram_paths_score_as_high_as_those_of_the_library(serialised, byte_fallback):
     # The public vocabulary with made-up probabilities.

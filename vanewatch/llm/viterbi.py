@@ -1,7 +1,8 @@
 """Cutting many words into vocabulary pieces at once, by a Viterbi search in NumPy.
 
 Words of equal length advance together, one character at a time. The hashes of all substrings that end there probe
-the sorted keys of the pieces, and a vectorised maximum stores the best last piece as a backpointer.
+the sorted keys of the pieces, and a vectorised maximum stores the best last piece as a backpointer. Long words seldom
+have the same length, so they are padded to that of similar ones; padding changes no backpointer before it.
 
 For a unigram model the best path has the highest sum of piece scores. A byte-pair model has no such sum, but the
 same search finds its result: a sequence of pieces is what merging produces exactly if every two neighbours, merged
@@ -11,7 +12,7 @@ one path remains.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from vanewatch.llm.batches import offsets_of, ranges
 
 _BASE = 0x9E3779B97F4A7C15
 _CELLS_AT_ONCE = 1 << 18
+# Words of over 16 characters are padded by less than a fifth.
+_LENGTHS_PER_DOUBLING = 4
 _VERDICT_BITS = 20
 # What a character outside the vocabulary costs beyond the rarest piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
@@ -148,12 +151,11 @@ class Segmenter:
         """For the code points of words of these sizes: a piece's id at its last character, and -1 elsewhere."""
         transitions = _Transitions(self.merges) if self.merges else None
         starts, marks = offsets_of(sizes), np.empty(len(points), np.int32)
-        by_size = np.argsort(sizes, kind="stable")
-        for words in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1) if len(sizes) else ():
-            size = int(sizes[words[0]])
-            for part in np.array_split(words, min(len(words), len(words) * size // _CELLS_AT_ONCE + 1)):
-                places = ranges(starts[part], sizes[part]).reshape(-1, size)
-                marks[places] = self._trace(self._search(points[places], transitions))
+        for words in _batches(sizes):
+            places, filled = ranges(starts[words], sizes[words]), np.arange(sizes[words[-1]]) < sizes[words, None]
+            padded = np.zeros(filled.shape, points.dtype)
+            padded[filled] = points[places]
+            marks[places] = self._trace(self._search(padded, transitions), sizes[words])[filled]
         return marks
 
     def _search(self, words: np.ndarray, transitions: _Transitions | None) -> np.ndarray:
@@ -177,9 +179,8 @@ class Segmenter:
             best[:, end], last[:, end] = totals[everyone, choice], options[everyone, choice]
         return last
 
-    def _trace(self, last: np.ndarray) -> np.ndarray:
-        marks = np.full(last.shape, -1, np.int32)
-        words, ends = np.arange(len(last)), np.full(len(last), last.shape[1] - 1)
+    def _trace(self, last: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        marks, words = np.full(last.shape, -1, np.int32), np.arange(len(last))
         while len(words):
             marks[words, ends] = pieces = last[words, ends]
             ends = ends - self.lengths[pieces]
@@ -187,6 +188,14 @@ class Segmenter:
         return marks[:, 1:]
 
 
+def _batches(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the words that advance together, the longest last."""
+    by_size = np.argsort(sizes, kind="stable")
+    classes = np.minimum(sizes, np.ceil(_LENGTHS_PER_DOUBLING * np.log2(sizes)))[by_size]
+    for words in np.split(by_size, np.flatnonzero(np.diff(classes)) + 1) if len(sizes) else ():
+        yield from np.array_split(words, min(len(words), len(words) * int(sizes[words[-1]]) // _CELLS_AT_ONCE + 1))
+
+
 def _hash(piece: str) -> int:
     value = 0
     for character in piece:
