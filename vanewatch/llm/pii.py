@@ -1,4 +1,4 @@
-"""Finding personal data by weak supervision. Texts are touched by SQL functions only, and never shuffled.
+"""Finding and redacting personal data by weak supervision. Only SQL functions touch texts, and none is shuffled.
 
 1. One scan finds candidate spans, and format, gazetteer and context labelers vote on each.
 2. Spark counts the patterns of votes over the whole corpus, and expectation-maximisation on those counts estimates
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanewatch.functions.sql import with_columns_once
+from vanewatch.functions.sql import quoted, with_columns_once
 from vanewatch.llm.pii_labelers import CONTEXT_CHARACTERS, DETECTORS, KINDS, LABELERS, Detector
 from vanewatch.llm.steps import stored
 from vanewatch.llm.weak_supervision import fit_label_model, fit_logistic
@@ -76,6 +77,19 @@ def find_personal_data(
     return candidates.select(F.col("id").alias(id_column), F.transform(F.sort_array(accepted), named).alias("spans"))
 
 
+def redact_personal_data(docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    """Every row with all its columns, and each span of :func:`find_personal_data` replaced as in ``[email]``.
+
+    Overlapping spans become one, of the kind that comes first. Texts without spans, null and empty ones included, stay
+    as they are, and the time is linear in a text's length. Repeated rows stay repeated, and no rows give no rows.
+    """
+    packed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    text, spans = F.col("row")[text_column], F.col("spans")
+    redacted = F.when(F.size(spans) > 0, _without_spans(text, spans)).otherwise(text)
+    found = find_personal_data(packed, threshold, id_column="row")
+    return found.select(F.col("row").withField(quoted(text_column), redacted).alias("row")).select("row.*")
+
+
 def candidate_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every row: ``id`` and its ``candidates``, with their offsets, votes and shapes but not their text."""
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -137,7 +151,7 @@ def _candidates(text: Column, number: int, detector: Detector) -> Column:
         )
 
     def place(values: Column, gaps: Column) -> Column:
-        ends = _running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
+        ends = _running(add, F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
         return F.transform(ends, lambda end, i: describe(values[i], F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)), end))
 
     def unless_empty(values: Column) -> Column:
@@ -147,12 +161,30 @@ def _candidates(text: Column, number: int, detector: Detector) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), unless_empty)
 
 
-def _running_sums(amounts: Column) -> Column:
-    """The prefix sums of an array that is not empty, by doubling; appending one at a time would be quadratic."""
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The text around its ordered spans, cut from an array, as every substring would count from the start again."""
+
+    def rebuilt(characters: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, i: Column) -> Column:
+            part = F.concat(between(covered[i], span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= covered[i], part)
+
+        rest = between(F.element_at(covered, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    ends = _running(F.greatest, F.array_prepend(spans["end"], 0))
+    return _let(F.split(text, ""), lambda characters: _let(ends, lambda covered: rebuilt(characters, covered)))
+
+
+def _running(combine: Callable[[Column, Column], Column], amounts: Column) -> Column:
+    """Prefix sums or maxima of an array that is not empty, by doubling; appending one at a time would be quadratic."""
 
-    def doubled(sums: Column, power: Column) -> Column:
+    def doubled(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - reach), F.lit(0))))
 
     return _let(amounts, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, doubled))
 
