@@ -200,3 +200,23 @@ def test_csv_files_in_many_pieces_and_splits_keep_their_headers_and_their_batch(
     assert tuples(raw.read(), "turbine_id", "age_years", "zone") == sorted(expected)
     pieces = raw.read_ledger().groupBy(restored_file_id("file_name"), "batch_no").count()
     assert tuples(pieces, "batch_no", "count") == [(0, 2), (1, 2)]
+
+
+def test_the_batches_of_a_delivery_share_one_file_per_turbine(lake, tmp_path):
+    raw, landing = RawTable(lake, replace(SCADA, max_files_per_batch=1)), tmp_path / "landing"
+    for hour, added in enumerate([{"oil": None}, {"oil": 2}, {"oil": "low", "ice": True}]):
+        land(landing / f"{hour}.json", [reading(hour, turbine, **added) for turbine in "AB"])
+    finish(raw.start(str(landing)))
+    assert len(list(Path(raw.rows.path).rglob("*.parquet"))) == 2
+    columns = [(column.name, column.data_type, column.batch_no) for column in raw.added_columns()]
+    assert columns == [("oil", "bigint", 0), ("ice", "boolean", 2)]
+    stored = raw.read().where("turbine_id = 'A'").select("batch_no", "oil", "ice", "rescued.text")
+    assert tuples(stored) == [(0, None, None, []), (1, 2, None, []), (2, None, True, ["low"])]
+    assert tuples(raw.read([1]), "turbine_id", "event_ts") == [("A", at(1)), ("B", at(1))]
+
+    land(landing / "3.json", [reading(3, "A")])
+    finish(raw.start(str(landing)))
+    before = records(raw.read(), "event_ts", "turbine_id")
+    raw.rows.compact()
+    assert records(raw.read(), "event_ts", "turbine_id") == before and len(before) == 7
+    assert len(list(Path(raw.rows.path).rglob("*.parquet"))) == 2
