@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_same_table, at, table, tuples
 from vanewatch.session import tune
+from vanewatch.sources.batch_table import BatchTable
 from vanewatch.sources.snapshots import export_json
 from vanewatch.sources.storage import Folder, materialize, shared_folder
 
@@ -70,3 +71,15 @@ def test_a_snapshot_reads_back_equal_and_replaces_the_one_before(spark, lake):
     rows = table(spark, "n int, text string, t timestamp, day date, x double, tags array<string>", values)
     export_json(lake, "odd", rows)
     assert_same_table(export_json(lake, "odd", rows).toArrow(), rows.toArrow())
+
+
+def test_the_folders_of_many_keys_are_listed_in_a_task_per_core(spark, lake):
+    context, appended = spark.sparkContext, lake.batch_table("keyed")
+    keys = context.defaultParallelism + 33
+    appended.append(0, spark.range(keys).selectExpr("string(id) AS key", "id"), partition_key="key")
+    session, tracker = spark.newSession(), context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    rows = BatchTable(session, appended.path).read()
+    assert rows.count() == keys
+    (stage,) = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
