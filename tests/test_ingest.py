@@ -17,7 +17,7 @@ from vanewatch.queries.landing import stream_schema_evolution
 from vanewatch.sources.archive import restore_files, restored_file_id
 from vanewatch.sources.batch_table import BatchTable
 from vanewatch.sources.storage import Folder
-from vanewatch.streaming.control import finish
+from vanewatch.streaming.control import catch_up, finish, stopping
 from vanewatch.streaming.dedup import dedup_report
 from vanewatch.streaming.ingest import RawTable
 
@@ -220,3 +220,17 @@ def test_the_batches_of_a_delivery_share_one_file_per_turbine(lake, tmp_path):
     raw.rows.compact()
     assert records(raw.read(), "event_ts", "turbine_id") == before and len(before) == 7
     assert len(list(Path(raw.rows.path).rglob("*.parquet"))) == 2
+
+
+def test_a_running_stream_writes_no_file_per_turbine_until_compaction(lake, tmp_path):
+    raw, turbines = RawTable(lake, SCADA), [None, "", "007", "7", "A"]
+    land(tmp_path / "landing" / "a.json", [reading(0, turbine) for turbine in turbines])
+    with stopping([raw.start(str(tmp_path / "landing"), every="100 milliseconds")]) as streams:
+        catch_up(*streams)
+    assert len(raw.read().inputFiles()) == 1
+    assert tuples(raw.read(), "turbine_id") == [(turbine,) for turbine in turbines]
+    assert raw.read().where("turbine_id = '7'").count() == 1
+    raw.rows.compact()
+    assert tuples(raw.read(), "turbine_id") == [(turbine,) for turbine in turbines]
+    folders = raw.rows.folder.names("turbine_id=", inside="compacted/0-0")
+    assert folders == [f"turbine_id={name}" for name in ("007", "7", "A", "__HIVE_DEFAULT_PARTITION__")]
