@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import at, land, lines_of, reading, records, tuples
+from vanewatch import Lake
 from vanewatch.plans.feeds import METADATA, SCADA
 from vanewatch.plans.refresh import start_cleaning_raw
 from vanewatch.queries.landing import stream_schema_evolution
@@ -234,3 +235,19 @@ def test_a_running_stream_writes_no_file_per_turbine_until_compaction(lake, tmp_
     assert tuples(raw.read(), "turbine_id") == [(turbine,) for turbine in turbines]
     folders = raw.rows.folder.names("turbine_id=", inside="compacted/0-0")
     assert folders == [f"turbine_id={name}" for name in ("007", "7", "A", "__HIVE_DEFAULT_PARTITION__")]
+
+
+def test_landing_folders_are_not_listed_in_a_task_each(spark, tmp_path):
+    folders, tracker = spark.sparkContext.defaultParallelism + 33, spark.sparkContext.statusTracker()
+    for hour in range(folders):
+        land(tmp_path / "landing" / str(hour) / "a.json", [reading(hour)])
+
+    def newest_job():
+        spark.range(1).collect()
+        return max(tracker.getJobIdsForGroup())
+
+    raw, first = RawTable(Lake(spark.newSession(), str(tmp_path / "lake")), SCADA), newest_job()
+    raw.load(str(tmp_path / "landing"))
+    stages = [stage for job in range(first, newest_job()) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < folders
+    assert raw.read().count() == folders
