@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from tests.support import assert_same_table, at, raw_readings, reading
 from vanewatch.plans.features import label_spans, with_governing_failure
+from vanewatch.plans.tables import clean_readings, hourly_table
 from vanewatch.queries import evaluation, features, landing, profiles, reports, streams, tables
 from vanewatch.queries.history import History
 
@@ -66,8 +68,17 @@ def test_hours_are_not_sorted_to_choose_their_failure(spark, data_dir, plan_of,
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     history = History(spark, data_dir)
     plan = plan_of(with_governing_failure(history.hourly, label_spans(history.failures)))
-    # One exchange removes repeated readings and one aggregates the hours.
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+    # One exchange serves both to remove repeated readings and to aggregate the hours.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_readings_are_shuffled_once_on_their_way_to_the_hourly_table(spark, tmp_path, plan_of):
+    rows = [reading(hour, turbine, power_kw=hour) for turbine in ("A", "B", None) for hour in (0.0, 0.5, 0.5, 1.0)]
+    raw = raw_readings(spark, [*rows, reading(0.5, "A", power_kw=-9.0, arrived_at=at(99))])
+    raw.write.parquet(str(tmp_path / "scada_readings.parquet"))
+    hourly = History(spark, str(tmp_path)).hourly
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(hourly), re.MULTILINE)) == 1
+    assert_same_table(hourly.toArrow(), hourly_table(clean_readings(raw)).toArrow())
 
 
 def test_each_json_line_is_parsed_once_unless_that_fails(spark, data_dir, plan_of):
