@@ -139,3 +139,8 @@ def _comparable(rows: pa.Table) -> pa.Table:
         columns[name] = column
     order = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
+
+
+def codecs(rows: DataFrame) -> set[str]:
+    """How the Parquet files behind ``rows`` are compressed, as their names tell."""
+    return {path.split(".")[-2] for path in rows.inputFiles()}

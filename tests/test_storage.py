@@ -8,7 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_table, at, table, tuples
+from tests.support import assert_same_table, at, codecs, raw_failures, raw_readings, reading, table, tuples
+from vanewatch.plans import features, tables
 from vanewatch.session import tune
 from vanewatch.sources.batch_table import BatchTable
 from vanewatch.sources.snapshots import export_json
@@ -83,3 +84,9 @@ def test_the_folders_of_many_keys_are_listed_in_a_task_per_core(spark, lake):
     assert rows.count() == keys
     (stage,) = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
     assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_the_feature_table_is_stored_with_zstandard(spark, lake):
+    hourly = tables.backfill_hourly(raw_readings(spark, [reading(0), reading(1)]))
+    rows = features.feature_table(hourly, tables.clean_failures(raw_failures(spark, [])))
+    assert codecs(features.store_feature_table(lake, rows)) == {"zstd"}
