@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, raw_readings, reading, tuples
+from tests.support import assert_same_table, at, codecs, raw_readings, reading, tuples
 from vanewatch.plans import features, names, tables
 from vanewatch.plans.live import start_live_features
 from vanewatch.plans.refresh import read_hourly, start_cleaning, start_hourly
@@ -93,3 +93,9 @@ def test_live_features_equal_batch_features_also_after_a_crash(spark, lake, monk
 
     expected = features.rolling_features(features.feature_inputs(hourly))
     assert_same_table(lake.read(names.LIVE_FEATURES).drop("batch_no").toArrow(), expected.toArrow())
+
+
+def test_live_features_are_stored_like_the_feature_table(spark, lake):
+    tables.backfill_hourly(raw_readings(spark, [reading(0), reading(1)])).write.parquet(lake.path(names.HOURLY))
+    finish(start_live_features(lake))
+    assert codecs(lake.read(names.LIVE_FEATURES)) == {"zstd"}
