@@ -144,3 +144,8 @@ def _comparable(rows: pa.Table) -> pa.Table:
 def codecs(rows: DataFrame) -> set[str]:
     """How the Parquet files behind ``rows`` are compressed, as their names tell."""
     return {path.split(".")[-2] for path in rows.inputFiles()}
+
+
+def write_noise(spark: SparkSession, path: str) -> None:
+    """Write about 48 MB of made-up numbers, in column ``x`` of eight Parquet files."""
+    spark.range(6_000_000, numPartitions=8).selectExpr("xxhash64(id) AS x").write.parquet(path)

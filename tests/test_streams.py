@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, codecs, raw_readings, reading, tuples
+from tests.support import assert_same_table, at, codecs, raw_readings, reading, tuples, write_noise
 from vanewatch.plans import features, names, tables
 from vanewatch.plans.live import start_live_features
 from vanewatch.plans.refresh import read_hourly, start_cleaning, start_hourly
 from vanewatch.queries.streams import stream_dedup_readings
+from vanewatch.session import tuned
 from vanewatch.sources.batch_table import BatchTable
-from vanewatch.streaming.control import finish
+from vanewatch.streaming.control import finish, start_each
 from vanewatch.streaming.dedup import dedup_report
 
 
@@ -99,3 +100,13 @@ def test_live_features_are_stored_like_the_feature_table(spark, lake):
     tables.backfill_hourly(raw_readings(spark, [reading(0), reading(1)])).write.parquet(lake.path(names.HOURLY))
     finish(start_live_features(lake))
     assert codecs(lake.read(names.LIVE_FEATURES)) == {"zstd"}
+
+
+def test_a_backlog_is_read_in_small_splits_however_few_cores_there_are(spark, tmp_path):
+    session, splits = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    write_noise(session, str(tmp_path / "inbox"))
+    backlog = session.readStream.schema("x bigint").parquet(str(tmp_path / "inbox"))
+    with tuned(session):
+        finish(start_each(backlog, str(tmp_path / "out"), lambda batch, _: splits.append(batch.rdd.getNumPartitions())))
+    assert splits == [2]
