@@ -8,7 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_table, at, codecs, raw_failures, raw_readings, reading, table, tuples
+from tests.support import assert_same_table, at, codecs, raw_failures, raw_readings, reading, table, tuples, write_noise
+from vanewatch import Lake
 from vanewatch.plans import features, tables
 from vanewatch.session import tune
 from vanewatch.sources.batch_table import BatchTable
@@ -90,3 +91,11 @@ def test_the_feature_table_is_stored_with_zstandard(spark, lake):
     hourly = tables.backfill_hourly(raw_readings(spark, [reading(0), reading(1)]))
     rows = features.feature_table(hourly, tables.clean_failures(raw_failures(spark, [])))
     assert codecs(features.store_feature_table(lake, rows)) == {"zstd"}
+
+
+def test_a_table_is_rebuilt_from_small_splits_however_few_cores_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    write_noise(session, str(tmp_path / "input"))
+    splits = session.read.parquet(str(tmp_path / "input")).selectExpr("spark_partition_id() AS split").distinct()
+    assert tuples(Lake(session, str(tmp_path / "lake")).replace("splits", splits)) == [(0,), (1,)]
