@@ -12,6 +12,7 @@ from tests.support import assert_same_table, at, codecs, raw_readings, reading,
 from vanewatch.plans import features, names, tables
 from vanewatch.plans.live import start_live_features
 from vanewatch.plans.refresh import read_hourly, start_cleaning, start_hourly
+from vanewatch.queries import streams
 from vanewatch.queries.streams import stream_dedup_readings
 from vanewatch.session import tuned
 from vanewatch.sources.batch_table import BatchTable
@@ -110,3 +111,13 @@ def test_a_backlog_is_read_in_small_splits_however_few_cores_there_are(spark, tm
     with tuned(session):
         finish(start_each(backlog, str(tmp_path / "out"), lambda batch, _: splits.append(batch.rdd.getNumPartitions())))
     assert splits == [2]
+
+
+def test_a_large_day_arrives_in_several_files_but_as_one_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "READINGS_PER_FILE", 2)
+    monkeypatch.setattr(streams, "new_folder", lambda _, purpose: str(tmp_path / purpose))
+    rows = raw_readings(spark, [reading(hour, arrived_at=at(10)) for hour in (9, 9, 0, 1, 2)])
+    rows.write.parquet(str(tmp_path / "scada_readings.parquet"))
+    report = streams.stream_late_readings(spark, str(tmp_path))
+    assert tuples(report, "received_count", "late_count", "duplicate_count", "kept_count") == [(5, 0, 1, 4)]
+    assert len(list((tmp_path / "inbox").rglob("*.parquet"))) == 3
