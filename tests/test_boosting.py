@@ -109,3 +109,10 @@ def test_models_share_their_jobs_and_come_out_as_they_do_alone(spark, rows, trai
     assert [model.fitted.stages[0].getNumTrees for model in together] == [20, 19, 18, 17, 16, 15]
     assert jobs < 3.5 * jobs_alone
     np.testing.assert_array_equal(scores(together[3], rows), scores(alone, rows))
+
+
+def test_a_rare_value_of_a_flag_can_be_split_off(rows):
+    flagged = rows.selectExpr("id", "double(id % 100 > 0) AS a", "int(id % 2 = 0) AS y")
+    model = TrainingSet(flagged, ["id"], ["a"], ["y"]).fit("y", BoostedTrees(1, learning_rate=0.1, max_depth=1))
+    rare, usual = scores(model, flagged)[:2]
+    assert rare > 0.8 and usual < 0.5
