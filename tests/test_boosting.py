@@ -116,3 +116,16 @@ def test_a_rare_value_of_a_flag_can_be_split_off(rows):
     model = TrainingSet(flagged, ["id"], ["a"], ["y"]).fit("y", BoostedTrees(1, learning_rate=0.1, max_depth=1))
     rare, usual = scores(model, flagged)[:2]
     assert rare > 0.8 and usual < 0.5
+
+
+def test_a_block_takes_three_passes_over_its_pairs_for_six_growing_trees(monkeypatch):
+    chance, calls, count_bins = np.random.default_rng(5), [], np.bincount
+    bins = chance.integers(32, size=(2, blocks.BLOCK_ROWS), dtype=np.uint8)
+    amounts = np.full(blocks.BLOCK_ROWS, blocks.ERROR_UNITS // 5 * 2.0**blocks.COUNT_BITS + 1)
+    groupings = [(chance.integers(size, size=len(amounts), dtype=np.uint8), size) for size in (33, 17, 9, 5, 3, 2)]
+    monkeypatch.setattr(np, "bincount", lambda *arguments: calls.append(1) or count_bins(*arguments))
+    found = blocks.sums_per_bin(bins, blocks.paired_bins(bins, 32), 32, groupings, amounts)
+    for (groups, size), sums in zip(groupings, found, strict=True):
+        expected = count_bins(groups.astype(int) * 32 + bins[1], amounts).reshape(size, 32)
+        np.testing.assert_array_equal(sums[1], expected)
+    assert len(calls) == 3
