@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same_table, at, raw_readings, reading
+from tests.support import assert_same_table, at, raw_failures, raw_readings, reading
 from vanewatch.plans.features import label_spans, with_governing_failure
 from vanewatch.plans.tables import clean_readings, hourly_table
 from vanewatch.queries import evaluation, features, landing, profiles, reports, streams, tables
@@ -93,3 +93,13 @@ def test_jobs_leave_the_callers_session_as_it_was(spark, data_dir):
     before = session.conf.getAll
     streams.stream_dedup_readings(session, data_dir)
     assert session.conf.getAll == before
+
+
+def test_features_read_no_sensor_that_cannot_change_them(spark, tmp_path, plan_of):
+    values = [(2.0, 1.0), (1.0, 9.0), (1.0, 7.0)]
+    copies = [reading(0, rotor_speed_rpm=speed, power_kw=power, yaw_deg=-power) for speed, power in values]
+    raw_readings(spark, copies).write.parquet(str(tmp_path / "scada_readings.parquet"))
+    raw_failures(spark, []).write.parquet(str(tmp_path / "failure_logs.parquet"))
+    rows = History(spark, str(tmp_path)).features
+    assert "yaw_deg" not in plan_of(rows)
+    assert [row.power_kw_avg_mean_6h for row in rows.collect()] == [7.0]
