@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vanewatch.models import blocks, boosting
 from vanewatch.models.classifier import VECTOR, feature_vector
 from vanewatch.models.fitting import TrainingSet
+from vanewatch.models.registry import ModelRegistry
 from vanewatch.models.settings import BoostedTrees
 
 INPUTS = ["a", "b", "c"]
@@ -129,3 +130,12 @@ def test_a_block_takes_three_passes_over_its_pairs_for_six_growing_trees(monkeyp
         expected = count_bins(groups.astype(int) * 32 + bins[1], amounts).reshape(size, 32)
         np.testing.assert_array_equal(sums[1], expected)
     assert len(calls) == 3
+
+
+def test_trials_are_handed_to_mllib_only_if_too_deep_to_score_without_it(spark, rows, training_set, tmp_path):
+    wanted = [("y", BoostedTrees(1, learning_rate=0.1, max_depth=depth)) for depth in (2, 9)]
+    shallow, deep = training_set.fit_all(wanted, scores_only=True)
+    assert shallow.fitted is None and deep.fitted.stages[0].getNumTrees == 1
+    np.testing.assert_array_equal(scores(shallow, rows), scores(training_set.fit(*wanted[0]), rows))
+    with pytest.raises(ValueError, match="cannot be saved"):
+        ModelRegistry(spark, str(tmp_path)).save(shallow)
