@@ -139,3 +139,9 @@ def test_trials_are_handed_to_mllib_only_if_too_deep_to_score_without_it(spark,
     np.testing.assert_array_equal(scores(shallow, rows), scores(training_set.fit(*wanted[0]), rows))
     with pytest.raises(ValueError, match="cannot be saved"):
         ModelRegistry(spark, str(tmp_path)).save(shallow)
+
+
+def test_teams_get_about_as_much_work_each(monkeypatch):
+    monkeypatch.setattr(boosting, "TEAMS", 2)
+    fits = [boosting._Fit(trees, depth, 0.1, 1, 1, 20, 0) for trees, depth in [(400, 8), (200, 4), (400, 7), (200, 5)]]
+    assert boosting._in_teams(fits) == [[0], [2, 3, 1]]
