@@ -145,3 +145,13 @@ def test_teams_get_about_as_much_work_each(monkeypatch):
     monkeypatch.setattr(boosting, "TEAMS", 2)
     fits = [boosting._Fit(trees, depth, 0.1, 1, 1, 20, 0) for trees, depth in [(400, 8), (200, 4), (400, 7), (200, 5)]]
     assert boosting._in_teams(fits) == [[0], [2, 3, 1]]
+
+
+def test_the_last_level_of_a_deep_tree_is_summed_in_small_tables(monkeypatch):
+    chance, table_sizes, count_bins = np.random.default_rng(5), set(), np.bincount
+    bins = chance.integers(32, size=(2, blocks.BLOCK_ROWS), dtype=np.uint8)
+    groups = chance.integers(129, size=blocks.BLOCK_ROWS, dtype=np.uint8)
+    monkeypatch.setattr(np, "bincount", lambda *arguments: table_sizes.add(arguments[2]) or count_bins(*arguments))
+    (sums,) = blocks.sums_per_bin(bins, blocks.paired_bins(bins, 32), 32, [(groups, 129)], np.ones(len(groups)))
+    np.testing.assert_array_equal(sums[1].ravel(), count_bins(groups.astype(int) * 32 + bins[1]))
+    assert table_sizes == {129 * 32}
