@@ -42,3 +42,9 @@ def test_models_fitted_at_once_use_fewer_tasks_and_come_out_the_same(lake, hours
     training.train_and_register(lake, hours, dict.fromkeys(("first", "second"), ("label_fail_24h", STUMP)))
     assert tasks_per_job == [8, 6, 6]
     assert training.registry_of(lake).load("second").ensemble == alone.ensemble
+
+
+def test_contests_divide_the_cores(lake, hours, tasks_per_job):
+    lake.replace(training.TrainingTask.for_horizon(24).table, hours)
+    assert list(training.register_champions(lake, [24], [STUMP], [STUMP]).values()) == [1, 1]
+    assert tasks_per_job == [6, 6, 6]
