@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark import SparkContext
 
+from tests.support import at, raw_failures, raw_readings, reading
 from vanewatch.models import boosting, fitting
 from vanewatch.models.settings import BoostedTrees
-from vanewatch.plans import training
+from vanewatch.plans import scoring, training
 
 STUMP = BoostedTrees(1, learning_rate=0.1, max_depth=1, subsample=0.8)
 
@@ -48,3 +49,9 @@ def test_contests_divide_the_cores(lake, hours, tasks_per_job):
     lake.replace(training.TrainingTask.for_horizon(24).table, hours)
     assert list(training.register_champions(lake, [24], [STUMP], [STUMP]).values()) == [1, 1]
     assert tasks_per_job == [6, 6, 6]
+
+
+def test_the_cutoffs_of_a_backtest_divide_the_cores(spark, tasks_per_job):
+    readings = raw_readings(spark, [reading(hour, arrived_at=at(hour)) for hour in range(60)])
+    scored = scoring.walk_forward(readings, raw_failures(spark, []), [at(40), at(50)], settings=STUMP)
+    assert scored.count() == 20 and tasks_per_job == [6, 6]
