@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from vanewatch.models import ensemble
 from vanewatch.models.fitting import TrainingSet
 from vanewatch.models.settings import BoostedTrees
 
@@ -32,3 +33,14 @@ def test_batches_get_the_scores_of_mllib_in_one_step_without_vectors(rows, depth
     found, expected = (each.orderBy("id", "group").toArrow() for each in (explained, walked))
     for name in ("score", "score_at_usual"):
         np.testing.assert_allclose(found[name], expected[name], rtol=0, atol=1e-14)
+
+
+def test_the_cases_of_an_explanation_compare_each_feature_with_its_edges_once(monkeypatch):
+    stumps = ensemble.Ensemble(edges=[[1.0], [5.0]], splits=[[0], [1]], values=[[0.0, 1.0], [0.0, 0.25]])
+    comparisons, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda beyond, axis: comparisons.append(1) or pack(beyond, axis))
+    scores = ensemble._scorer(stumps, {"a": 1.0, "b": 6.0}, [(), ["a"], ["b"]])
+    found = list(scores([pa.array([2.0, None]), pa.array([5.0, np.nan])]))
+    margins = np.array([[1, 0.25], [0, 0.25], [1.25, 0.25]])
+    np.testing.assert_array_equal(found, 1 / (1 + np.exp(-2 * margins)))
+    assert len(comparisons) == 2
