@@ -7,6 +7,7 @@ import math
 import pytest
 
 from tests.support import table, tuples
+from vanewatch.models.classifier import feature_array
 from vanewatch.models.fitting import TrainingSet
 from vanewatch.models.settings import BoostedTrees, Forest
 
@@ -27,3 +28,12 @@ def test_arrays_and_vectors_give_the_same_models(spark):
 def test_a_row_without_a_label_is_refused(spark):
     with pytest.raises(ValueError, match="have no y"):
         TrainingSet(table(spark, SCHEMA, [(1, 1.0, None, None)]), ["id"], ["heat"], ["y"])
+
+
+def test_only_rows_without_a_finite_sum_are_filled_value_by_value(spark, capsys):
+    values = [(1.0, 2.0), (None, 2.0), (math.inf, -math.inf), (1.0, math.nan), (1e308, 1e308)]
+    rows = table(spark, SCHEMA, [(number, *pair, 0) for number, pair in enumerate(values)]).repartition(2)
+    packed = rows.select("id", feature_array({"heat": 7.0, "dead": 8.0}))
+    packed.explain()
+    assert "if ((abs((heat" in capsys.readouterr().out
+    assert [found for _, found in sorted(packed.collect())] == [[1, 2], [7, 2], [7, 8], [1, 8], [1e308, 1e308]]

@@ -30,10 +30,18 @@ def finite_or_null(name: str) -> str:
 
 def feature_array(fill_values: Mapping[str, float], at_usual: Sequence[str] = ()) -> Column:
     """The named columns as one array, with the fill value for those ``at_usual`` and anything that is not finite."""
-    given = array_of("double(NULL)" if name in at_usual else f"double({quoted(name)})" for name in fill_values)
-    usual = array_of(f"{value!r}D" for value in fill_values.values())
+    values = ["double(NULL)" if name in at_usual else f"double({quoted(name)})" for name in fill_values]
+    given, usual = array_of(values), array_of(f"{value!r}D" for value in fill_values.values())
     # A test written out for each column would be fused into a method that is too long for the JVM to compile.
-    return F.expr(f"zip_with({given}, {usual}, (_given, _usual) -> if(abs(_given) < double('inf'), _given, _usual))")
+    filled = f"zip_with({given}, {usual}, (_given, _usual) -> if(abs(_given) < double('inf'), _given, _usual))"
+    # Spark interprets the lambda value by value. A row with a finite sum has nothing to fill.
+    return F.expr(f"if(abs({_sum_of(values)}) < double('inf'), {given}, {filled})")
+
+
+def _sum_of(values: Sequence[str]) -> str:
+    """SQL for the sum, taken by halves so that many values do not nest deeply."""
+    half = len(values) // 2
+    return f"({_sum_of(values[:half])} + {_sum_of(values[half:])})" if half else next(iter(values), "0D")
 
 
 def feature_vector(fill_values: Mapping[str, float], at_usual: Sequence[str] = ()) -> Column:
