@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from tests.support import assert_same_table, at, raw_failures, raw_readings, reading
+from tests.support import assert_same_table, at, failure, raw_failures, raw_readings, reading
 from vanewatch.plans.features import label_spans, with_governing_failure
+from vanewatch.plans.names import horizon_training
 from vanewatch.plans.tables import clean_readings, hourly_table
 from vanewatch.queries import evaluation, features, landing, profiles, reports, streams, tables
 from vanewatch.queries.history import History
@@ -103,3 +104,16 @@ def test_features_read_no_sensor_that_cannot_change_them(spark, tmp_path, plan_o
     rows = History(spark, str(tmp_path)).features
     assert "yaw_deg" not in plan_of(rows)
     assert [row.power_kw_avg_mean_6h for row in rows.collect()] == [7.0]
+
+
+def test_horizon_tables_are_stacked_in_one_scan_with_the_rows_of_an_hour_together(spark, tmp_path, plan_of):
+    readings = raw_readings(spark, [reading(hour, power_kw=float(hour)) for hour in range(0, 100, 5)])
+    readings.write.parquet(str(tmp_path / "scada_readings.parquet"))
+    raw_failures(spark, [failure(0, 90, 92)]).write.parquet(str(tmp_path / "failure_logs.parquet"))
+    stacked = features.horizon_training_tables(spark, str(tmp_path))
+    assert plan_of(stacked).count("ReadSchema") == 1
+    assert [row.horizon_hours for row in stacked.collect()] == [6, 12, 24, 72] * 20
+    for hours in (6, 12, 24, 72):
+        published = spark.table(horizon_training(hours)).withColumnRenamed(f"label_fail_{hours}h", "label")
+        own = stacked.where(f"horizon_hours = {hours}").drop("horizon_hours")
+        assert_same_table(own.toArrow(), published.toArrow())
