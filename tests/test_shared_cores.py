@@ -53,5 +53,6 @@ def test_contests_divide_the_cores(lake, hours, tasks_per_job):
 
 def test_the_cutoffs_of_a_backtest_divide_the_cores(spark, tasks_per_job):
     readings = raw_readings(spark, [reading(hour, arrived_at=at(hour)) for hour in range(60)])
-    scored = scoring.walk_forward(readings, raw_failures(spark, []), [at(40), at(50)], settings=STUMP)
+    failures = raw_failures(spark, []).selectExpr("*", "timestamp(NULL) AS arrived_at")
+    scored = scoring.walk_forward(readings, failures, [at(40), at(50)], settings=STUMP)
     assert scored.count() == 20 and tasks_per_job == [6, 6]
